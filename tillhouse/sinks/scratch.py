@@ -1,0 +1,45 @@
+"""Working tables in the cluster's shared checkpoint folder. They outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillhouse import storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def new_scratch_folder(spark: SparkSession) -> str:
+    """Make a folder in the shared one. It is removed when the application ends."""
+    folder = storage.join(shared_folder(spark), f"tillhouse-{uuid.uuid4().hex}")
+    storage.make_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts their lineage and tells Spark their size."""
+    spark = rows.sparkSession
+    path = storage.join(new_scratch_folder(spark), "rows")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """As ``materialize``, also returning the aggregates ``measures``, taken while the rows are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+    return stored, observation.get
