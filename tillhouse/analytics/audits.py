@@ -1,7 +1,5 @@
 """Audits of the feeds and of the sales fact: what is repeated, missing, late or out of balance."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import sold_lines
+from tillhouse.functions.amounts import ratio
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.feed_layouts import RECEIPT
@@ -37,7 +38,7 @@ def frequent_item_sets(
         F.array_join("items", "|").alias("plu_set"),
         F.size("items").cast("bigint").alias("set_size"),
         "baskets",
-        (F.col("baskets") / baskets).alias("support"),
+        ratio("baskets", F.lit(baskets)).alias("support"),
     )
 
 

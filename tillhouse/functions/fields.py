@@ -19,7 +19,7 @@ class FieldType:
     pattern: str | None = None
 
     def then(self, template: str) -> "FieldType":
-        """The same field with its value put through an SQL template such as ``abs({})``."""
+        """The same field with its value put through an SQL template such as ``bround({}, 2)``."""
         return FieldType(lambda raw: template.format(self.convert(raw)), self.pattern)
 
 
@@ -75,7 +75,8 @@ LEADING_DATE = FieldType(
 
 
 def absolute(kind: FieldType) -> FieldType:
-    return kind.then("abs({})")
+    """The same type, except that a minus sign is ignored."""
+    return FieldType(lambda raw: kind.convert(f"replace({raw}, '-', '')"), kind.pattern)
 
 
 def optional(kind: FieldType) -> FieldType:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 # The code points with the Unicode White_Space property.
 ASCII_WHITE_SPACE = "\t\n\v\f\r "
 WHITE_SPACE = ASCII_WHITE_SPACE + (
-    "\u0085             "
-    "    　"
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\ufffd"
 
 
 def quoted(name: str) -> str:

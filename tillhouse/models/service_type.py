@@ -1,6 +1,5 @@
 """Learn a receipt's service type from where, when and what it sold."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +40,9 @@ def service_type_classifier(spark: SparkSession, source: str, *, test_days: int
 def _predict(receipts: DataFrame, train: DataFrame) -> DataFrame:
     labels = StringIndexer(inputCol="known_dtype", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.05)]).fit(labels.transform(train))
+    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(labels.transform(train)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_dtype", labels=labels.labelsArray[0])
-    return naming.transform(model.transform(receipts))
+    return naming.transform(model.transform(hashing.transform(receipts)))
 
 
 def _receipt_traits(feeds: Feeds) -> DataFrame:

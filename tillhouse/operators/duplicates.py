@@ -37,9 +37,15 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def repeat_summary(rows: DataFrame) -> DataFrame:
-    """One row: how many lines there are, how many differ, how many repeat, and the most copies of one."""
-    return count_copies(rows, "_copies").agg(
+def repeat_summary(lines: DataFrame) -> DataFrame:
+    """One row: how many ``lines`` there are, how many differ, how many repeat, and the most copies of one.
+
+    Only the SHA-256 digest of a line's text fields is shuffled. Fields are separated, and null is marked,
+    by bytes that UTF-8 never uses, so different lines never read the same.
+    """
+    fields = ", ".join(f"coalesce({quoted(name)}, string(x'FE'))" for name in lines.columns)
+    digests = lines.selectExpr(f"unhex(sha2(concat_ws(string(x'FF'), {fields}), 256)) AS digest")
+    return count_copies(digests, "_copies").agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("total_lines"),
         F.count("*").alias("distinct_lines"),
         F.count_if(F.col("_copies") > 1).alias("repeated_lines"),

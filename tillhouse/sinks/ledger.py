@@ -1,7 +1,7 @@
-"""The ledger of receipt headers: every version that was the latest of its receipt when it arrived.
+"""The ledger of receipt headers: every version that was not already outdated when it arrived.
 
-Plain Parquet cannot update a row. Appending only the versions that win keeps each merge as small as its
-input and makes it atomic, and the tables that people query can always be rebuilt from the ledger.
+Plain Parquet cannot update a row. Appending to a ledger keeps each merge as small as its input and makes it
+atomic, and the tables that people query can always be rebuilt from it.
 """
 
 from collections.abc import Sequence
@@ -9,44 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_filled
-from tillhouse.operators.schema import stack
-from tillhouse.sinks.steps import STEP, StepLog
+from tillhouse.operators.duplicates import greatest_per_key
+from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT
+from tillhouse.sources.feeds import current_versions
 
-# A version compares as headers rank: by arrival, then by the raw fields in file order.
-_VERSION = f"struct<received_at timestamp_ntz, {', '.join(f'{name} string' for name in HEADERS.fields)}>"
-# A ledger with more steps than this is first searched, by receipt number alone, for the steps that matter.
-_SHORT_HISTORY = 16
+# Versions of a receipt rank by these columns.
+_RANK = ("received_at", *(name for name in HEADERS.fields if name != RECEIPT))
 
 
 class HeaderLedger(StepLog):
-    """Each row holds a ``version``, the one that it ``replaced``, and the ``first_step`` of its receipt."""
+    """Raw headers with the time they were ``received_at`` and the ``first_step`` that stored their receipt."""
 
     def __init__(self, warehouse: Warehouse, serves: Table):
-        columns = f"{RECEIPT} string, version {_VERSION}, replaced {_VERSION}, first_step bigint"
+        fields = ", ".join(f"{name} string" for name in HEADERS.fields)
+        columns = f"{fields}, received_at timestamp_ntz, first_step bigint"
         super().__init__(warehouse, Table(f"state/{serves.name}/ledger", columns))
 
     def merge(self, step: int, raw_headers: DataFrame, history: Sequence[int]) -> DataFrame:
-        """Store as ``step``, and return, the headers that outrank all versions in the steps ``history``."""
-        fields = ", ".join(HEADERS.fields)
-        incoming = (
-            raw_headers.where(HEADERS.is_valid)
-            .where(is_filled(RECEIPT))
-            .selectExpr(RECEIPT, f"struct({HEADERS.value('received_at')} AS received_at, {fields}) AS version")
-        )
-        stored = self._versions_of(raw_headers.select(RECEIPT), history)
-        contest = stack([incoming, stored.selectExpr(RECEIPT, "version AS replaced", "first_step")])
-        best = contest.groupBy(RECEIPT).agg(
-            F.max("version").alias("version"),
-            F.max("replaced").alias("replaced"),
-            F.coalesce(F.min("first_step"), F.lit(step)).alias("first_step"),
-        )
-        return self.write(step, best.where("replaced IS NULL OR version > replaced"))
-
-    def _versions_of(self, receipts: DataFrame, history: Sequence[int]) -> DataFrame:
-        if len(history) > _SHORT_HISTORY:
-            holding = self.read(history, with_step=True).join(receipts.distinct(), RECEIPT, "left_semi")
-            history = [row[STEP] for row in holding.select(STEP).distinct().collect()]
-        return self.read(history).join(receipts.distinct(), RECEIPT, "left_semi")
+        """Store as ``step``, and return, each receipt's best header, unless ``history`` has a later one.
+
+        Only three columns of the history are read. A header that ties with a stored one is kept beside it.
+        """
+        incoming = current_versions(raw_headers, HEADERS, list(HEADERS.fields))
+        stored = self.read(history).groupBy(RECEIPT)
+        stored = stored.agg(F.max("received_at").alias("stored_at"), F.min("first_step").alias("first_step"))
+        accepted = incoming.join(stored, RECEIPT, "left").where("stored_at IS NULL OR received_at >= stored_at")
+        return self.write(step, accepted.drop("stored_at").fillna({"first_step": step}))
+
+
+def latest_versions(entries: DataFrame) -> DataFrame:
+    """The highest-ranking of each receipt's ledger ``entries``."""
+    return greatest_per_key(entries, [RECEIPT, "first_step"], _RANK)

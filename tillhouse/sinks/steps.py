@@ -3,13 +3,12 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse import storage
 from tillhouse.operators.schema import conform, no_rows
 from tillhouse.sinks.warehouse import Table, Warehouse
 
-STEP = "step"
+_PREFIX = "step="
 
 
 class StepLog:
@@ -23,7 +22,7 @@ class StepLog:
     def steps(self) -> list[int]:
         """The steps whose write was completed."""
         markers = storage.glob(self.spark, storage.join(self._folder("*"), "_SUCCESS"))
-        return sorted(int(marker.split("/")[-2].removeprefix(f"{STEP}=")) for marker in markers)
+        return sorted(int(marker.split("/")[-2].removeprefix(_PREFIX)) for marker in markers)
 
     def steps_before(self, step: int) -> list[int]:
         return [earlier for earlier in self.steps() if earlier < step]
@@ -35,13 +34,12 @@ class StepLog:
         writer.parquet(self._folder(step), mode="overwrite")
         return self.read([step])
 
-    def read(self, steps: Iterable[int] | None = None, *, with_step: bool = False) -> DataFrame:
+    def read(self, steps: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given steps, by default all completed ones."""
         folders = [self._folder(step) for step in (self.steps() if steps is None else steps)]
-        schema = StructType([*self.table.schema, StructField(STEP, LongType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        rows = reader.parquet(*folders) if folders else no_rows(self.spark, schema)
-        return rows if with_step else rows.drop(STEP)
+        if not folders:
+            return no_rows(self.spark, self.table.schema)
+        return self.spark.read.schema(self.table.schema).parquet(*folders)
 
     def _folder(self, step: int | str) -> str:
-        return storage.join(self.location, f"{STEP}={step}")
+        return storage.join(self.location, f"{_PREFIX}{step}")

@@ -11,7 +11,7 @@ from tillhouse.functions.text import decoded, quoted
 from tillhouse.sources.layout import Layout, Parsed
 
 # Two Unicode noncharacters: a separator that no line holds.
-_NO_SEPARATOR = "￾￿"
+_NO_SEPARATOR = "\ufffe\uffff"
 
 
 def read_data_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from tillhouse.sources.arrivals import stream_parquet, stream_reader
 from tillhouse.sources.delimited import read_data_lines, split_fields
 from tillhouse.sources.feed_layouts import EXTRACT, RECEIPT, Feed
 
+EXTRACTS_SETTING = "spark.tillhouse.extracts"
 # No feed packs a row into fewer bytes, so a feed's size bounds its number of rows.
 _LEAST_BYTES_PER_ROW = 8
 
@@ -152,6 +153,8 @@ def open_feeds(
     spark: SparkSession, location: str, extracts: Sequence[date] | None = None, *, streaming: bool = False
 ) -> Feeds:
     """The feeds under ``location``: its extract folders if it has any, otherwise its Parquet tables."""
+    if extracts is None and (chosen := spark.conf.get(EXTRACTS_SETTING, "")):
+        extracts = [date.fromisoformat(first_day.strip()) for first_day in chosen.split(",")]
     reader = ExtractFiles if storage.glob(spark, storage.join(location, "data_source_*")) else FeedTables
     return reader(spark, location, extracts, streaming)
 

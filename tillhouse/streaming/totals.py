@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse import tables
 from tillhouse.analytics.measures import HEADER_AMOUNTS
 from tillhouse.functions.text import is_filled
-from tillhouse.operators.schema import conform
-from tillhouse.sinks.ledger import HeaderLedger
+from tillhouse.operators.schema import conform, stack
+from tillhouse.sinks.ledger import HeaderLedger, latest_versions
+from tillhouse.sinks.scratch import materialize
 from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT, TILL_ACTIONS
@@ -17,6 +18,8 @@ from tillhouse.sources.feeds import open_feeds
 from tillhouse.streaming.distinct import first_arrivals
 from tillhouse.streaming.runner import for_each_batch
 
+_BRANCH_DAY = ("st_branch_id", "st_transaction_date")
+
 
 class RunningTotals:
     """A table of sums per ``keys``. Its first other column counts rows; a group without any is left out.
@@ -47,16 +50,18 @@ def update_daily_branch_totals(spark: SparkSession, source: str, output: str | N
     branch that had.
     """
     warehouse, table = Warehouse(spark, output), tables.DAILY_BRANCH_TOTALS
-    keys = ["st_branch_id", "st_transaction_date"]
-    ledger, totals = HeaderLedger(warehouse, table), RunningTotals(warehouse, table, keys)
+    ledger, totals = HeaderLedger(warehouse, table), RunningTotals(warehouse, table, _BRANCH_DAY)
 
     def apply(batch: DataFrame, step: int) -> None:
-        accepted = ledger.merge(step, batch, ledger.steps_before(step))
-        given = accepted.selectExpr("version.*", "1L AS receipts")
-        taken_back = accepted.where("replaced.received_at IS NOT NULL").selectExpr("replaced.*", "-1L AS receipts")
-        headers = HEADERS.typed(given.union(taken_back), [*keys, "receipts"], list(HEADER_AMOUNTS.values()))
-        signed = [f"if(receipts > 0, {field}, -{field}) AS {name}" for name, field in HEADER_AMOUNTS.items()]
-        totals.add(step, headers.selectExpr(*keys, "receipts", *signed))
+        history = ledger.steps_before(step)
+        accepted = ledger.merge(step, batch, history)
+        changes = [_signed_amounts(accepted.where(F.col("first_step") == step), 1)]
+        if history:
+            corrections = materialize(accepted.where(F.col("first_step") < step))
+            earlier = materialize(ledger.read(history).join(corrections, RECEIPT, "left_semi"))
+            changes.append(_signed_amounts(latest_versions(earlier), -1))
+            changes.append(_signed_amounts(latest_versions(earlier.unionByName(corrections)), 1))
+        totals.add(step, stack(changes))
 
     for_each_batch(warehouse, table, open_feeds(spark, source, streaming=True).raw(HEADERS), apply)
     return warehouse.read(table)
@@ -80,3 +85,10 @@ def update_till_activity(spark: SparkSession, source: str, output: str | None =
     new_actions = first_arrivals(actions.where(is_filled(RECEIPT) & is_filled("type_trans")))
     for_each_batch(warehouse, table, new_actions, apply)
     return warehouse.read(table)
+
+
+def _signed_amounts(raw_headers: DataFrame, sign: int) -> DataFrame:
+    """What each header adds to, or with a negative ``sign`` takes from, the totals of its branch and day."""
+    headers = HEADERS.typed(raw_headers, _BRANCH_DAY, exact=list(HEADER_AMOUNTS.values()))
+    amounts = [f"{sign} * {field} AS {name}" for name, field in HEADER_AMOUNTS.items()]
+    return headers.selectExpr(*_BRANCH_DAY, f"{sign}L AS receipts", *amounts)
