@@ -74,6 +74,16 @@ def test_salting_spreads_a_hot_key_even_after_a_join_on_that_key(spark, setting)
     assert max(per_task.values()) < 2000
 
 
+def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    crowd = spark.range(0, 60_000, numPartitions=12).selectExpr("if(id % 100 > 0, 7, id) AS key", "id AS value")
+    totals = skew.splittable(crowd.groupBy("key").count())
+    rows = crowd.join(totals, "key").select(F.spark_partition_id(), "value", "count").collect()
+    assert max(Counter(row[0] for row in rows).values()) < len(rows) / 4
+
+
 def test_keys_of_different_names_both_stay(spark):
     left, right = frame(spark, "code string", [("1",), ("2",)]), frame(spark, "id string", [("1",)])
     assert set(bag(merge_join(left, right, "code", right_on="id"))) == {("1", "1"), ("2", None)}

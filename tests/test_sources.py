@@ -2,11 +2,13 @@
 
 import csv
 import io
+import json
 import random
 from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support.frames import bag, frame
 from tests.support.source import FIRST, SECOND, THIRD, raw_row, stamp
@@ -17,6 +19,7 @@ from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, PAYMENT_TYP
 from tillhouse.sources.feeds import open_feeds
 from tillhouse.sources.layout import Layout
 from tillhouse.sources.quoted_csv import parse_csv
+from tillhouse.sources.record_dumps import parse_record_dump
 from tillhouse.sources.reports import DISCOUNTS
 from tillhouse.streaming.appends import label_new_payments, load_new_line_files
 
@@ -136,3 +139,22 @@ def test_the_landing_bucket_can_be_a_plain_folder(spark, tmp_path, output):
     routes = route_reports(spark, str(bucket), output)
     assert bag(routes, "path", "target_name") == {("inbox/export (1).csv", "TendersDailyDetails_2020_1_5.csv"): 1}
     assert bag(load_new_line_files(spark, str(bucket), output), "line_no", "plu") == {(2, "P1"): 1}
+
+
+@pytest.mark.parametrize("dump", [str, json.dumps])
+def test_dumped_records_come_back_unchanged(spark, dump):
+    rng = random.Random(0)
+    pieces = ["'", '"', "\\", "x41", "None", ": True,", "}", "\n", "\x00", "\xa0", "é", "🎂", chr(0xE0001), chr(0x2028)]
+    texts = [None, "", *("".join(rng.choices(pieces, k=5)) for _ in range(400))]
+    rows = [(text, rng.choice([True, False, None]), 10**18 - 1, rng.choice([-0.5, 1e-10])) for text in texts]
+    schema = StructType.fromDDL("text string, flag boolean, whole bigint, price double")
+    lines = frame(spark, "line string", [(dump(dict(zip(schema.names, row))),) for row in rows])
+    assert bag(parse_record_dump(lines, schema).rows) == Counter(rows)
+
+
+def test_dump_lines_that_are_no_records_of_the_schema_are_rejected(spark):
+    bad = {("{'day': '2020-02-30'}", "day"), ("{'day': open('x')}", None), ("{'day': '2020", None)}
+    lines = ["{'day': '2020-01-05', 'other': 1}", "{}", " ", *(line for line, _ in bad)]
+    rows, rejected = parse_record_dump(frame(spark, "line string", zip(lines)), StructType.fromDDL("day date"))
+    assert set(bag(rows)) == {(date(2020, 1, 5),), (None,)}
+    assert set(bag(rejected)) == bad

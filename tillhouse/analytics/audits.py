@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import sums
 from tillhouse.functions.amounts import decimals_to_double, ratio
+from tillhouse.functions.text import is_filled
 from tillhouse.operators.duplicates import bag_difference, count_copies, repeat_summary
 from tillhouse.operators.schema import stack
+from tillhouse.operators.skew import splittable
 from tillhouse.plans.receipts import HEADER_CALENDAR
 from tillhouse.plans.sales_facts import LINE_KEY, sales_detail_fact
 from tillhouse.sources.delimited import data_lines_with_losses, diagnose_lines
@@ -15,9 +17,11 @@ from tillhouse.sources.feed_layouts import (
     EXTRACT,
     GROWING_FEEDS,
     HEADERS,
+    ITEMS,
     LINES,
     ORDER_KEY,
     ORDER_LINES,
+    PAYMENT_TYPES,
     PAYMENTS,
     RECEIPT,
     SERVICE_TYPES,
@@ -37,6 +41,12 @@ _SALE_AND_ARRIVAL = {
     ORDER_LINES: ("sales_date", "dorder_receiveon"),
     STAFF_DISCOUNTS: ("transaction_date", "copy_date"),
 }
+# Each master with its code, and the feed and field that use the code.
+_MASTER_CODES = (
+    (BRANCHES, "branch_id", HEADERS, "st_branch_id"),
+    (ITEMS, "plu", LINES, "plu"),
+    (PAYMENT_TYPES, "payment_types", PAYMENTS, "payment_types"),
+)
 
 
 def duplicate_line_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -101,7 +111,7 @@ def feed_coverage_audit(spark: SparkSession, source: str) -> DataFrame:
     mentions = {
         "with_lines": feeds.valid(LINES, RECEIPT),
         "with_payment": feeds.valid(PAYMENTS, RECEIPT),
-        "with_ticket": feeds.valid(TICKETS, RECEIPT, *ORDER_KEY).join(orders, list(ORDER_KEY), "left"),
+        "with_ticket": feeds.valid(TICKETS, RECEIPT, *ORDER_KEY).join(splittable(orders), list(ORDER_KEY), "left"),
         "with_type": feeds.valid(SERVICE_TYPES, RECEIPT),
         "with_time": feeds.valid(TILL_ACTIONS, RECEIPT),
     }
@@ -126,6 +136,43 @@ def feed_coverage_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def unlisted_codes(spark: SparkSession, source: str) -> DataFrame:
+    """List the branches, products and payment types that the feeds use and the masters lack."""
+    feeds = open_feeds(spark, source)
+
+    def unlisted(master: Feed, code: str, feed: Feed, field: str) -> DataFrame:
+        used = feeds.valid(feed, field, EXTRACT).groupBy(F.col(field).cast("string").alias("code")).agg(
+            F.count("*").alias("feed_rows"), F.min(EXTRACT).alias("first_extract"), F.max(EXTRACT).alias("last_extract")
+        )
+        listed = feeds.valid(master).selectExpr(f"string({code}) AS code")
+        missing = used.where(is_filled("code")).join(listed, "code", "left_anti")
+        return missing.selectExpr(f"'{master.name}' AS master", f"'{feed.name}' AS feed", "*")
+
+    return stack(unlisted(*link) for link in _MASTER_CODES)
+
+
+def split_receipt_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Count per extract the receipts whose header, ticket or service type came only in another extract.
+
+    A load by period cannot join these to their lines, so this is what it loses against a full load.
+    """
+    feeds = open_feeds(spark, source)
+    loaded = feeds.valid(LINES, RECEIPT, EXTRACT).where(is_filled(RECEIPT)).distinct()
+    companions = stack(
+        feeds.valid(feed, RECEIPT, EXTRACT).withColumn("feed", F.lit(feed.name))
+        for feed in (HEADERS, TICKETS, SERVICE_TYPES)
+    )
+    # A set of extracts has at most three entries for each month of history.
+    delivered = companions.groupBy(RECEIPT, "feed").agg(F.collect_set(EXTRACT).alias("extracts"))
+    is_split = ~F.array_contains("extracts", F.col(EXTRACT))
+    return (
+        loaded.join(delivered, RECEIPT)
+        .groupBy(EXTRACT, "feed")
+        .agg(F.count("*").alias("shared_receipts"), F.count_if(is_split).alias("split_receipts"))
+        .withColumn("split_share", ratio("split_receipts", "shared_receipts"))
+    )
+
+
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     """Show how many days after the sale each feed arrives, and so how far back a reload must reach."""
     feeds = open_feeds(spark, source)
@@ -153,7 +200,7 @@ def detail_reexport_diff(spark: SparkSession, source: str) -> DataFrame:
     files = read_landing_folders(spark, source, [EXTRACTS_FOLDER])
     exported = parse_line_files(files).rows.select(LINES.columns)
     delivered = open_feeds(spark, source).valid(LINES)
-    delivered = delivered.join(exported.select(RECEIPT).distinct(), RECEIPT, "left_semi")
+    delivered = delivered.join(splittable(exported.select(RECEIPT).distinct()), RECEIPT, "left_semi")
     # A file cannot tell null from empty text.
     return bag_difference(exported, delivered.fillna(""), "file_copies", "feed_copies")
 

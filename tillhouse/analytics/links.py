@@ -7,6 +7,7 @@ from tillhouse.analytics.measures import sums
 from tillhouse.functions.amounts import decimals_to_double
 from tillhouse.functions.text import filled, is_filled
 from tillhouse.operators.graph import connected_components, follow_parents
+from tillhouse.operators.skew import splittable
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT
 from tillhouse.sources.feeds import open_feeds
@@ -45,7 +46,7 @@ def customer_card_groups(spark: SparkSession, source: str) -> DataFrame:
     # Linking a card's users to the first of them connects them all with one edge each.
     carded = uses.where("card IS NOT NULL")
     first_users = carded.groupBy("card").agg(F.min("node").alias("neighbour"))
-    components = connected_components(carded.join(first_users, "card"))
+    components = connected_components(carded.join(splittable(first_users), "card"))
 
     # All users of a card share a group, so counting the card for its first user counts it once.
     shares = uses.unionByName(first_users.selectExpr("neighbour AS node", "1 AS cards"), allowMissingColumns=True)
@@ -61,4 +62,4 @@ def customer_card_groups(spark: SparkSession, source: str) -> DataFrame:
         *sums(group_cards="cards", group_net_sales="net_sales"),
     )
     members = customers.selectExpr("node AS st_customer_id", "component")
-    return decimals_to_double(members.join(groups, "component").drop("component"))
+    return decimals_to_double(members.join(splittable(groups), "component").drop("component"))

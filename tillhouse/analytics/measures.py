@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import filled, is_filled
+from tillhouse.operators.skew import splittable
 from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, PAYMENT_TYPES, PAYMENTS, RECEIPT
 from tillhouse.sources.feeds import Feeds
 
@@ -43,4 +44,4 @@ def dated_payments(feeds: Feeds, label: str) -> DataFrame:
     payments = feeds.current(PAYMENTS, RECEIPT, "payment_types", exact=["paid_paid_amount"])
     dates = feeds.current(HEADERS, RECEIPT, "st_transaction_date")
     labels = feeds.valid(PAYMENT_TYPES).groupBy("payment_types").agg(F.min(filled(label)).alias(label))
-    return payments.join(labels, "payment_types", "left").join(dates, RECEIPT, "left")
+    return payments.join(labels, "payment_types", "left").join(splittable(dates), RECEIPT, "left")

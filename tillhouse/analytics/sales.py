@@ -15,6 +15,7 @@ from tillhouse.functions.amounts import decimals_to_double, ratio
 from tillhouse.functions.calendar import day_name
 from tillhouse.functions.text import filled, is_filled
 from tillhouse.operators.duplicates import greatest_per_key
+from tillhouse.operators.skew import splittable
 from tillhouse.plans.receipts import with_header_calendar
 from tillhouse.sources.feed_layouts import (
     BRANCHES,
@@ -78,7 +79,7 @@ def item_sales_mix(spark: SparkSession, source: str) -> DataFrame:
     lines = sold_lines(feeds, exact=[f"stdetail_{amount}" for amount in amounts])
     monthly = (
         lines.withColumn("discounts", F.expr("stdetail_discount_amount + stdetail_extradisc_amt"))
-        .join(feeds.current(HEADERS, RECEIPT, "st_transaction_date"), RECEIPT)
+        .join(splittable(feeds.current(HEADERS, RECEIPT, "st_transaction_date")), RECEIPT)
         .groupBy(month_of("st_transaction_date"), "plu")
         .agg(
             *sums(
@@ -104,7 +105,7 @@ def top_items_per_branch(spark: SparkSession, source: str, *, top: int = 5) -> D
     branches = feeds.current(HEADERS, RECEIPT, "st_branch_id").where(is_filled("st_branch_id"))
     products = (
         sold_lines(feeds, exact=["stdetail_net_price", "stdetail_qty"])
-        .join(branches, RECEIPT)
+        .join(splittable(branches), RECEIPT)
         .groupBy("st_branch_id", "plu")
         .agg(
             *sums(net_sales="stdetail_net_price", quantity="stdetail_qty"),
@@ -161,7 +162,7 @@ def staff_discount_usage(spark: SparkSession, source: str) -> DataFrame:
     )
     cost = (
         sold_lines(feeds, exact=["stdetail_discount_amount"])
-        .join(uses.select(RECEIPT).distinct(), RECEIPT, "left_semi")
+        .join(splittable(uses.select(RECEIPT).distinct()), RECEIPT, "left_semi")
         .join(uses.select(*card_month, RECEIPT, "plu").distinct(), [RECEIPT, "plu"])
         .groupBy(card_month)
         .agg(F.count("*").alias("matched_lines"), *sums(discount_amount="stdetail_discount_amount"))

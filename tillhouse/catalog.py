@@ -1,7 +1,7 @@
 """Every job that can be run by name."""
 
 from tillhouse.analytics import audits, baskets, links, reconciliation, sales, sketches
-from tillhouse.jobs import facts, feeds, finance, masters, periods, routing
+from tillhouse.jobs import facts, feeds, finance, masters, periods, routing, ticket_files
 from tillhouse.models import forecast, segments, service_type
 from tillhouse.plans import line_views, order_facts, orders, payment_facts, receipts
 from tillhouse.streaming import appends, distinct, matching, totals
@@ -22,6 +22,7 @@ LOADS = (
     periods.load_sales_periods,
     periods.upsert_transactions,
     periods.load_period_lines,
+    ticket_files.load_distinct_ticket_lines,
     masters.load_branch_master,
     masters.load_payment_master,
     masters.load_item_master,
@@ -55,6 +56,7 @@ LOADS = (
 REPORTS = (
     receipts.transaction_branch_dimension,
     receipts.received_service_types,
+    orders.order_line_tickets,
     orders.ticket_order_outer_join,
     order_facts.branch_join_fanout,
     payment_facts.paid_detail_lines,
@@ -70,6 +72,8 @@ REPORTS = (
     audits.fact_inflation_audit,
     audits.receipt_balance_audit,
     audits.feed_coverage_audit,
+    audits.unlisted_codes,
+    audits.split_receipt_audit,
     audits.late_arrival_profile,
     audits.feed_file_line_audit,
     audits.detail_reexport_diff,

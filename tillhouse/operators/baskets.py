@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.duplicates import count_copies
 from tillhouse.operators.schema import no_rows
+from tillhouse.operators.skew import splittable
 from tillhouse.sinks.scratch import materialize_and_measure
 
 # The largest baskets are remembered per item in the bits of one bigint.
@@ -29,7 +30,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 128) ->
     bit = F.coalesce(*[F.when(F.col("basket") == name, 1 << n) for n, name in enumerate(largest)], F.lit(0))
 
     frequent = items.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("largest"))
-    frequent = frequent.where(F.col("baskets") >= min_baskets)
+    frequent = splittable(frequent.where(F.col("baskets") >= min_baskets))
     others = items.where(bit == 0).join(frequent, "item", "left_semi")
     return (
         _count_pairs(others, sizes, block_size)
@@ -47,7 +48,7 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     Rare items are dropped before baskets become arrays, which bounds an array by the frequent items.
     """
     spark = items.sparkSession
-    frequent = count_copies(items.select("item"), "baskets").where(F.col("baskets") >= min_baskets)
+    frequent = splittable(count_copies(items.select("item"), "baskets").where(F.col("baskets") >= min_baskets))
     kept = items.join(frequent, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
     baskets, seen = materialize_and_measure(kept.select("items"), baskets=F.count("*"))
     if not seen["baskets"]:
@@ -63,7 +64,7 @@ def _count_pairs(items: DataFrame, sizes: DataFrame, block_size: int) -> DataFra
     wide = sizes.where(F.col("size") > block_size)
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
     blocks = (
-        items.join(wide, "basket", "left")
+        items.join(splittable(wide), "basket", "left")
         .groupBy("basket", block.alias("block"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )

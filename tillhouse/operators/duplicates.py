@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import filled, quoted
+from tillhouse.operators.skew import splittable
 
 # The most copies of a row that one array stands for while rows are repeated.
 _COPIES_PER_BLOCK = 10_000
@@ -74,7 +75,7 @@ def fill_from_siblings(
     if skewed:
         keyed = rows.withColumn("_siblings", F.struct(*keys))
         per_key = keyed.groupBy("_siblings").agg(*[value.alias(name) for name, value in greatest.items()])
-        rows = keyed.join(per_key, "_siblings").drop("_siblings")
+        rows = keyed.join(splittable(per_key), "_siblings").drop("_siblings")
     else:
         siblings = Window.partitionBy(*keys)
         rows = rows.withColumns({name: value.over(siblings) for name, value in greatest.items()})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.schema import stack
+from tillhouse.operators.skew import splittable
 from tillhouse.sinks.scratch import materialize_and_measure
 
 
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = _store_edges(edges)
     while remaining or not merges:
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = splittable(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         merged = edges.join(leaders, "node").join(leaders.toDF("neighbour", "other_leader"), "neighbour")
         edges, remaining = _store_edges(merged.selectExpr("leader AS node", "other_leader AS neighbour"))

@@ -32,8 +32,8 @@ def merge_join(
     a right join mirrors that. Null keys match nothing, and repeats on either side multiply.
 
     ``right_on`` names the right side's keys if they differ from ``on``. ``matched`` names an added column
-    that tells whether both sides were found. With ``skewed``, an outer join first counts its keys and
-    spreads the hot ones over several tasks; the result is the same.
+    that tells whether both sides were found. With ``skewed``, hot keys are spread over several tasks,
+    for which an outer join first counts its keys; the result is the same.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}: use one of {', '.join(JOIN_TYPES)}")
@@ -47,6 +47,8 @@ def merge_join(
     how = JOIN_TYPES[how]
     if how == "right":
         left, left_keys, right, right_keys, how = right, right_keys, left, left_keys, "left"
+    if skewed:
+        left, right = skew.splittable(left), skew.splittable(right)
     join = _salted_join if skewed and how != "inner" else _join
     joined = join(left, left_keys, right, right_keys, how)
     return joined.withColumnRenamed("_matched", matched) if matched else joined.drop("_matched")

@@ -24,7 +24,16 @@ IS_REPLICA = "_is_replica"
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which a key is hot."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "2000000"))
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "500000"))
+
+
+def splittable(side: DataFrame) -> DataFrame:
+    """Mark a join input that is already partitioned by the join key, such as an aggregate per key.
+
+    Adaptive execution splits a hot key only if both inputs come straight from a shuffle, and Spark would
+    join such an input where it lies. A ``coalesce`` that merges nothing makes Spark shuffle it again.
+    """
+    return side.coalesce(2**31 - 1)
 
 
 def probe_sample(rows: DataFrame) -> DataFrame:

@@ -60,6 +60,13 @@ def zero_free_modifiers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("stdetail_net_price", F.expr(net_price))
 
 
+def order_line_tickets(spark: SparkSession, source: str) -> DataFrame:
+    """Give every chargeable order line its tickets. One without a receipt number was made but never billed."""
+    feeds = open_feeds(spark, source)
+    order_lines = feeds.valid(ORDER_LINES).where(is_chargeable())
+    return merge_join(order_lines, feeds.valid(TICKETS, *TICKET_COLUMNS), ORDER_KEY, skewed=feeds.skewed(TICKETS))
+
+
 def ticket_order_outer_join(spark: SparkSession, source: str) -> DataFrame:
     """Show which tickets and order lines match, and the leftovers of both feeds."""
     feeds = open_feeds(spark, source)

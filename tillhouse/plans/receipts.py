@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.calendar import calendar_names, with_calendar
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.joins import MATCHED, drop_blank_matches, merge_join
+from tillhouse.operators.skew import splittable
 from tillhouse.sources.feed_layouts import (
     BRANCHES,
     HEADERS,
@@ -64,7 +65,7 @@ def join_service(
 ) -> DataFrame:
     """Add the result of ``with_till_actions`` to ``rows``; ``typed_only`` drops matches of a blank type."""
     skewed = feeds.skewed(SERVICE_TYPES, TILL_ACTIONS)
-    joined = merge_join(rows, service, [RECEIPT, *within], matched=MATCHED, skewed=skewed)
+    joined = merge_join(rows, splittable(service), [RECEIPT, *within], matched=MATCHED, skewed=skewed)
     return (drop_blank_matches(joined, "dtype") if typed_only else joined).drop(MATCHED)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.text import decoded, quoted
+from tillhouse.operators.columns import with_computed
 from tillhouse.sources.layout import Layout, Parsed
 
 # Two Unicode noncharacters: a separator that no line holds.
@@ -22,8 +23,8 @@ def read_data_lines(reader: DataFrameReader | DataStreamReader, paths: str | lis
     """
     options = {"sep": _NO_SEPARATOR, "lineSep": "\n", "quote": "", "header": True}
     lines = reader.schema("line string").options(**options).csv(paths)
-    text = rf"regexp_replace({decoded('line')}, r'\r\z', '')"
-    return lines.selectExpr("_metadata.file_name", f"{text} AS line").where("line <> ''")
+    text = F.expr(rf"trim(TRAILING '\r' FROM {decoded('line')})")
+    return with_computed(lines.select("_metadata.file_name", "line"), "line", text).where("line <> ''")
 
 
 def data_lines(files: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def data_lines_with_losses(files: DataFrame) -> DataFrame:
     """As ``data_lines``, with the number of ``dropped_bytes`` that decoding cost each line."""
     # Latin-1 maps every byte to one character, so the bytes can be cut into lines before they are decoded.
     raw = _numbered(files, r"split(decode(content, 'ISO-8859-1'), r'(?<=\n)')")
-    lines = raw.withColumn("text", F.expr(decoded("encode(line, 'ISO-8859-1')"))).withColumns(
+    lines = with_computed(raw, "text", F.expr(decoded("encode(line, 'ISO-8859-1')"))).withColumns(
         {
             "dropped_bytes": (F.length("line") - F.octet_length("text")).cast("bigint"),
             "line": F.regexp_replace("text", r"\r?\n\z", ""),
@@ -46,7 +47,7 @@ def data_lines_with_losses(files: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame, layout: Layout, separator: str) -> DataFrame:
     """Add the layout's raw fields to each ``line``, and whether the line is too ``short`` to hold them all."""
-    pieces = lines.withColumn("pieces", F.split("line", re.escape(separator)))
+    pieces = with_computed(lines, "pieces", F.split("line", re.escape(separator)))
     return pieces.selectExpr(
         *map(quoted, lines.columns),
         *[f"get(pieces, {position}) AS {quoted(name)}" for position, name in enumerate(layout.fields)],

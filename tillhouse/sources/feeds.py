@@ -46,6 +46,10 @@ class Feeds(ABC):
     def size_in_bytes(self, feed: Feed) -> int:
         """How much storage the feed takes."""
 
+    @abstractmethod
+    def _rejected(self, feed: Feed) -> DataFrame:
+        """The invalid rows of one feed."""
+
     def valid(self, feed: Feed, *columns: str, exact: Sequence[str] = ()) -> DataFrame:
         """The typed ``columns`` of the rows whose fields all parse. Repeats and old versions stay."""
         return feed.typed(self.raw(feed).where(feed.is_valid), columns, exact)
@@ -79,11 +83,6 @@ class Feeds(ABC):
         sample = skew.probe_sample(self.raw(feed).select(*key))
         return feed.typed(sample, key).select(F.xxhash64(*key).alias("key"))
 
-    def _rejected(self, feed: Feed) -> DataFrame:
-        raw_line = ", ".join(f"coalesce({quoted(name)}, '')" for name in feed.fields)
-        invalid = self.raw(feed).where(f"NOT {feed.is_valid}")
-        return _describe_failures(invalid, feed, feed.failures, f"concat_ws('|', {raw_line})")
-
 
 class FeedTables(Feeds):
     """Feeds kept as Parquet tables named ``<feed>.parquet``, with one text column per field."""
@@ -100,6 +99,11 @@ class FeedTables(Feeds):
     def size_in_bytes(self, feed: Feed) -> int:
         return storage.size_in_bytes(self.spark, self._path(feed))
 
+    def _rejected(self, feed: Feed) -> DataFrame:
+        raw_line = ", ".join(f"coalesce({quoted(name)}, '')" for name in feed.fields)
+        invalid = self.raw(feed).where(f"NOT {feed.is_valid}")
+        return _describe_failures(invalid, feed, feed.failures, f"concat_ws('|', {raw_line})")
+
     def _path(self, feed: Feed) -> str:
         return storage.join(self.location, f"{feed.name}.parquet")
 
@@ -121,8 +125,8 @@ class ExtractFiles(Feeds):
         """A line that is too short fails at the first field that it lacks."""
         fields = ", ".join(f"struct('{name}' AS name, {quoted(name)} AS value)" for name in feed.fields)
         missing = f"filter(array({fields}), field -> field.value IS NULL)"
-        short = _describe_failures(self._lines(feed).where("short"), feed, missing, "line")
-        return super()._rejected(feed).unionByName(short)
+        invalid = self._lines(feed).where(f"short OR NOT {feed.is_valid}")
+        return _describe_failures(invalid, feed, f"if(short, {missing}, {feed.failures})", "line")
 
     def _pattern(self, feed: Feed) -> str:
         day = "[0-9]" * 8

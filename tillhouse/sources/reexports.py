@@ -1,16 +1,20 @@
-"""Receipt lines that the tills exported again, as pipe-delimited files in the landing bucket."""
+"""Feeds that the tills exported again, as pipe-delimited files in the landing bucket."""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.delimited import data_lines, parse_lines
-from tillhouse.sources.feed_layouts import LINES
+from tillhouse.sources.feed_layouts import LINES, Feed
 from tillhouse.sources.landing import is_export_of
 from tillhouse.sources.layout import Parsed
 
 SEPARATOR = "|"
 
 
+def exported_lines(files: DataFrame, feed: Feed) -> DataFrame:
+    """The data lines of the exports of ``feed`` among the landed ``files``, batch or stream."""
+    return data_lines(files.where(is_export_of(feed)).select("file_id", "path", "content"))
+
+
 def parse_line_files(files: DataFrame) -> Parsed:
-    """The typed and the rejected lines of the receipt line files among ``files``, batch or stream."""
-    line_files = files.where(is_export_of(LINES)).select("file_id", "path", "content")
-    return parse_lines(data_lines(line_files), LINES, SEPARATOR)
+    """The typed and the rejected lines of the receipt line files among ``files``."""
+    return parse_lines(exported_lines(files, LINES), LINES, SEPARATOR)

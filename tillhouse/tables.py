@@ -118,6 +118,7 @@ RECEIPT_DATA_SET = Table(
     stdetail_price double, stdetail_qty double, stdetail_discount_percentage bigint,
     stdetail_extradisc_pct bigint, stdetail_net_price double""",
 )
+TICKET_RECORDS = Table("ticket_records", f"{_RECEIPT}, {_TICKET}, receiveon date")
 PERIOD_LINES = Table("period_lines", f"{_LINE}, source_path string, period_start date", ("period_start",))
 
 # Masters
