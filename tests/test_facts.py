@@ -1,5 +1,6 @@
 """The rules of the facts on hand-made receipts, and what their loads write."""
 
+import gzip
 import json
 from datetime import date, datetime
 from pathlib import Path
@@ -14,7 +15,7 @@ from tillhouse.definitions import statement
 from tillhouse.jobs import facts, feeds, masters
 from tillhouse.jobs.loading import STRICT_SETTING, InvalidInput
 from tillhouse.plans import line_views, order_facts, sales_facts
-from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sinks.warehouse import EXPORT_COMPRESSION_SETTING, Warehouse
 from tillhouse.sources.feed_layouts import (
     BRANCHES,
     HEADERS,
@@ -147,10 +148,13 @@ def test_exported_times_keep_their_microseconds(spark, source, output):
     assert bag(exported, "copy_date") == {(datetime(2020, 3, 29, 2, 30, 0, 1),): 1}
 
 
-def test_the_item_master_is_also_exported_as_one_record_per_line(spark, source, output):
+@pytest.mark.parametrize("compression, unpack", [(None, gzip.decompress), ("none", bytes)])
+def test_the_item_master_is_also_exported_as_one_record_per_line(spark, source, output, setting, compression, unpack):
+    if compression:
+        setting(EXPORT_COMPRESSION_SETTING, compression)
     source.add(PRICE_LIST, {"plu": " 001 ", "item_long_description": "two\nlines", "normal_price": "bad"})
     masters.load_item_master(spark, source.path, output)
     (part,) = Path(output, "exports", "item_master").glob("part-*")
-    assert [json.loads(line) for line in part.read_text().splitlines()] == [
+    assert [json.loads(line) for line in unpack(part.read_bytes()).splitlines()] == [
         {"plu": "001", "item_burui": "", "item_article_code": "", "item_long_description": "two\nlines"}
     ]

@@ -1,16 +1,17 @@
 """The models beat their baselines on held-out data, and never look at it."""
 
+import random
 from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 
 from tests.support.compare import connect
-from tests.support.frames import bag
+from tests.support.frames import bag, frame
 from tests.support.messy import build_messy_source
 from tests.support.source import Source, stamp
 from tillhouse.definitions import statement
-from tillhouse.models.forecast import branch_sales_forecast
+from tillhouse.models.forecast import branch_sales_forecast, forecast_last_days
 from tillhouse.models.segments import SHARES, branch_segments
 from tillhouse.models.service_type import service_type_classifier
 from tillhouse.sources.feed_layouts import HEADERS, LINES, SERVICE_TYPES
@@ -49,6 +50,20 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, scale):
         assert sum(row.predicted_sales for row in rows) == pytest.approx(total, rel=0.15)
 
 
+def test_growth_keeps_the_forecast_ahead_when_branches_are_too_busy_to_be_noisy(spark):
+    rng = random.Random(0)
+    sales = {
+        (f"B{branch}", day): 1e6 * (1 + day / 600) * (1 + (day + branch) % 7 / 10) * rng.gauss(1, 0.005)
+        for branch in range(20)
+        for day in range(91)
+    }
+    rows = [(branch, START + timedelta(day), amount, 50_000) for (branch, day), amount in sales.items()]
+    daily = frame(spark, "st_branch_id string, sales_date date, sales double, receipts bigint", rows)
+    error = sum((row.predicted_sales - row.actual_sales) ** 2 for row in forecast_last_days(daily, 14).collect())
+    repeating = sum((amount - sales[branch, 70 + day % 7]) ** 2 for (branch, day), amount in sales.items() if day >= 77)
+    assert error < 0.3 * repeating
+
+
 def test_a_regular_week_is_learned_from_earlier_days_alone(spark, source):
     def amount(day):
         return 999 if day >= 42 else 10 * (day % 7)

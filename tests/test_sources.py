@@ -139,6 +139,7 @@ def test_the_landing_bucket_can_be_a_plain_folder(spark, tmp_path, output):
     routes = route_reports(spark, str(bucket), output)
     assert bag(routes, "path", "target_name") == {("inbox/export (1).csv", "TendersDailyDetails_2020_1_5.csv"): 1}
     assert bag(load_new_line_files(spark, str(bucket), output), "line_no", "plu") == {(2, "P1"): 1}
+    assert bag(open_feeds(spark, str(bucket)).valid(LINES), "plu") == {("P1",): 1}
 
 
 @pytest.mark.parametrize("dump", [str, json.dumps])

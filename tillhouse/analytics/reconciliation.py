@@ -1,10 +1,12 @@
 """Compare the back office's reports and plans with what the tills recorded."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.measures import daily_store_sales, dated_payments, sums
-from tillhouse.functions.amounts import decimals_to_double, ratio
+from tillhouse.functions.amounts import amount, decimals_to_double, ratio
 from tillhouse.functions.calendar import month_number
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.duplicates import greatest_per_key
@@ -12,7 +14,7 @@ from tillhouse.sources.feeds import open_feeds
 from tillhouse.sources.reports import BUDGET, FORECAST, REVISION_ORDER, STORE_KPIS, TENDERS
 
 # The share of the tills' amount by which a report may differ and still match.
-TOLERANCE = "0.01"
+TOLERANCE = Decimal("0.01")
 
 
 def kpi_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -22,7 +24,7 @@ def kpi_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         STORE_KPIS.read(spark, source)
         .rows.select(STORE_KPIS.columns)
         .distinct()
-        .withColumn("net_sales", F.col("net_sales").cast("decimal(25, 9)"))
+        .withColumn("net_sales", amount("net_sales"))
         .groupBy(keys)
         .agg(*sums(report_sales="net_sales", report_checks="checks"))
     )
@@ -63,16 +65,18 @@ def budget_vs_actual(spark: SparkSession, source: str) -> DataFrame:
         .join(greatest_per_key(forecasts, keys, [*REVISION_ORDER, "forecast_sales"]), keys, "left")
         .join(actuals, keys, "left")
         .selectExpr(*keys, "budget_sales", "forecast_sales", "coalesce(actual_sales, 0) AS actual_sales")
-        .withColumn("variance", F.col("actual_sales") - F.col("budget_sales"))
+        .withColumn("variance", amount("actual_sales") - amount("budget_sales"))
         .withColumn("attainment", ratio("actual_sales", "budget_sales"))
     )
     return decimals_to_double(compared)
 
 
 def _compare(sides: DataFrame, report: str, till: str) -> DataFrame:
+    difference = amount(report) - amount(till)
     status = (
-        f"CASE WHEN {till} IS NULL THEN 'report_only' WHEN {report} IS NULL THEN 'till_only'"
-        f" WHEN abs(difference) <= abs({till}) * {TOLERANCE} THEN 'match' ELSE 'mismatch' END"
+        F.when(F.col(till).isNull(), "report_only")
+        .when(F.col(report).isNull(), "till_only")
+        .when(F.abs(difference) <= F.abs(amount(till)) * F.lit(TOLERANCE), "match")
+        .otherwise("mismatch")
     )
-    compared = sides.withColumn("difference", F.col(report) - F.col(till)).withColumn("status", F.expr(status))
-    return decimals_to_double(compared)
+    return decimals_to_double(sides.withColumns({"difference": difference, "status": status}))

@@ -20,7 +20,7 @@ _REQUIRED_OPTIONS = {"run_date", "folder", "folders"}
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, source, output = (options.pop(name) for name in ("job", "source", "output"))
-    spark = SparkSession.builder.appName(f"tillhouse {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tillhouse {job.__name__}").config("spark.ui.enabled", "false").getOrCreate()
     if options.pop("strict"):
         spark.conf.set(STRICT_SETTING, "true")
     if extracts := options.pop("extracts"):

@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def amount(name: str) -> Column:
+    """A sum as a decimal with digits to spare. Arithmetic on the widest decimals would round."""
+    return F.col(name).cast("decimal(34, 10)")
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0. A decimal division would keep only six places."""
     part, whole = (F.col(term) if isinstance(term, str) else term for term in (part, whole))

@@ -1,4 +1,4 @@
-"""Forecast daily branch sales from a level, a weekday pattern and the most recent week."""
+"""Forecast daily branch sales from a level, a weekday pattern, the chain's growth and the latest week."""
 
 from datetime import date, timedelta
 
@@ -6,74 +6,96 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
-from tillhouse.sinks.scratch import materialize_and_measure
+from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.feed_layouts import HEADERS
 from tillhouse.sources.feeds import open_feeds
 
-# A week's sales count this much less than those of the week after it: half after about six weeks.
+# A week's sales count this much of those of the week after it: half after about six weeks.
 WEEKLY_DECAY = 0.89
 # A new branch is averaged over at least this many weeks, so that one early sale is not taken for a habit.
 LEAST_WEEKS = 4
 # The number of receipts on a weekday at which the weekday's own mean counts as much as the branch's.
 PATTERN_RECEIPTS = 60
+# The chain's growth is measured over this many weeks, and believed up to this much a week either way.
+TREND_WEEKS = 13
+MOST_GROWTH = 0.05
 
 
 def branch_sales_forecast(spark: SparkSession, source: str, *, horizon: int = 14) -> DataFrame:
-    """Forecast each branch's last ``horizon`` days from the days before, next to what it really sold.
-
-    The forecast blends a smoothed weekday mean with a repeat of the last week. Their weights are fitted
-    by least squares on the ``horizon`` days before the forecast ones.
-    """
-    headers = open_feeds(spark, source).current(
-        HEADERS, "st_branch_id", "st_transaction_date", exact=["st_net_price"]
-    )
-    daily, seen = materialize_and_measure(
+    """Forecast each branch's last ``horizon`` days from the days before, next to what it really sold."""
+    headers = open_feeds(spark, source).current(HEADERS, "st_branch_id", "st_transaction_date", exact=["st_net_price"])
+    daily = (
         headers.where(is_filled("st_branch_id"))
         .groupBy("st_branch_id", F.col("st_transaction_date").alias("sales_date"))
-        .agg(F.sum("st_net_price").cast("double").alias("sales"), F.count("*").alias("receipts")),
-        first_day=F.min("sales_date").cast("string"),
-        last_day=F.max("sales_date").cast("string"),
+        .agg(F.sum("st_net_price").cast("double").alias("sales"), F.count("*").alias("receipts"))
     )
-    first_day, last_day = (date.fromisoformat(seen[day] or "2000-01-01") for day in ("first_day", "last_day"))
+    return forecast_last_days(materialize(daily), horizon)
+
+
+def forecast_last_days(daily: DataFrame, horizon: int) -> DataFrame:
+    """Forecast the end of a table of ``sales`` and ``receipts`` per ``st_branch_id`` and ``sales_date``.
+
+    The forecast blends a smoothed weekday mean with a repeat of the latest week. Their weights are fitted
+    by least squares on the ``horizon`` days before the forecast ones.
+    """
+    span = daily.agg(F.min("sales_date"), F.max("sales_date")).first()
+    first_day, last_day = (day or date.today() for day in span)
     origin = last_day - timedelta(horizon)
 
     trial = _forecasts(daily, first_day, origin - timedelta(horizon), horizon)
     fitted = "try_divide(sum((actual_sales - smoothed) * (repeated - smoothed)), sum(pow(repeated - smoothed, 2)))"
-    weight = round(min(max(trial.selectExpr(fitted).first()[0] or 0.0, 0.0), 1.0), 3)
+    weight = _clamped(trial.selectExpr(fitted).first()[0], 0, 1)
 
     blend = weight * F.col("repeated") + (1 - weight) * F.col("smoothed")
-    return _forecasts(daily, first_day, origin, horizon).select(
-        "st_branch_id", "sales_date", "actual_sales", F.round(F.greatest(blend, F.lit(0.0)), 4).alias("predicted_sales")
-    )
+    predicted = F.round(F.greatest(blend, F.lit(0.0)), 4).alias("predicted_sales")
+    return _forecasts(daily, first_day, origin, horizon).select("st_branch_id", "sales_date", "actual_sales", predicted)
 
 
 def _forecasts(daily: DataFrame, first_day: date, origin: date, horizon: int) -> DataFrame:
     """Both forecasts for the days after ``origin``, from the days up to it, and those days' actual sales."""
-    # Days are numbered back from the origin; ``slot`` is their weekday on that count.
     past = daily.withColumn("age", F.datediff(F.lit(origin), "sales_date")).where("age >= 0")
+    known_days = (origin - first_day).days + 1
+    growth = 1 + _weekly_growth(past, known_days // 7)
+    return (
+        _latest_week(past, known_days, growth)
+        .withColumn("ahead", F.expr(f"explode(sequence(1, {horizon}))"))
+        .where("pmod(-ahead, 7) = slot")
+        .withColumn("smoothed", F.col("smoothed") * F.pow(growth, F.ceil(F.col("ahead") / 7)))
+        .withColumn("sales_date", F.date_add(F.lit(origin), "ahead"))
+        .join(daily.drop("receipts"), ["st_branch_id", "sales_date"], "left")
+        .withColumn("actual_sales", F.coalesce("sales", F.lit(0.0)))
+    )
+
+
+def _weekly_growth(past: DataFrame, whole_weeks: int) -> float:
+    """The slope of the chain's weekly sales relative to their mean, discounted by how badly a line fits."""
+    weekly = past.groupBy(F.expr("age div 7 AS week")).agg(F.sum("sales").alias("sales"))
+    growth = f"if(count(*) < {LEAST_WEEKS}, 0, try_divide(-regr_slope(sales, week), avg(sales)) * regr_r2(sales, week))"
+    recent = weekly.where(F.col("week") < min(whole_weeks, TREND_WEEKS))
+    return _clamped(recent.selectExpr(growth).first()[0], -MOST_GROWTH, MOST_GROWTH)
+
+
+def _latest_week(past: DataFrame, known_days: int, growth: float) -> DataFrame:
+    """Each branch's last seven days, one per ``slot``: as they were (``repeated``) and ``smoothed``."""
     weekdays = past.groupBy("st_branch_id", F.expr("age % 7 AS slot")).agg(
         F.expr(f"sum(sales * pow({WEEKLY_DECAY}, age div 7)) AS weighted_sales"),
         F.expr("sum(if(age < 7, sales, 0)) AS repeated"),
         F.expr("sum(receipts) AS receipts"),
     )
-    oldest = f"least(greatest(max(age), {7 * LEAST_WEEKS - 1}), {(origin - first_day).days}) AS oldest"
-    slots = past.groupBy("st_branch_id").agg(F.expr(oldest)).withColumn("slot", F.expr("explode(sequence(0, 6))"))
+    days_open = F.expr(f"least(greatest(max(age) + 1, {7 * LEAST_WEEKS}), {known_days}) AS days_open")
+    slots = past.groupBy("st_branch_id").agg(days_open).withColumn("slot", F.expr("explode(sequence(0, 6))"))
 
-    # Days without receipts count as 0, so a weekday's total weight follows from the number of its weeks.
-    weight = F.expr(f"(1 - pow({WEEKLY_DECAY}, (oldest - slot + 7) div 7)) / (1 - {WEEKLY_DECAY})")
+    # Days without receipts count as 0, so a weekday's total weight is a geometric series over its weeks.
+    ratio = WEEKLY_DECAY / growth
+    weight = (1 - F.pow(ratio, F.expr("(days_open - slot + 6) div 7"))) / (1 - ratio)
     branch = Window.partitionBy("st_branch_id")
     level = F.sum("weighted_sales").over(branch) / F.sum(weight).over(branch)
     own_mean = F.coalesce(F.try_divide("weighted_sales", weight), F.lit(0.0))
     trust = F.col("receipts") / (F.col("receipts") + PATTERN_RECEIPTS)
-    week = (
-        slots.join(weekdays, ["st_branch_id", "slot"], "left")
-        .fillna(0)
-        .withColumn("smoothed", trust * own_mean + (1 - trust) * level)
-    )
-    days = week.withColumn("ahead", F.expr(f"explode(sequence(1, {horizon}))")).where("pmod(-ahead, 7) = slot")
-    actual = daily.selectExpr("st_branch_id", "sales_date", "sales AS actual_sales")
-    return (
-        days.withColumn("sales_date", F.date_add(F.lit(origin), "ahead"))
-        .join(actual, ["st_branch_id", "sales_date"], "left")
-        .fillna({"actual_sales": 0.0})
-    )
+    week = slots.join(weekdays, ["st_branch_id", "slot"], "left").fillna(0)
+    return week.withColumn("smoothed", trust * own_mean + (1 - trust) * level)
+
+
+def _clamped(fitted: float | None, least: float, most: float) -> float:
+    """A fitted coefficient within its bounds, less the digits that depend on the order of summation."""
+    return round(min(max(fitted or 0.0, least), most), 5)

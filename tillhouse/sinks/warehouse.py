@@ -1,5 +1,6 @@
 """Declared tables under one output location, as Parquet or as JSON lines."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,8 +12,12 @@ from tillhouse.functions.text import quoted
 from tillhouse.operators.schema import conform, no_rows
 from tillhouse.sinks.scratch import new_scratch_folder
 
-# The default format would cut timestamps to milliseconds.
-_JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXPORT_OPTIONS = {
+    # The default format would cut timestamps to milliseconds.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # Every line repeats the column names, so even the fastest level shrinks an export over tenfold.
+    "zlib.compress.level": "BEST_SPEED",
+}
 EXPORT_COMPRESSION_SETTING = "spark.tillhouse.exportCompression"
 
 
@@ -63,25 +68,27 @@ class Warehouse:
         _writer(table, rows).parquet(self.path(table.name), mode="append")
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that ``rows`` fall in and leave the others alone."""
+    def replace_partitions(self, table: Table, rows: DataFrame, covering: Sequence[object] = ()) -> DataFrame:
+        """Replace the partitions that ``rows`` fall in and leave the others alone.
+
+        A partition named in ``covering`` is replaced, by no rows, even if none fall in it.
+        """
+        column = table.partition_by[0]
+        folders = [self.path(table.name, f"{column}={value}") for value in covering]
+        old_files = {folder: self._files(folder) for folder in folders}
         writer = _writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table.name), mode="overwrite")
+        for folder, files in old_files.items():
+            if files and files == self._files(folder):
+                no_rows(self.spark, table.schema).drop(column).write.parquet(folder, mode="overwrite")
         return self.read(table)
 
-    def empty_partition(self, table: Table, value: object) -> None:
-        """Replace one partition of a table with a single partition column by no rows."""
-        (column,) = table.partition_by
-        folder = self.path(table.name, f"{column}={value}")
-        if storage.exists(self.spark, folder):
-            no_rows(self.spark, table.schema).drop(column).write.parquet(folder, mode="overwrite")
-
     def export(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's text export: one JSON record per line, from which nulls are left out."""
-        conform(rows, table.schema).write.option("timestampNTZFormat", _JSON_TIMESTAMP).json(
+        conform(rows, table.schema).write.options(**_EXPORT_OPTIONS).json(
             self.path("exports", table.name),
             mode="overwrite",
-            compression=self.spark.conf.get(EXPORT_COMPRESSION_SETTING, "none"),
+            compression=self.spark.conf.get(EXPORT_COMPRESSION_SETTING, "gzip"),
         )
         return self.read_export(table)
 
@@ -89,6 +96,9 @@ class Warehouse:
         """The records of the table's text export. A damaged one fails the read."""
         return self.spark.read.json(self.path("exports", table.name), table.schema, mode="FAILFAST")
 
+    def _files(self, folder: str) -> list[str]:
+        return storage.glob(self.spark, storage.join(folder, "part-*"))
+
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     return conform(rows, table.schema).write.partitionBy(*table.partition_by)

@@ -16,6 +16,7 @@ from tillhouse.session import apply_defaults
 from tillhouse.sources.arrivals import stream_parquet, stream_reader
 from tillhouse.sources.delimited import read_data_lines, split_fields
 from tillhouse.sources.feed_layouts import EXTRACT, RECEIPT, Feed
+from tillhouse.sources.landing import EXTRACTS_FOLDER
 
 EXTRACTS_SETTING = "spark.tillhouse.extracts"
 # No feed packs a row into fewer bytes, so a feed's size bounds its number of rows.
@@ -156,11 +157,13 @@ class ExtractFiles(Feeds):
 def open_feeds(
     spark: SparkSession, location: str, extracts: Sequence[date] | None = None, *, streaming: bool = False
 ) -> Feeds:
-    """The feeds under ``location``: its extract folders if it has any, otherwise its Parquet tables."""
+    """The feeds under ``location``: its Parquet tables, or else the extract folders in it or in its ``pos``."""
     if extracts is None and (chosen := spark.conf.get(EXTRACTS_SETTING, "")):
         extracts = [date.fromisoformat(first_day.strip()) for first_day in chosen.split(",")]
-    reader = ExtractFiles if storage.glob(spark, storage.join(location, "data_source_*")) else FeedTables
-    return reader(spark, location, extracts, streaming)
+    if storage.glob(spark, storage.join(location, "*.parquet")):
+        return FeedTables(spark, location, extracts, streaming)
+    in_bucket = storage.join(location, EXTRACTS_FOLDER)
+    return ExtractFiles(spark, in_bucket if storage.exists(spark, in_bucket) else location, extracts, streaming)
 
 
 def delivered_extracts(feeds: Feeds, feed: Feed) -> list[date]:
