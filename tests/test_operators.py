@@ -115,8 +115,16 @@ def test_one_enormous_basket_is_not_paired_out(spark):
     assert bag(frequent_pairs(basket_frame(spark, baskets), 3)) == {("p1", "p2", 3, 3, 3): 1}
 
 
-def test_frequent_sets_of_every_size(spark):
+@pytest.mark.parametrize("deepest_tree", [2, 200])
+def test_frequent_sets_of_every_size(spark, deepest_tree):
     baskets = random_baskets([1, 2, 3, 5, 8] * 10, 12) + [["rare"]] * 2
     counts = Counter(part for basket in baskets for size in range(1, 9) for part in combinations(basket, size))
-    found = {tuple(items): count for items, count in frequent_sets(basket_frame(spark, baskets), 3).collect()}
-    assert found == {items: count for items, count in counts.items() if count >= 3}
+    found = frequent_sets(basket_frame(spark, baskets), 3, deepest_tree).collect()
+    assert sorted(map(tuple, found)) == sorted((list(items), count) for items, count in counts.items() if count >= 3)
+
+
+def test_frequent_sets_with_baskets_of_thousands_of_frequent_items(spark):
+    catalogue = [f"p{number}" for number in range(1500)]
+    baskets = [catalogue, catalogue, ["p1", "p2"], *([item] for item in catalogue)]
+    found = frequent_sets(basket_frame(spark, baskets), 3).collect()
+    assert sorted(row["items"] for row in found) == sorted([["p1", "p2"], *([item] for item in catalogue)])

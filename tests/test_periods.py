@@ -6,7 +6,10 @@ from tests.support.frames import bag
 from tests.support.source import FIRST, SECOND, THIRD, Source, raw_row, stamp
 from tests.support.stops import stop_at
 from tillhouse import tables
-from tillhouse.jobs.periods import LoadedExtracts, load_period_lines, load_sales_periods, upsert_transactions
+from tillhouse.jobs.loading import FeedLoad
+from tillhouse.jobs.periods import load_period_lines, load_sales_periods, upsert_transactions
+from tillhouse.sinks.progress import Progress
+from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.feed_layouts import HEADERS, LINES
 
@@ -41,9 +44,9 @@ def test_upsert_ignores_order_and_repeats(spark, corrected, output):
     assert bag(quarantine, "bad_value", "extract_date") == {("bad", THIRD): 1}
 
 
-@pytest.mark.parametrize("owner, method", [(LoadedExtracts, "add"), (Warehouse, "replace_partitions")])
-def test_upsert_resumes_after_a_stop(spark, corrected, output, owner, method):
-    with stop_at(owner, method, call=2):
+@pytest.mark.parametrize("owner, method, after", [(StepLog, "write", True), (Warehouse, "replace_partitions", False)])
+def test_upsert_resumes_after_a_stop(spark, corrected, output, owner, method, after):
+    with stop_at(owner, method, call=2, after=after):
         upsert_transactions(spark, corrected, output)
     assert receipts(upsert_transactions(spark, corrected, output)) == LATEST
 
@@ -59,7 +62,7 @@ def test_upsert_rewrites_only_the_partitions_that_change(spark, source, output):
 def test_sales_periods_resume_and_a_rerun_replaces_only_its_period(spark, source, output, tmp_path):
     source.add(LINES, *[{"extract_date": extract} for extract in (FIRST, SECOND, THIRD)])
     source.add(HEADERS, {})
-    with stop_at(LoadedExtracts, "add", call=2):
+    with stop_at(FeedLoad, "replace_extracts", call=2, after=True):
         load_sales_periods(spark, source.path, output, periods_per_pass=2)
     table = load_sales_periods(spark, source.path, output)
     assert bag(table, "extract_date", "st_year") == {(FIRST, "2020"): 1, (SECOND, None): 1, (THIRD, None): 1}
@@ -70,6 +73,15 @@ def test_sales_periods_resume_and_a_rerun_replaces_only_its_period(spark, source
     assert bag(table, "extract_date", "plu") == {(FIRST, "P1"): 1, (SECOND, "P2"): 1}
 
 
+def test_a_period_whose_rerun_was_stopped_is_pending_again(spark, output):
+    progress = Progress(Warehouse(spark, output), tables.SALES_FACT_BY_PERIOD, "extracts")
+    with progress.attempt([FIRST, SECOND]):
+        assert progress.pending([FIRST]) == [FIRST]
+    with pytest.raises(RuntimeError), progress.attempt([SECOND]):
+        raise RuntimeError("stopped by the test")
+    assert progress.pending([FIRST, SECOND, THIRD]) == [SECOND, THIRD]
+
+
 def test_line_files_of_several_periods_accumulate(spark, source, output):
     line = "|".join(raw_row(LINES)[name] for name in LINES.fields)
     folders = ["pos/data_source_20200101", "pos/data_source_20200111"]

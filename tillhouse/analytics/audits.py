@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.measures import sums
-from tillhouse.functions.amounts import decimals_to_double, ratio
+from tillhouse.functions.amounts import decimals_to_double, ratio, sums
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.duplicates import bag_difference, count_copies, repeat_summary
 from tillhouse.operators.schema import stack
@@ -100,7 +99,7 @@ def receipt_balance_audit(spark: SparkSession, source: str) -> DataFrame:
         WHEN payments_total IS NULL THEN 'no_payment'
         WHEN lines_net <> header_net THEN 'lines_differ'
         WHEN payments_total <> header_paid THEN 'payments_differ' END AS issue"""
-    receipts = amounts.groupBy(RECEIPT).agg(*sums(**{name: name for name in totals}))
+    receipts = amounts.groupBy(RECEIPT).agg(*sums(*totals))
     return decimals_to_double(receipts.selectExpr(RECEIPT, issue, *totals).where("issue IS NOT NULL"))
 
 

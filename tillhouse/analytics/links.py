@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.measures import sums
-from tillhouse.functions.amounts import decimals_to_double
+from tillhouse.functions.amounts import decimals_to_double, sums
 from tillhouse.functions.text import filled, is_filled
 from tillhouse.operators.graph import connected_components, follow_parents
 from tillhouse.operators.skew import splittable

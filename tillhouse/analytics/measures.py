@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import sums
 from tillhouse.functions.text import filled, is_filled
 from tillhouse.operators.skew import splittable
 from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, PAYMENT_TYPES, PAYMENTS, RECEIPT
@@ -14,11 +15,6 @@ from tillhouse.sources.feeds import Feeds
 HEADER_AMOUNTS = {"net_sales": "st_net_price", "tax": "st_tax", "discount": "st_total_discount"}
 
 
-def sums(**columns: str) -> list[Column]:
-    """The sum of each column, named by its keyword."""
-    return [F.sum(column).alias(name) for name, column in columns.items()]
-
-
 def month_of(date: str) -> Column:
     return F.trunc(date, "month").alias("month")
 

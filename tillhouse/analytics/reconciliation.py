@@ -5,8 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.measures import daily_store_sales, dated_payments, sums
-from tillhouse.functions.amounts import amount, decimals_to_double, ratio
+from tillhouse.analytics.measures import daily_store_sales, dated_payments
+from tillhouse.functions.amounts import amount, decimals_to_double, ratio, sums
 from tillhouse.functions.calendar import month_number
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.duplicates import greatest_per_key

@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.measures import (
-    HEADER_AMOUNTS,
-    daily_store_sales,
-    dated_payments,
-    month_of,
-    sold_lines,
-    sums,
-)
-from tillhouse.functions.amounts import decimals_to_double, ratio
+from tillhouse.analytics.measures import HEADER_AMOUNTS, daily_store_sales, dated_payments, month_of, sold_lines
+from tillhouse.functions.amounts import decimals_to_double, ratio, sums
 from tillhouse.functions.calendar import day_name
 from tillhouse.functions.text import filled, is_filled
 from tillhouse.operators.duplicates import greatest_per_key
@@ -60,9 +53,9 @@ def sales_calendar_rollup(spark: SparkSession, source: str) -> DataFrame:
         with_header_calendar(visits)
         .groupingSets(levels, *calendar)
         .agg(
-            *sums(receipts="receipts"),
+            *sums("receipts"),
             F.count_distinct("customer").alias("customers"),
-            *sums(**{name: name for name in HEADER_AMOUNTS}),
+            *sums(*HEADER_AMOUNTS),
         )
     )
     level = (
@@ -179,7 +172,7 @@ def district_sales_ranking(spark: SparkSession, source: str) -> DataFrame:
         daily_store_sales(open_feeds(spark, source))
         .join(stores, F.col("store_code") == F.col("site_code"), "left")
         .groupBy(month_of("date"), *district)
-        .agg(*sums(receipts="receipts", net_sales="net_sales"))
+        .agg(*sums("receipts", "net_sales"))
     )
     rank = F.rank().over(Window.partitionBy("month", "region_no").orderBy(F.desc("net_sales")))
     return decimals_to_double(monthly.withColumn("district_rank", rank.cast("bigint")))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.measures import month_of, sums
+from tillhouse.analytics.measures import month_of
+from tillhouse.functions.amounts import sums
 from tillhouse.functions.text import is_filled
 from tillhouse.sources.feed_layouts import HEADERS, ORDER_LINES
 from tillhouse.sources.feeds import open_feeds

@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def sums(*columns: str, **renamed: str) -> list[Column]:
+    """The sums of ``columns`` under their own names, then those of ``renamed`` under their keywords."""
+    return [F.sum(column).alias(name) for name, column in [*zip(columns, columns), *renamed.items()]]
+
+
 def amount(name: str) -> Column:
     """A sum as a decimal with digits to spare. Arithmetic on the widest decimals would round."""
     return F.col(name).cast("decimal(34, 10)")

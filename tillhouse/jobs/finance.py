@@ -1,6 +1,6 @@
 """Loads of the finance reports. Each replaces its table from all files in the report's folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tillhouse.operators.schema import stack
 from tillhouse.session import run_together
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources import reports
-from tillhouse.sources.landing import read_landing_folders
+from tillhouse.sources.landing import read_landing_folders, split_landing
 from tillhouse.sources.reports import Report
 
 REPORT_TABLES = {
@@ -27,51 +27,52 @@ REPORT_TABLES = {
     reports.STORES: tables.STORE_LIST,
 }
 _ORIGIN = ("file_id", "path", "landed_at", "line_no")
+_COUNTS = ("files", "loaded_rows", "rejected_rows")
 
 
 def load_daily_discounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of daily totals by kind of discount."""
-    return load_report(Warehouse(spark, output), source, reports.DISCOUNTS)
+    return _load_report(spark, source, output, reports.DISCOUNTS)
 
 
 def load_daily_tenders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of daily totals by tender."""
-    return load_report(Warehouse(spark, output), source, reports.TENDERS)
+    return _load_report(spark, source, output, reports.TENDERS)
 
 
 def load_store_kpis(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of key figures by store and date."""
-    return load_report(Warehouse(spark, output), source, reports.STORE_KPIS)
+    return _load_report(spark, source, output, reports.STORE_KPIS)
 
 
 def load_order_type_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of sales by store and order type."""
-    return load_report(Warehouse(spark, output), source, reports.ORDER_TYPES)
+    return _load_report(spark, source, output, reports.ORDER_TYPES)
 
 
 def load_takeaway_fees(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of take-away fee sales."""
-    return load_report(Warehouse(spark, output), source, reports.TAKEAWAY_FEES)
+    return _load_report(spark, source, output, reports.TAKEAWAY_FEES)
 
 
 def load_sales_mix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of daily sales by item."""
-    return load_report(Warehouse(spark, output), source, reports.SALES_MIX)
+    return _load_report(spark, source, output, reports.SALES_MIX)
 
 
 def load_budget(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of monthly store budgets, with all their revisions."""
-    return load_report(Warehouse(spark, output), source, reports.BUDGET)
+    return _load_report(spark, source, output, reports.BUDGET)
 
 
 def load_forecast(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of monthly store forecasts, with all their revisions."""
-    return load_report(Warehouse(spark, output), source, reports.FORECAST)
+    return _load_report(spark, source, output, reports.FORECAST)
 
 
 def load_store_list(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of stores and their districts, with all their revisions."""
-    return load_report(Warehouse(spark, output), source, reports.STORES)
+    return _load_report(spark, source, output, reports.STORES)
 
 
 def export_distinct_discounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -96,13 +97,19 @@ def refresh_finance_reports(
         raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
     chosen = [report for report in REPORT_TABLES if report.name in only or not only]
     warehouse = Warehouse(spark, output)
-    run_together(spark, *[partial(load_report, warehouse, source, report) for report in chosen])
-    return _load_counts(warehouse, source, chosen)
+    by_folder = split_landing(spark, source, [report.folder for report in chosen])
+    files = {report: by_folder[report.folder] for report in chosen}
+    run_together(spark, *[partial(_replace_table, warehouse, report, files[report]) for report in chosen])
+    return _load_counts(warehouse, files)
 
 
-def load_report(warehouse: Warehouse, source: str, report: Report) -> DataFrame:
+def _load_report(spark: SparkSession, source: str, output: str | None, report: Report) -> DataFrame:
+    return _replace_table(Warehouse(spark, output), report, read_landing_folders(spark, source, [report.folder]))
+
+
+def _replace_table(warehouse: Warehouse, report: Report, files: DataFrame) -> DataFrame:
     table = REPORT_TABLES[report]
-    rows, rejected = report.read(warehouse.spark, source)
+    rows, rejected = report.parse(files)
     return write_with_quarantine(
         warehouse.spark,
         lambda: warehouse.replace(table, rows.drop(*_ORIGIN)),
@@ -114,17 +121,13 @@ def _quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame) -> Data
     return warehouse.replace(tables.rejected_lines_of(table), rejected.drop("landed_at"))
 
 
-def _load_counts(warehouse: Warehouse, source: str, chosen: Sequence[Report]) -> DataFrame:
+def _load_counts(warehouse: Warehouse, files: Mapping[Report, DataFrame]) -> DataFrame:
     """Count each report's files, and the rows that its table and its quarantine now hold."""
-    spark = warehouse.spark
-    files = read_landing_folders(spark, source, [report.folder for report in chosen])
-    tallies = [
-        spark.range(1).select(F.explode(F.lit([report.name for report in chosen])).alias("report")),
-        files.selectExpr("substring_index(path, '/', 1) AS report", "true AS files"),
-    ]
-    for report in chosen:
+    names = F.explode(F.lit([report.name for report in files])).alias("report")
+    marks = [warehouse.spark.range(1).select(names)]
+    for report, landed in files.items():
         table = REPORT_TABLES[report]
-        for stored, tally in ((table, "loaded_rows"), (tables.rejected_lines_of(table), "rejected_rows")):
-            tallies.append(warehouse.read(stored).selectExpr(f"'{report.name}' AS report", f"true AS {tally}"))
-    counts = [F.count(tally).alias(tally) for tally in ("files", "loaded_rows", "rejected_rows")]
-    return stack(tallies).groupBy("report").agg(*counts)
+        counted = (landed, warehouse.read(table), warehouse.read(tables.rejected_lines_of(table)))
+        for count, rows in zip(_COUNTS, counted):
+            marks.append(rows.selectExpr(f"'{report.name}' AS report", f"true AS {count}"))
+    return stack(marks).groupBy("report").agg(*[F.count(count).alias(count) for count in _COUNTS])

@@ -1,18 +1,22 @@
 """The steps that every load shares: keep what was rejected, and write the rest."""
 
+import dataclasses
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.session import run_together
 from tillhouse.sinks.warehouse import Table, Warehouse
-from tillhouse.sources.feed_layouts import Feed
+from tillhouse.sources.feed_layouts import EXTRACT, Feed
 from tillhouse.sources.feeds import Feeds, open_feeds
 from tillhouse.tables import rejected_rows_of
 
 STRICT_SETTING = "spark.tillhouse.strict"
 
 Plan = Callable[[Feeds], DataFrame]
+Write = Callable[[], DataFrame]
 
 
 class InvalidInput(Exception):
@@ -24,13 +28,13 @@ def is_strict(spark: SparkSession) -> bool:
 
 
 def refuse_if_strict(rejected: DataFrame) -> None:
+    """The error names the failing field only, since whole records can hold customer data."""
     if is_strict(rejected.sparkSession) and (example := rejected.first()) is not None:
-        raise InvalidInput(f"the input has invalid records, such as {example.asDict()}; see the quarantine")
+        reason = f"a bad {example.bad_column}" if example.bad_column else "missing fields"
+        raise InvalidInput(f"the input has invalid records, such as one with {reason}; see the quarantine")
 
 
-def write_with_quarantine(
-    spark: SparkSession, write: Callable[[], DataFrame], quarantine: Callable[[], DataFrame]
-) -> DataFrame:
+def write_with_quarantine(spark: SparkSession, write: Write, quarantine: Write) -> DataFrame:
     """Run both writes side by side and return the result of ``write``.
 
     In strict mode the quarantine comes first, and anything in it fails the load before a table is touched.
@@ -41,34 +45,67 @@ def write_with_quarantine(
     return run_together(spark, write, quarantine)[0]
 
 
+def replace_periods(warehouse: Warehouse, table: Table, rows: DataFrame, periods: Sequence[date]) -> DataFrame:
+    """Make ``rows`` all that a table partitioned by period holds for ``periods``, and return them as stored.
+
+    Rows of a master belong to no period and are returned with any.
+    """
+    period = F.col(table.partition_by[0])
+    stored = warehouse.replace_partitions(table, rows, covering=periods)
+    return stored.where(period.isin(list(periods)) | period.isNull())
+
+
 class FeedLoad:
-    """One run of a job that reads the feeds ``reads`` under ``source`` and writes under ``output``."""
+    """One run of a job that reads the feeds ``reads`` under ``source`` and writes under ``output``.
+
+    A table's quarantine is written as the table is: replaced, appended to, or replaced by period.
+    """
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None, reads: Sequence[Feed]):
-        self.feeds = open_feeds(spark, source)
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str | None,
+        reads: Sequence[Feed],
+        extracts: Sequence[date] | None = None,
+    ):
+        self.spark = spark
+        self.feeds = open_feeds(spark, source, extracts)
         self.warehouse = Warehouse(spark, output)
         self.reads = reads
 
     def replace(self, table: Table, plan: Plan) -> DataFrame:
-        return self._run(self.warehouse.replace, table, plan)
+        return write_with_quarantine(
+            self.spark,
+            lambda: self.warehouse.replace(table, plan(self.feeds)),
+            lambda: self.warehouse.replace(rejected_rows_of(table), self._rejected()),
+        )
 
     def export(self, table: Table, plan: Plan) -> DataFrame:
-        return self._run(self.warehouse.export, table, plan)
+        return write_with_quarantine(
+            self.spark,
+            lambda: self.warehouse.export(table, plan(self.feeds)),
+            lambda: self.warehouse.replace(rejected_rows_of(table), self._rejected()),
+        )
 
     def append(self, table: Table, plan: Plan) -> DataFrame:
-        return self._run(self.warehouse.append, table, plan)
+        def quarantine() -> DataFrame:
+            rejected = self._rejected()
+            self.warehouse.append(rejected_rows_of(table), rejected)
+            return rejected
+
+        return write_with_quarantine(self.spark, lambda: self.warehouse.append(table, plan(self.feeds)), quarantine)
 
-    def _run(self, write: Callable[[Table, DataFrame], DataFrame], table: Table, plan: Plan) -> DataFrame:
+    def replace_extracts(self, table: Table, plan: Plan) -> DataFrame:
         return write_with_quarantine(
-            self.feeds.spark,
-            lambda: write(table, plan(self.feeds)),
-            lambda: self._quarantine(rejected_rows_of(table), accumulate=write == self.warehouse.append),
+            self.spark,
+            lambda: replace_periods(self.warehouse, table, plan(self.feeds), self.feeds.extracts),
+            lambda: self.quarantine_extracts(table),
         )
 
-    def _quarantine(self, quarantine: Table, accumulate: bool) -> DataFrame:
-        """Store and return this run's rejects. The quarantine of a table that grows, grows with it."""
-        rejected = self.feeds.rejected(*self.reads)
-        if not accumulate:
-            return self.warehouse.replace(quarantine, rejected)
-        self.warehouse.append(quarantine, rejected)
-        return rejected
+    def quarantine_extracts(self, table: Table) -> DataFrame:
+        by_extract = dataclasses.replace(rejected_rows_of(table), partition_by=(EXTRACT,))
+        return replace_periods(self.warehouse, by_extract, self._rejected(), self.feeds.extracts)
+
+    def _rejected(self) -> DataFrame:
+        return self.feeds.rejected(*self.reads)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.duplicates import count_copies
-from tillhouse.operators.schema import no_rows
+from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
 from tillhouse.sinks.scratch import materialize_and_measure
 
@@ -42,24 +42,46 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 128) ->
     )
 
 
-def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
-    """Every sorted array of ``items`` that at least ``min_baskets`` hold, by parallel FP-growth.
+def frequent_sets(items: DataFrame, min_baskets: int, deepest_tree: int = 200) -> DataFrame:
+    """Every sorted array of ``items`` that at least ``min_baskets`` hold, with their number of ``baskets``.
 
     Rare items are dropped before baskets become arrays, which bounds an array by the frequent items.
+    Parallel FP-growth recurses once per item of a basket and would overflow the stack on a very long one,
+    so if any is longer than ``deepest_tree`` the sets are grown level by level instead.
     """
-    spark = items.sparkSession
     frequent = splittable(count_copies(items.select("item"), "baskets").where(F.col("baskets") >= min_baskets))
-    kept = items.join(frequent, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    baskets, seen = materialize_and_measure(kept.select("items"), baskets=F.count("*"))
-    if not seen["baskets"]:
-        return no_rows(spark, baskets.schema).withColumn("baskets", F.lit(0).cast("bigint"))
-    # FP-growth takes a share and rounds the count up; half a basket less is safe from float error.
-    miner = FPGrowth(
-        minSupport=(min_baskets - 0.5) / seen["baskets"], numPartitions=spark.sparkContext.defaultParallelism
+    kept = items.join(frequent, "item", "left_semi").groupBy("basket")
+    baskets, seen = materialize_and_measure(
+        kept.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items"),
+        baskets=F.count("*"),
+        longest=F.max(F.size("items")),
     )
+    if not seen["baskets"] or seen["longest"] > deepest_tree:
+        return _sets_by_level(baskets, min_baskets)
+    # FP-growth takes a share and rounds the count up; half a basket less is safe from float error.
+    miner = FPGrowth(minSupport=(min_baskets - 0.5) / seen["baskets"], numPartitions=_shuffle_partitions(items))
     return miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS items", "freq AS baskets")
 
 
+def _sets_by_level(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """Extend the frequent sets of each basket by one of its later items, until no new set is frequent."""
+    held = baskets.selectExpr("items AS basket", "slice(items, 1, 0) AS items", "0 AS used")
+    levels = []
+    while True:
+        extended = held.selectExpr("*", "posexplode(slice(basket, used + 1, size(basket))) AS (skipped, item)")
+        extended = extended.selectExpr("basket", "array_append(items, item) AS items", "used + skipped + 1 AS used")
+        counted = count_copies(extended.select("items"), "baskets").where(F.col("baskets") >= min_baskets)
+        level, seen = materialize_and_measure(counted, sets=F.count("*"))
+        levels.append(level)
+        if not seen["sets"]:
+            return stack(levels)
+        held = extended.join(level, "items", "left_semi")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _count_pairs(items: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
     wide = sizes.where(F.col("size") > block_size)
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
@@ -78,7 +100,7 @@ def _count_pairs(items: DataFrame, sizes: DataFrame, block_size: int) -> DataFra
         cut.where("block > 0")
         .selectExpr("basket", "items AS others", "explode(sequence(0L, block - 1)) AS block")
         .join(cut, ["basket", "block"])
-        .repartition(items.sparkSession.sparkContext.defaultParallelism, "items", "others")
+        .repartition(_shuffle_partitions(items), "items", "others")
         .selectExpr("explode(items) AS one", "others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("1L AS baskets", "least(one, other) AS item_a", "greatest(one, other) AS item_b")

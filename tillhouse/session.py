@@ -14,8 +14,6 @@ SESSION_DEFAULTS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Feeds compress about tenfold; a broadcast is decided on their size in memory, not on disk.
     "spark.sql.sources.fileCompressionFactor": "10",
-    # Skip the sorts of a join when every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

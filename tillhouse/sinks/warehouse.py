@@ -23,11 +23,15 @@ EXPORT_COMPRESSION_SETTING = "spark.tillhouse.exportCompression"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's folder name, its columns as DDL, and the columns that it is partitioned by."""
+    """A table's folder name, its columns as DDL, and the columns that it is partitioned by.
+
+    A ``sparse`` table gets a few rows from each of many tasks; they are gathered into full-sized files.
+    """
 
     name: str
     ddl: str
     partition_by: tuple[str, ...] = ()
+    sparse: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -101,4 +105,7 @@ class Warehouse:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return conform(rows, table.schema).write.partitionBy(*table.partition_by)
+    rows = conform(rows, table.schema)
+    if table.sparse:
+        rows = rows.hint("rebalance", *table.partition_by)
+    return rows.write.partitionBy(*table.partition_by)

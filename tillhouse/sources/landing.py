@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.session import apply_defaults
+from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.arrivals import stream_parquet, stream_reader
 from tillhouse.sources.feed_layouts import Feed
 
@@ -22,21 +22,16 @@ MANIFEST = "manifest.csv"
 EXTRACTS_FOLDER = "pos/"
 
 
-def has_landing_table(spark: SparkSession, location: str) -> bool:
-    return storage.exists(spark, storage.join(location, LANDING_TABLE))
-
-
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
     """The table ``landing_files.parquet`` under ``location``, or else the files of that folder tree."""
-    apply_defaults(spark)
-    if has_landing_table(spark, location):
+    if _has_landing_table(spark, location):
         return spark.read.schema(LANDING_SCHEMA).parquet(storage.join(location, LANDING_TABLE))
     return _read_folders(spark, location, [location])
 
 
 def read_landing_folders(spark: SparkSession, location: str, folders: Sequence[str]) -> DataFrame:
     """The landed files whose path starts with one of ``folders``. Other folders are not even listed."""
-    if has_landing_table(spark, location):
+    if _has_landing_table(spark, location):
         inside = reduce(or_, [F.col("path").startswith(folder) for folder in folders], F.lit(False))
         return read_landing(spark, location).where(inside)
     if not storage.exists(spark, location):
@@ -45,25 +40,25 @@ def read_landing_folders(spark: SparkSession, location: str, folders: Sequence[s
     return _read_folders(spark, location, [path for path in paths if storage.exists(spark, path)])
 
 
+def split_landing(spark: SparkSession, location: str, folders: Sequence[str]) -> dict[str, DataFrame]:
+    """The files of each of several top-level ``folders``.
+
+    A landing table mixes its folders, so it is read once and stored by folder instead of scanned for each.
+    """
+    if len(folders) == 1 or not _has_landing_table(spark, location):
+        return {folder: read_landing_folders(spark, location, [folder]) for folder in folders}
+    files = read_landing_folders(spark, location, folders).withColumn("folder", F.substring_index("path", "/", 1))
+    stored = materialize(files, partition_by=["folder"])
+    return {folder: stored.where(F.col("folder") == folder.rstrip("/")).drop("folder") for folder in folders}
+
+
 def stream_landing_folder(spark: SparkSession, location: str, folder: str) -> DataFrame:
     """The landed files whose path starts with ``folder``, as they arrive."""
-    if has_landing_table(spark, location):
+    if _has_landing_table(spark, location):
         files = stream_parquet(spark, storage.join(location, LANDING_TABLE), LANDING_SCHEMA)
         return files.where(F.col("path").startswith(folder))
     reader = stream_reader(spark).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return describe_files(reader.load(storage.join(location, folder), recursiveFileLookup=True), location)
-
-
-def describe_files(files: DataFrame, location: str) -> DataFrame:
-    """Give ``binaryFile`` rows their path below ``location``, an id that follows from it, and their time."""
-    root = storage.qualified(files.sparkSession, location).rstrip("/")
-    path = F.substr("path", F.lit(len(root) + 2))
-    return files.select(
-        F.xxhash64(path).alias("file_id"),
-        path.alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
-    )
+    return _describe_files(reader.load(storage.join(location, folder), recursiveFileLookup=True), location)
 
 
 def file_name() -> Column:
@@ -77,10 +72,26 @@ def is_export_of(feed: Feed) -> Column:
 
 def _read_folders(spark: SparkSession, location: str, paths: list[str]) -> DataFrame:
     reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    files = describe_files(reader.load(paths), location)
+    files = _describe_files(reader.load(paths), location)
     manifest = storage.join(location, MANIFEST)
     if not storage.exists(spark, manifest):
         return files.withColumns(dict.fromkeys(("title", "date_text"), F.lit(None).cast("string")))
     cells = spark.read.csv(manifest, "path string, title string, date_text string", header=True, escape='"')
     one_per_file = cells.groupBy("path").agg(F.max(F.struct("title", "date_text")).alias("cells"))
     return files.join(one_per_file.select("path", "cells.*"), "path", "left")
+
+
+def _has_landing_table(spark: SparkSession, location: str) -> bool:
+    return storage.exists(spark, storage.join(location, LANDING_TABLE))
+
+
+def _describe_files(files: DataFrame, location: str) -> DataFrame:
+    """Give ``binaryFile`` rows their path below ``location``, an id that follows from it, and their time."""
+    root = storage.qualified(files.sparkSession, location).rstrip("/")
+    path = F.substr("path", F.lit(len(root) + 2))
+    return files.select(
+        F.xxhash64(path).alias("file_id"),
+        path.alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        "content",
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import decoded, quoted
+from tillhouse.operators.columns import with_computed
 from tillhouse.sources.layout import Layout, Parsed
 
 _BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
@@ -34,9 +35,9 @@ def _records(files: DataFrame, headers: list[str]) -> DataFrame:
         "transform(slice(records, 2, size(records)), (line, position) ->"
         f" struct(CAST(position + 2 AS bigint), line, {_values('line')}))"
     )
+    split = files.selectExpr(*origin, f"{records} AS records")
     return (
-        files.selectExpr(*origin, f"{records} AS records")
-        .withColumn("header", F.expr(_values("get(records, 0)")))
+        with_computed(split, "header", F.expr(_values("get(records, 0)")))
         .withColumn("positions", F.transform(F.lit(headers), lambda name: F.array_position("header", name)))
         .selectExpr(*origin, "positions", "size(header) AS width", "records")
         .selectExpr(*origin, "positions", "width", f"inline({body}) AS (line_no, line, values)")

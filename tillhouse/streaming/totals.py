@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse import tables
 from tillhouse.analytics.measures import HEADER_AMOUNTS
+from tillhouse.functions.amounts import decimals_to_double, sums
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.schema import conform, stack
 from tillhouse.sinks.ledger import HeaderLedger, latest_versions
-from tillhouse.sinks.scratch import materialize
+from tillhouse.sinks.scratch import materialize, materialize_and_measure
 from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT, TILL_ACTIONS
@@ -24,23 +25,22 @@ _BRANCH_DAY = ("st_branch_id", "st_transaction_date")
 class RunningTotals:
     """A table of sums per ``keys``. Its first other column counts rows; a group without any is left out.
 
-    Each batch logs what it adds to every group, and the table is rewritten as the sum of the log. A
-    replayed batch replaces its own entry, so it is never counted twice.
+    Each batch adds its changes to the exact sums that the batch before it stored, stores its own, and then
+    rewrites the table from them. A replayed batch starts from the same sums, so it is never counted twice.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, keys: Sequence[str]):
         self.warehouse, self.table, self.keys = warehouse, table, list(keys)
         self.measures = [name for name in table.columns if name not in keys]
         exact_columns = table.ddl.replace(" double", " decimal(38, 10)")
-        self.log = StepLog(warehouse, Table(f"state/{table.name}/changes", exact_columns))
+        self.sums = StepLog(warehouse, Table(f"state/{table.name}/sums", exact_columns))
 
     def add(self, step: int, changes: DataFrame) -> None:
-        self.log.write(step, conform(self._summed(changes), self.log.table.schema, allow_casts=True))
-        totals = self._summed(self.log.read()).where(F.col(self.measures[0]) > 0)
-        self.warehouse.replace(self.table, conform(totals, self.table.schema, allow_casts=True))
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.keys).agg(*[F.sum(name).alias(name) for name in self.measures])
+        before = self.sums.read(self.sums.steps_before(step)[-1:])
+        after = stack([before, changes]).groupBy(self.keys).agg(*sums(*self.measures))
+        after = after.where(F.col(self.measures[0]) > 0)
+        stored = self.sums.write(step, conform(after, self.sums.table.schema, allow_casts=True))
+        self.warehouse.replace(self.table, decimals_to_double(stored))
 
 
 def update_daily_branch_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -57,10 +57,7 @@ def update_daily_branch_totals(spark: SparkSession, source: str, output: str | N
         accepted = ledger.merge(step, batch, history)
         changes = [_signed_amounts(accepted.where(F.col("first_step") == step), 1)]
         if history:
-            corrections = materialize(accepted.where(F.col("first_step") < step))
-            earlier = materialize(ledger.read(history).join(corrections, RECEIPT, "left_semi"))
-            changes.append(_signed_amounts(latest_versions(earlier), -1))
-            changes.append(_signed_amounts(latest_versions(earlier.unionByName(corrections)), 1))
+            changes.append(_corrections(ledger, accepted.where(F.col("first_step") < step), history))
         totals.add(step, stack(changes))
 
     for_each_batch(warehouse, table, open_feeds(spark, source, streaming=True).raw(HEADERS), apply)
@@ -87,6 +84,15 @@ def update_till_activity(spark: SparkSession, source: str, output: str | None =
     return warehouse.read(table)
 
 
+def _corrections(ledger: HeaderLedger, resent: DataFrame, history: Sequence[int]) -> DataFrame:
+    """Take back what the ``resent`` receipts have counted so far, and add their latest versions."""
+    resent, seen = materialize_and_measure(resent, since=F.coalesce(F.min("first_step"), F.lit(history[-1] + 1)))
+    holding = ledger.read([step for step in history if step >= seen["since"]])
+    earlier = materialize(holding.join(resent, RECEIPT, "left_semi"))
+    counted, latest = latest_versions(earlier), latest_versions(earlier.unionByName(resent))
+    return _signed_amounts(counted, -1).unionByName(_signed_amounts(latest, 1))
+
+
 def _signed_amounts(raw_headers: DataFrame, sign: int) -> DataFrame:
     """What each header adds to, or with a negative ``sign`` takes from, the totals of its branch and day."""
     headers = HEADERS.typed(raw_headers, _BRANCH_DAY, exact=list(HEADER_AMOUNTS.values()))

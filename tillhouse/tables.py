@@ -229,12 +229,13 @@ TILL_ACTIVITY = Table(
 FEED_QUARANTINE = Table(
     "quarantine/feeds",
     "feed string, bad_column string, bad_value string, bad_fields bigint, raw_line string, extract_date date",
+    sparse=True,
 )
 
 
 def rejected_rows_of(table: Table) -> Table:
     """Where a load of ``table`` keeps the feed rows that it could not use."""
-    return Table(f"quarantine/{table.name}", FEED_QUARANTINE.ddl)
+    return Table(f"quarantine/{table.name}", FEED_QUARANTINE.ddl, sparse=True)
 
 
 def rejected_lines_of(table: Table) -> Table:
@@ -242,4 +243,5 @@ def rejected_lines_of(table: Table) -> Table:
     return Table(
         f"quarantine/{table.name}",
         "file_id bigint, path string, line_no bigint, problem string, bad_column string, line string",
+        sparse=True,
     )
