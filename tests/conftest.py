@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

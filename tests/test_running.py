@@ -10,9 +10,11 @@ from tests.support.frames import bag
 from tests.support.source import SECOND
 from tillhouse import cli, storage
 from tillhouse.analytics.sales import daily_branch_sales
+from tillhouse.jobs.finance import load_budget
 from tillhouse.plans.sales_facts import sales_detail_fact
 from tillhouse.session import apply_defaults
 from tillhouse.sinks.scratch import materialize, shared_folder
+from tillhouse.sinks.warehouse import ForeignFolder
 from tillhouse.sources.feed_layouts import HEADERS, LINES
 from tillhouse.sources.feeds import EXTRACTS_SETTING, open_feeds
 from tillhouse.sources.reports import TENDERS
@@ -67,6 +69,15 @@ def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
         storage.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_a_load_never_replaces_somebody_elses_folder(spark, source, output):
+    kept = Path(output, "budget", "plan.csv")
+    kept.parent.mkdir(parents=True)
+    kept.write_text("precious")
+    with pytest.raises(ForeignFolder):
+        load_budget(spark, source.path, output)
+    assert kept.read_text() == "precious"
+
+
 def test_receipt_lines_are_shuffled_once_for_the_whole_sales_fact(spark, source, setting, capsys):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(sales_detail_fact(open_feeds(spark, source.path)), capsys)

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -70,7 +71,8 @@ def test_extract_files_are_split_without_quoting_and_lose_bad_bytes(spark, tmp_p
         ("stdetail_qty", 1, invalid.decode()): 1,
     }
     assert bag(open_feeds(spark, str(tmp_path), [SECOND, THIRD]).valid(LINES, "plu")) == {("P2",): 1}
-    assert open_feeds(spark, str(tmp_path), [date(2021, 1, 1)]).valid(LINES).isEmpty()
+    undelivered = open_feeds(spark, str(tmp_path), [date(2021, 1, 1)])
+    assert undelivered.valid(LINES).isEmpty() and not undelivered.skewed(LINES)
 
 
 def test_a_file_that_many_tasks_read_loses_only_its_header(spark, tmp_path, setting):
@@ -99,6 +101,17 @@ def test_extract_files_can_be_streamed(spark, tmp_path, output):
     assert bag(label_new_payments(spark, str(folder), output), "seq", "paid_types") == {(0, "CASH"): 1, (2, "CASH"): 1}
 
 
+def test_a_feed_table_can_be_partitioned_by_extract(spark, source, tmp_path):
+    source.add(PAYMENTS, {}, {"seq": "2", "extract_date": SECOND})
+    folder = tmp_path / "partitioned"
+    for name, partition_by in ((PAYMENTS.name, ["extract_date"]), (PAYMENT_TYPES.name, None)):
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        rows = pq.read_table(source.folder / f"{name}.parquet")
+        pq.write_to_dataset(rows, folder / f"{name}.parquet", partition_by)
+    assert bag(open_feeds(spark, str(folder), [SECOND]).valid(PAYMENTS, "seq")) == {(2,): 1}
+    assert bag(label_new_payments(spark, str(folder)), "seq") == {(0,): 1, (2,): 1}
+
+
 def test_report_lines_are_split_at_every_comma(spark, source):
     content = b'h\nOwn Cup,,-7,-2.5,-3,-2.675,1/5/2020,extra\n\n"Tea, large",1,1,1,1,1,1/5/2020\nshort,1'
     source.land({"path": "discounts/a.csv", "content": content})

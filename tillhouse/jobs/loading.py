@@ -75,31 +75,36 @@ class FeedLoad:
         self.reads = reads
 
     def replace(self, table: Table, plan: Plan) -> DataFrame:
+        rows = plan(self.feeds)
         return write_with_quarantine(
             self.spark,
-            lambda: self.warehouse.replace(table, plan(self.feeds)),
+            lambda: self.warehouse.replace(table, rows),
             lambda: self.warehouse.replace(rejected_rows_of(table), self._rejected()),
         )
 
     def export(self, table: Table, plan: Plan) -> DataFrame:
+        rows = plan(self.feeds)
         return write_with_quarantine(
             self.spark,
-            lambda: self.warehouse.export(table, plan(self.feeds)),
+            lambda: self.warehouse.export(table, rows),
             lambda: self.warehouse.replace(rejected_rows_of(table), self._rejected()),
         )
 
     def append(self, table: Table, plan: Plan) -> DataFrame:
+        rows = plan(self.feeds)
+
         def quarantine() -> DataFrame:
             rejected = self._rejected()
             self.warehouse.append(rejected_rows_of(table), rejected)
             return rejected
 
-        return write_with_quarantine(self.spark, lambda: self.warehouse.append(table, plan(self.feeds)), quarantine)
+        return write_with_quarantine(self.spark, lambda: self.warehouse.append(table, rows), quarantine)
 
     def replace_extracts(self, table: Table, plan: Plan) -> DataFrame:
+        rows = plan(self.feeds)
         return write_with_quarantine(
             self.spark,
-            lambda: replace_periods(self.warehouse, table, plan(self.feeds), self.feeds.extracts),
+            lambda: replace_periods(self.warehouse, table, rows, self.feeds.extracts),
             lambda: self.quarantine_extracts(table),
         )
 

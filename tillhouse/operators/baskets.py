@@ -1,7 +1,7 @@
 """Count which items occur together. The input is a stored table of distinct ``basket`` and ``item``."""
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.duplicates import count_copies
@@ -25,15 +25,24 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 128) ->
       task meets two blocks at a time, and pairs are summed before they are shuffled.
     """
     sizes = count_copies(items.select("basket"), "size")
-    by_size = sizes.orderBy(F.desc("size"), "basket").limit(min(min_baskets - 1, _MASK_BITS))
-    largest = [row.basket for row in by_size.collect()]
-    bit = F.coalesce(*[F.when(F.col("basket") == name, 1 << n) for n, name in enumerate(largest)], F.lit(0))
+    skipped = min(min_baskets - 1, _MASK_BITS)
+    largest = sizes.orderBy(F.desc("size"), "basket").take(skipped + 1)
+    bits = [F.when(F.col("basket") == row.basket, 1 << rank) for rank, row in enumerate(largest[:skipped])]
+    bit = F.coalesce(*bits, F.lit(0))
 
     frequent = items.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("largest"))
     frequent = splittable(frequent.where(F.col("baskets") >= min_baskets))
     others = items.where(bit == 0).join(frequent, "item", "left_semi")
+    if any(row.size > block_size for row in largest[skipped:]):
+        wide = splittable(sizes.where(F.col("size") > block_size))
+        block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
+        blocks = _blocks(others.join(wide, "basket", "left"), block)
+        pairs = _pairs_inside(blocks).unionByName(_pairs_across(blocks))
+    else:
+        pairs = _pairs_inside(_blocks(others, F.lit(0)))
     return (
-        _count_pairs(others, sizes, block_size)
+        pairs.groupBy("item_a", "item_b")
+        .agg(F.sum("baskets").alias("baskets"))
         .join(frequent.toDF("item_a", "baskets_a", "largest_a"), "item_a")
         .join(frequent.toDF("item_b", "baskets_b", "largest_b"), "item_b")
         .withColumn("baskets", F.expr("baskets + bit_count(largest_a & largest_b)"))
@@ -82,28 +91,26 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _count_pairs(items: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
-    wide = sizes.where(F.col("size") > block_size)
-    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-    blocks = (
-        items.join(splittable(wide), "basket", "left")
-        .groupBy("basket", block.alias("block"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
-    inside = (
+def _blocks(items: DataFrame, block: Column) -> DataFrame:
+    grouped = items.withColumn("block", block).groupBy("basket", "block")
+    return grouped.agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _pairs_inside(blocks: DataFrame) -> DataFrame:
+    return (
         count_copies(blocks.where("size(items) > 1").select("items"), "baskets")
         .selectExpr("baskets", "items", "posexplode(items) AS (position, item_a)")
         .selectExpr("baskets", "item_a", "explode(slice(items, position + 2, size(items))) AS item_b")
     )
-    cut = blocks.where("block IS NOT NULL")
-    across = (
-        cut.where("block > 0")
+
+
+def _pairs_across(blocks: DataFrame) -> DataFrame:
+    return (
+        blocks.where("block > 0")
         .selectExpr("basket", "items AS others", "explode(sequence(0L, block - 1)) AS block")
-        .join(cut, ["basket", "block"])
-        .repartition(_shuffle_partitions(items), "items", "others")
+        .join(blocks, ["basket", "block"])
+        .repartition(_shuffle_partitions(blocks), "items", "others")
         .selectExpr("explode(items) AS one", "others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("1L AS baskets", "least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
-    pairs = inside if wide.isEmpty() else inside.unionByName(across)
-    return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))

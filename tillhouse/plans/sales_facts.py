@@ -75,7 +75,7 @@ def sales_detail_fact_export(feeds: Feeds) -> DataFrame:
     """
     tickets = feeds.valid(TICKETS, *TICKET_COLUMNS)
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS)
-    service = with_till_actions(feeds, feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS).distinct())
+    service = with_till_actions(feeds, _all_service_types(feeds).distinct())
 
     fact = _join_orders(feeds, dated_lines(feeds), tickets, order_lines, _NO_ORDER_TEXT).distinct()
     fact = join_service(feeds, fact, service, typed_only=True)
@@ -91,7 +91,7 @@ def sales_detail_fact_merged(feeds: Feeds) -> DataFrame:
     tickets = feeds.valid(TICKETS, *TICKET_COLUMNS, "receiveon")
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS).where(is_filled("plu"))
     top_up = {**_NO_ORDER_TEXT, "pdisc": 0, "price": 0, "dorder_receiveon": F.col("receiveon")}
-    service = with_till_actions(feeds, feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS), distinct=True)
+    service = with_till_actions(feeds, _all_service_types(feeds), distinct=True)
     skewed = feeds.skewed(LINES, HEADERS, TICKETS, ORDER_LINES)
 
     fact = price_top_ups(_join_orders(feeds, dated_lines(feeds), tickets, order_lines, top_up))
@@ -128,5 +128,15 @@ def _join_orders(
     return merge_join(lines, orders, [RECEIPT, "plu", *within], skewed=skewed)
 
 
+def _all_service_types(feeds: Feeds) -> DataFrame:
+    """The service types, including those with an empty receipt number if any line has one.
+
+    All of those match all till actions with an empty number, a product worth skipping when nothing needs it.
+    """
+    if feeds.raw(LINES).where(F.col(RECEIPT) == "").isEmpty():
+        return numbered_service_types(feeds)
+    return feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS)
+
+
 def _discounts_by_day(feeds: Feeds) -> DataFrame:
     return feeds.valid(STAFF_DISCOUNTS, *DISCOUNT_COLUMNS).withColumn("copy_date", F.to_date("copy_date"))

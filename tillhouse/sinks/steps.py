@@ -17,7 +17,7 @@ class StepLog:
     def __init__(self, warehouse: Warehouse, table: Table):
         self.spark = warehouse.spark
         self.table = table
-        self.location = warehouse.path(table.name)
+        self.location = warehouse.claim(table.name)
 
     def steps(self) -> list[int]:
         """The steps whose write was completed."""

@@ -42,6 +42,10 @@ class Table:
         return self.schema.fieldNames()
 
 
+class ForeignFolder(Exception):
+    """A table's folder is already there, but no job of this library created it."""
+
+
 class Warehouse:
     """The tables under ``location``; without one, under a scratch folder that ends with the application.
 
@@ -56,6 +60,15 @@ class Warehouse:
     def path(self, *names: str) -> str:
         return storage.join(self.location, *names)
 
+    def claim(self, *names: str) -> str:
+        """The path of a folder that is about to be written. Somebody else's folder is never written over."""
+        folder, marker = self.path(*names), self.path("_claimed", ".".join(names).replace("/", "."))
+        if not storage.exists(self.spark, marker):
+            if storage.exists(self.spark, folder):
+                raise ForeignFolder(f"{folder} was not created by tillhouse; choose another output location")
+            storage.touch(self.spark, marker)
+        return folder
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
         if not storage.exists(self.spark, self.path(table.name)):
@@ -65,11 +78,11 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         writer = _writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table.name), mode="overwrite")
+        writer.parquet(self.claim(table.name), mode="overwrite")
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        _writer(table, rows).parquet(self.path(table.name), mode="append")
+        _writer(table, rows).parquet(self.claim(table.name), mode="append")
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, covering: Sequence[object] = ()) -> DataFrame:
@@ -81,7 +94,7 @@ class Warehouse:
         folders = [self.path(table.name, f"{column}={value}") for value in covering]
         old_files = {folder: self._files(folder) for folder in folders}
         writer = _writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table.name), mode="overwrite")
+        writer.parquet(self.claim(table.name), mode="overwrite")
         for folder, files in old_files.items():
             if files and files == self._files(folder):
                 no_rows(self.spark, table.schema).drop(column).write.parquet(folder, mode="overwrite")
@@ -90,7 +103,7 @@ class Warehouse:
     def export(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's text export: one JSON record per line, from which nulls are left out."""
         conform(rows, table.schema).write.options(**_EXPORT_OPTIONS).json(
-            self.path("exports", table.name),
+            self.claim("exports", table.name),
             mode="overwrite",
             compression=self.spark.conf.get(EXPORT_COMPRESSION_SETTING, "gzip"),
         )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse import storage
+
 FILES_PER_BATCH_SETTING = "spark.tillhouse.filesPerBatch"
 
 
@@ -14,5 +16,7 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet table, be it a folder or a single file."""
-    # A stream accepts a single file only as the match of a pattern.
-    return stream_reader(spark).schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    if not storage.is_folder(spark, path):
+        # A stream accepts a single file only as the match of a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return stream_reader(spark).schema(schema).parquet(path)

@@ -19,7 +19,8 @@ from tillhouse.functions.fields import (
 from tillhouse.sources.layout import Layout
 
 RECEIPT = "transaction_number"
-ORDER_KEY = ("branch_id", "sales_date", "cash_register_id", "order_id")
+# The most selective column comes first: a join sorts fastest when its first key tells most rows apart.
+ORDER_KEY = ("order_id", "branch_id", "sales_date", "cash_register_id")
 # The first day of the ten-day extract that delivered a row of a growing feed.
 EXTRACT = "extract_date"
 

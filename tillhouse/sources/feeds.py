@@ -19,7 +19,7 @@ from tillhouse.sources.feed_layouts import EXTRACT, RECEIPT, Feed
 from tillhouse.sources.landing import EXTRACTS_FOLDER
 
 EXTRACTS_SETTING = "spark.tillhouse.extracts"
-# No feed packs a row into fewer bytes, so a feed's size bounds its number of rows.
+# Even compressed, the feeds take more than this for a row, so a small feed cannot have many rows.
 _LEAST_BYTES_PER_ROW = 8
 
 
@@ -120,7 +120,8 @@ class ExtractFiles(Feeds):
         return self._lines(feed).where("NOT short").drop("line", "short")
 
     def size_in_bytes(self, feed: Feed) -> int:
-        return sum(storage.size_in_bytes(self.spark, file) for file in self._files(feed))
+        files = self.spark.read.format("binaryFile").load(self._paths(feed))
+        return files.agg(F.sum("length")).first()[0] or 0
 
     def _rejected(self, feed: Feed) -> DataFrame:
         """A line that is too short fails at the first field that it lacks."""
@@ -137,17 +138,20 @@ class ExtractFiles(Feeds):
             day = "{" + ",".join(f"{extract:%Y%m%d}" for extract in self.extracts) + "}"
         return storage.join(self.location, f"data_source_{day}", file_name)
 
-    def _files(self, feed: Feed) -> list[str]:
-        files = storage.glob(self.spark, self._pattern(feed))
-        if not files and (self.extracts is None or not feed.growing):
-            raise FileNotFoundError(self._pattern(feed))
-        return files if feed.growing else files[-1:]
+    def _paths(self, feed: Feed) -> list[str]:
+        """What to read for a feed. It must have a file, though not in every extract."""
+        pattern = self._pattern(feed)
+        if storage.matches_any(self.spark, pattern):
+            return [pattern] if feed.growing else storage.glob(self.spark, pattern)[-1:]
+        if feed.growing and self.extracts is not None:
+            return []
+        raise FileNotFoundError(pattern)
 
     def _lines(self, feed: Feed) -> DataFrame:
         if self.streaming and feed.growing:
             lines = read_data_lines(stream_reader(self.spark), self._pattern(feed))
         else:
-            lines = read_data_lines(self.spark.read, self._files(feed))
+            lines = read_data_lines(self.spark.read, self._paths(feed))
         if feed.growing:
             first_day = F.regexp_extract("file_name", "^data_source_([0-9]{8})", 1)
             lines = lines.withColumn(EXTRACT, F.to_date(first_day, "yyyyMMdd"))
@@ -160,7 +164,7 @@ def open_feeds(
     """The feeds under ``location``: its Parquet tables, or else the extract folders in it or in its ``pos``."""
     if extracts is None and (chosen := spark.conf.get(EXTRACTS_SETTING, "")):
         extracts = [date.fromisoformat(first_day.strip()) for first_day in chosen.split(",")]
-    if storage.glob(spark, storage.join(location, "*.parquet")):
+    if storage.matches_any(spark, storage.join(location, "*.parquet")):
         return FeedTables(spark, location, extracts, streaming)
     in_bucket = storage.join(location, EXTRACTS_FOLDER)
     return ExtractFiles(spark, in_bucket if storage.exists(spark, in_bucket) else location, extracts, streaming)

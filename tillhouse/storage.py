@@ -23,6 +23,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])

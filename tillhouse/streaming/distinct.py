@@ -15,7 +15,8 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     """In update mode, each distinct row of a stream once, in the batch in which it first arrives.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines the copies
-    first; a row is new if the batch that updates it is the only one that has ever held it.
+    first; a row is new if the batch that updates it is the only one that has ever held it. In a stream,
+    ``current_timestamp`` is the batch's own time, which the checkpoint keeps for a replay.
     """
     batches = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(rows.columns)
     is_new = F.min("_batch_time") == F.max("_batch_time")

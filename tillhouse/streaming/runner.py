@@ -22,7 +22,7 @@ STATE_DEFAULTS = {
 
 def append_stream(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Append the rows that have arrived since the last run, each exactly once, and return the table."""
-    writer = conform(rows, table.schema).writeStream.format("parquet").option("path", warehouse.path(table.name))
+    writer = conform(rows, table.schema).writeStream.format("parquet").option("path", warehouse.claim(table.name))
     _catch_up(warehouse, table, writer)
     return warehouse.read(table)
 
