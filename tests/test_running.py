@@ -12,8 +12,8 @@ from tillhouse import cli, storage
 from tillhouse.analytics.sales import daily_branch_sales
 from tillhouse.jobs.finance import load_budget
 from tillhouse.plans.sales_facts import sales_detail_fact
+from tillhouse.scratch import materialize, shared_folder
 from tillhouse.session import apply_defaults
-from tillhouse.sinks.scratch import materialize, shared_folder
 from tillhouse.sinks.warehouse import ForeignFolder
 from tillhouse.sources.feed_layouts import HEADERS, LINES
 from tillhouse.sources.feeds import EXTRACTS_SETTING, open_feeds

@@ -15,7 +15,7 @@ from tests.support.frames import bag, frame
 from tests.support.source import FIRST, SECOND, THIRD, raw_row, stamp
 from tillhouse.functions.fields import TEXT
 from tillhouse.jobs.finance import refresh_finance_reports
-from tillhouse.jobs.routing import route_reports
+from tillhouse.jobs.routing import deliver_files_of_day, route_reports
 from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, PAYMENT_TYPES, PAYMENTS
 from tillhouse.sources.feeds import open_feeds
 from tillhouse.sources.layout import Layout
@@ -155,6 +155,17 @@ def test_the_landing_bucket_can_be_a_plain_folder(spark, tmp_path, output):
     assert bag(open_feeds(spark, str(bucket)).valid(LINES), "plu") == {("P1",): 1}
 
 
+def test_files_that_their_name_rules_out_are_never_opened(spark, tmp_path, output, setting):
+    setting("spark.sql.sources.binaryFile.maxLength", 200)
+    bucket = tmp_path / "bucket"
+    write(bucket / "kpi/100% a+b é_2020_1_5.csv", b"small")
+    write(bucket / "pos/too large to read.txt", b"x" * 1000)
+    export(bucket / "pos", FIRST, LINES.name, line_of(LINES))
+    delivered = deliver_files_of_day(spark, str(bucket), output, run_date=date(2020, 1, 5))
+    assert bag(delivered, "path", "size_bytes") == {("kpi/100% a+b é_2020_1_5.csv", 5): 1}
+    assert load_new_line_files(spark, str(bucket), output).count() == 1
+
+
 @pytest.mark.parametrize("dump", [str, json.dumps])
 def test_dumped_records_come_back_unchanged(spark, dump):
     rng = random.Random(0)

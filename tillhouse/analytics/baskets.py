@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.measures import sold_lines
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.baskets import frequent_pairs, frequent_sets
-from tillhouse.sinks.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.feed_layouts import RECEIPT
 from tillhouse.sources.feeds import open_feeds
 

@@ -7,7 +7,7 @@ from tillhouse.functions.amounts import decimals_to_double, sums
 from tillhouse.functions.text import filled, is_filled
 from tillhouse.operators.graph import connected_components, follow_parents
 from tillhouse.operators.skew import splittable
-from tillhouse.sinks.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT
 from tillhouse.sources.feeds import open_feeds
 

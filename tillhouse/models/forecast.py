@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
-from tillhouse.sinks.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.feed_layouts import HEADERS
 from tillhouse.sources.feeds import open_feeds
 

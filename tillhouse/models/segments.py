@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.ranking import with_position
-from tillhouse.sinks.scratch import materialize_and_measure
+from tillhouse.scratch import materialize_and_measure
 from tillhouse.sources.feed_layouts import HEADERS
 from tillhouse.sources.feeds import open_feeds
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
-from tillhouse.sinks.scratch import materialize_and_measure
+from tillhouse.scratch import materialize_and_measure
 from tillhouse.sources.feed_layouts import HEADERS, LINES, RECEIPT, SERVICE_TYPES
 from tillhouse.sources.feeds import Feeds, open_feeds
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.duplicates import count_copies
 from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
-from tillhouse.sinks.scratch import materialize_and_measure
+from tillhouse.scratch import materialize_and_measure
 
 # The largest baskets are remembered per item in the bits of one bigint.
 _MASK_BITS = 63

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
-from tillhouse.sinks.scratch import materialize_and_measure
+from tillhouse.scratch import materialize_and_measure
 
 
 def follow_parents(links: DataFrame) -> DataFrame:

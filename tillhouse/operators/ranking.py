@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sinks.scratch import materialize
+from tillhouse.scratch import materialize
 
 
 def with_position(rows: DataFrame, order: Sequence[str], position: str) -> DataFrame:

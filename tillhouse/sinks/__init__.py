@@ -1 +1 @@
-"""Where results go: warehouse tables, step logs, delivered files and scratch tables."""
+"""Where results go: warehouse tables, the state of incremental loads, and delivered files."""

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tillhouse import storage
 from tillhouse.functions.text import quoted
 from tillhouse.operators.schema import conform, no_rows
-from tillhouse.sinks.scratch import new_scratch_folder
+from tillhouse.scratch import new_scratch_folder
 
 _EXPORT_OPTIONS = {
     # The default format would cut timestamps to milliseconds.

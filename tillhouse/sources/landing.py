@@ -1,5 +1,6 @@
 """The landing bucket as a table with one row per whole file."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.sinks.scratch import materialize
+from tillhouse.scratch import materialize
 from tillhouse.sources.arrivals import stream_parquet, stream_reader
 from tillhouse.sources.feed_layouts import Feed
 
@@ -20,6 +21,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # Lists the path, title and date cell of inbox reports when the bucket is a plain folder.
 MANIFEST = "manifest.csv"
 EXTRACTS_FOLDER = "pos/"
+_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -86,9 +88,13 @@ def _has_landing_table(spark: SparkSession, location: str) -> bool:
 
 
 def _describe_files(files: DataFrame, location: str) -> DataFrame:
-    """Give ``binaryFile`` rows their path below ``location``, an id that follows from it, and their time."""
-    root = storage.qualified(files.sparkSession, location).rstrip("/")
-    path = F.substr("path", F.lit(len(root) + 2))
+    """Give ``binaryFile`` rows their path below ``location``, an id that follows from it, and their time.
+
+    The path is taken from the file metadata, so that a filter on it skips files without opening them.
+    """
+    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(files.sparkSession, location)).rstrip("/")
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    path = F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
     return files.select(
         F.xxhash64(path).alias("file_id"),
         path.alias("path"),

@@ -10,8 +10,8 @@ from tillhouse.analytics.measures import HEADER_AMOUNTS
 from tillhouse.functions.amounts import decimals_to_double, sums
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.schema import conform, stack
+from tillhouse.scratch import materialize, materialize_and_measure
 from tillhouse.sinks.ledger import HeaderLedger, latest_versions
-from tillhouse.sinks.scratch import materialize, materialize_and_measure
 from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT, TILL_ACTIONS
