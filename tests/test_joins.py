@@ -122,3 +122,12 @@ def test_feeds_notice_their_hot_keys(spark, source, setting):
     setting(skew.ROWS_PER_TASK_SETTING, 20)
     feeds = open_feeds(spark, source.path)
     assert feeds.skewed(LINES, TICKETS) and not feeds.skewed(LINES, ORDER_LINES)
+
+
+def test_unpaid_tickets_stay_out_of_a_join_unless_a_line_can_match_them(spark, source, setting):
+    setting(skew.ROWS_PER_TASK_SETTING, 20)
+    source.add(TICKETS, {}, *[{"transaction_number": "", "order_id": str(number)} for number in range(60)])
+    narrowed = open_feeds(spark, source.path).joinable_to(LINES)
+    assert narrowed.valid(TICKETS).count() == 1 and not narrowed.skewed(TICKETS)
+    source.add(LINES, {"transaction_number": ""})
+    assert open_feeds(spark, source.path).joinable_to(LINES).valid(TICKETS).count() == 61

@@ -43,8 +43,8 @@ def matches(text: str, pattern: str) -> str:
 
 
 def is_filled(name: str) -> Column:
-    """Whether a text column is neither null nor empty. Never null, so it can be negated."""
-    return F.expr(f"{quoted(name)} IS NOT NULL AND {quoted(name)} <> ''")
+    """A filter that keeps the rows in which a text column is neither null nor empty."""
+    return F.expr(f"{quoted(name)} <> ''")
 
 
 def filled(name: str) -> Column:

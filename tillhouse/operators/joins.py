@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled, quoted
 from tillhouse.operators import skew
+from tillhouse.scratch import materialize
 
 # The accepted join types, and Spark's name for each.
 JOIN_TYPES = {"left": "left", "right": "right", "inner": "inner", "all": "inner", "outer": "full"}
@@ -104,8 +105,11 @@ def _join(
 def _salted_join(
     left: DataFrame, left_keys: list[str], right: DataFrame, right_keys: list[str], how: str
 ) -> DataFrame:
+    # A side whose keys are counted is stored first, so that it is not computed twice.
+    right = materialize(right)
     sides = {"right": right.select(*map(quoted, right_keys))}
     if how == "full":
+        left = materialize(left)
         sides["left"] = left.select(*map(quoted, left_keys))
     else:
         sides["right"] = sides["right"].dropna()

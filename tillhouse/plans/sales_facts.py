@@ -56,6 +56,7 @@ def sales_detail_fact(feeds: Feeds, within: Sequence[str] = (), exact: Sequence[
     arrived on two days so shows twice. Rows join only if they agree in the columns ``within``. The line
     amounts named in ``exact`` are returned as decimals.
     """
+    feeds = around_lines(feeds)
     lines = dated_lines(feeds, within, exact)
     tickets = feeds.valid(TICKETS, *TICKET_COLUMNS, *within)
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS, *within)
@@ -73,9 +74,10 @@ def sales_detail_fact_export(feeds: Feeds) -> DataFrame:
 
     Only the lines with their orders are distinct. Repeated till actions and discounts repeat a line.
     """
+    feeds = around_lines(feeds)
     tickets = feeds.valid(TICKETS, *TICKET_COLUMNS)
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS)
-    service = with_till_actions(feeds, _all_service_types(feeds).distinct())
+    service = with_till_actions(feeds, feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS).distinct())
 
     fact = _join_orders(feeds, dated_lines(feeds), tickets, order_lines, _NO_ORDER_TEXT).distinct()
     fact = join_service(feeds, fact, service, typed_only=True)
@@ -88,10 +90,11 @@ def sales_detail_fact_merged(feeds: Feeds) -> DataFrame:
     A product and its modifier are separate order lines, so the join gives a receipt line once for each.
     Merging their texts lets those copies collapse, and a free modifier's copy gets a net price of 0.
     """
+    feeds = around_lines(feeds)
     tickets = feeds.valid(TICKETS, *TICKET_COLUMNS, "receiveon")
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS).where(is_filled("plu"))
     top_up = {**_NO_ORDER_TEXT, "pdisc": 0, "price": 0, "dorder_receiveon": F.col("receiveon")}
-    service = with_till_actions(feeds, _all_service_types(feeds), distinct=True)
+    service = with_till_actions(feeds, feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS), distinct=True)
     skewed = feeds.skewed(LINES, HEADERS, TICKETS, ORDER_LINES)
 
     fact = price_top_ups(_join_orders(feeds, dated_lines(feeds), tickets, order_lines, top_up))
@@ -101,9 +104,21 @@ def sales_detail_fact_merged(feeds: Feeds) -> DataFrame:
     return with_header_calendar(fact.distinct())
 
 
+def around_lines(feeds: Feeds) -> Feeds:
+    """The feeds of a fact that joins all of them to the receipt lines, probed together for hot keys."""
+    feeds = feeds.joinable_to(LINES)
+    feeds.probe(*SALES_FEEDS)
+    return feeds
+
+
 def dated_lines(feeds: Feeds, within: Sequence[str] = (), exact: Sequence[str] = ()) -> DataFrame:
-    """Receipt lines with each distinct date and branch that their headers give."""
+    """Receipt lines with each distinct date and branch that their headers give, for a fact that ends distinct.
+
+    Repeated lines are normally left to that last step. If a receipt is hot they are removed first.
+    """
     lines = feeds.valid(LINES, *LINES.columns, *within, exact=exact)
+    if feeds.skewed(LINES):
+        lines = lines.distinct()
     headers = branch_headers(feeds, "st_transaction_date", *within).distinct()
     return merge_join(lines, headers, [RECEIPT, *within], skewed=feeds.skewed(HEADERS))
 
@@ -128,15 +143,5 @@ def _join_orders(
     return merge_join(lines, orders, [RECEIPT, "plu", *within], skewed=skewed)
 
 
-def _all_service_types(feeds: Feeds) -> DataFrame:
-    """The service types, including those with an empty receipt number if any line has one.
-
-    All of those match all till actions with an empty number, a product worth skipping when nothing needs it.
-    """
-    if feeds.raw(LINES).where(F.col(RECEIPT) == "").isEmpty():
-        return numbered_service_types(feeds)
-    return feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS)
-
-
 def _discounts_by_day(feeds: Feeds) -> DataFrame:
     return feeds.valid(STAFF_DISCOUNTS, *DISCOUNT_COLUMNS).withColumn("copy_date", F.to_date("copy_date"))

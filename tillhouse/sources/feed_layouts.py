@@ -31,13 +31,15 @@ class Feed(Layout):
 
     A growing feed arrives in extracts; a master is delivered whole. ``join_keys`` are the keys on which
     the feed meets other growing feeds. Where tills re-send corrected rows, ``version_key`` says which
-    rows are versions of each other and ``latest_by`` which of them counts.
+    rows are versions of each other and ``latest_by`` which of them counts. ``optional_receipt`` marks
+    the feeds in which a row without a receipt number is normal, as for an unpaid ticket.
     """
 
     growing: bool = True
     join_keys: tuple[tuple[str, ...], ...] = ((RECEIPT,),)
     version_key: tuple[str, ...] = ()
     latest_by: str = EXTRACT
+    optional_receipt: bool = False
 
     @property
     def raw_schema(self) -> str:
@@ -149,6 +151,7 @@ TICKETS = Feed(
         "micros_transaction_number": TEXT,
     },
     join_keys=((RECEIPT,), ORDER_KEY),
+    optional_receipt=True,
 )
 
 ORDER_LINES = Feed(
@@ -185,12 +188,14 @@ ORDER_LINES = Feed(
 SERVICE_TYPES = Feed(
     "transaction_types",
     {"transaction_number": TRIMMED, "dtype": TRIMMED, "receiveon": TRIMMED, "sales_date": DAY},
+    optional_receipt=True,
 )
 
 TILL_ACTIONS = Feed(
     "transaction_times",
     {"trans_date": DAY, "timetrans": CLOCK, "transaction_number": TRIMMED, "type_trans": TRIMMED},
     derived={"datetime_trans": moment("trans_date", "timetrans")},
+    optional_receipt=True,
 )
 
 STAFF_DISCOUNTS = Feed(

@@ -1,5 +1,6 @@
 """Readers of the feeds, from Parquet tables or from the tills' pipe-delimited extract files."""
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
@@ -37,6 +38,7 @@ class Feeds(ABC):
         self.location = location
         self.extracts = extracts
         self.streaming = streaming
+        self._numbered_only = False
         self._skewed: dict[str, bool] = {}
 
     @abstractmethod
@@ -53,7 +55,7 @@ class Feeds(ABC):
 
     def valid(self, feed: Feed, *columns: str, exact: Sequence[str] = ()) -> DataFrame:
         """The typed ``columns`` of the rows whose fields all parse. Repeats and old versions stay."""
-        return feed.typed(self.raw(feed).where(feed.is_valid), columns, exact)
+        return feed.typed(self._relevant(feed).where(feed.is_valid), columns, exact)
 
     def current(self, feed: Feed, *columns: str, exact: Sequence[str] = ()) -> DataFrame:
         """The typed ``columns`` of the one version that counts of each valid row."""
@@ -64,11 +66,25 @@ class Feeds(ABC):
         """The invalid rows of ``feeds``, each with the first field that fails."""
         return stack(self._rejected(feed) for feed in feeds)
 
-    def skewed(self, *feeds: Feed) -> bool:
-        """Whether a join key of one of ``feeds`` may hold more rows than one task should get.
+    def joinable_to(self, feed: Feed) -> "Feeds":
+        """These feeds for a plan that joins the others to the receipts of ``feed``.
 
-        Feeds too small to have such a key are not read; the others are probed once, on their key columns.
+        The empty receipt number is one enormous key. Unless ``feed`` has it too, it matches nothing, and its
+        rows are left out before they are shuffled or joined with each other.
         """
+        if not self.raw(feed).where(f"{feed.value(RECEIPT)} = ''").isEmpty():
+            return self
+        narrowed = copy.copy(self)
+        narrowed._numbered_only, narrowed._skewed = True, {}
+        return narrowed
+
+    def skewed(self, *feeds: Feed) -> bool:
+        """Whether a join key of one of ``feeds`` may hold more rows than one task should get."""
+        self.probe(*feeds)
+        return any(self._skewed.get(feed.name, False) for feed in feeds)
+
+    def probe(self, *feeds: Feed) -> None:
+        """Look for hot keys in the key columns of ``feeds``, in one job. Small and known feeds are not read."""
         unknown = [feed for feed in feeds if feed.growing and feed.name not in self._skewed]
         least_bytes = skew.rows_per_task(self.spark) * _LEAST_BYTES_PER_ROW
         samples = {
@@ -78,10 +94,14 @@ class Feeds(ABC):
         }
         crowded = skew.probe_for_hot_keys(samples)
         self._skewed |= {feed.name: feed.name in crowded for feed in unknown}
-        return any(self._skewed.get(feed.name, False) for feed in feeds)
+
+    def _relevant(self, feed: Feed) -> DataFrame:
+        if self._numbered_only and feed.optional_receipt:
+            return self.raw(feed).where(f"{feed.value(RECEIPT)} <> ''")
+        return self.raw(feed)
 
     def _key_sample(self, feed: Feed, key: Sequence[str]) -> DataFrame:
-        sample = skew.probe_sample(self.raw(feed).select(*key))
+        sample = skew.probe_sample(self._relevant(feed).select(*key))
         return feed.typed(sample, key).select(F.xxhash64(*key).alias("key"))
 
 
