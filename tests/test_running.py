@@ -64,6 +64,13 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) and Path(folders[-1]).is_dir()
+
+
 def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.make_temporary_folder(spark, str(tmp_path))

@@ -140,8 +140,11 @@ def unlisted_codes(spark: SparkSession, source: str) -> DataFrame:
     feeds = open_feeds(spark, source)
 
     def unlisted(master: Feed, code: str, feed: Feed, field: str) -> DataFrame:
-        used = feeds.valid(feed, field, EXTRACT).groupBy(F.col(field).cast("string").alias("code")).agg(
-            F.count("*").alias("feed_rows"), F.min(EXTRACT).alias("first_extract"), F.max(EXTRACT).alias("last_extract")
+        uses = feeds.valid(feed, field, EXTRACT).selectExpr(f"string({field}) AS code", EXTRACT)
+        used = uses.groupBy("code").agg(
+            F.count("*").alias("feed_rows"),
+            F.min(EXTRACT).alias("first_extract"),
+            F.max(EXTRACT).alias("last_extract"),
         )
         listed = feeds.valid(master).selectExpr(f"string({code}) AS code")
         missing = used.where(is_filled("code")).join(listed, "code", "left_anti")

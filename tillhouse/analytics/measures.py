@@ -16,6 +16,7 @@ HEADER_AMOUNTS = {"net_sales": "st_net_price", "tax": "st_tax", "discount": "st_
 
 
 def month_of(date: str) -> Column:
+    """The first day of a date's month, as ``month``."""
     return F.trunc(date, "month").alias("month")
 
 

@@ -155,7 +155,6 @@ def staff_discount_usage(spark: SparkSession, source: str) -> DataFrame:
     )
     cost = (
         sold_lines(feeds, exact=["stdetail_discount_amount"])
-        .join(splittable(uses.select(RECEIPT).distinct()), RECEIPT, "left_semi")
         .join(uses.select(*card_month, RECEIPT, "plu").distinct(), [RECEIPT, "plu"])
         .groupBy(card_month)
         .agg(F.count("*").alias("matched_lines"), *sums(discount_amount="stdetail_discount_amount"))

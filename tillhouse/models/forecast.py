@@ -77,8 +77,9 @@ def _weekly_growth(past: DataFrame, whole_weeks: int) -> float:
 
 def _latest_week(past: DataFrame, known_days: int, growth: float) -> DataFrame:
     """Each branch's last seven days, one per ``slot``: as they were (``repeated``) and ``smoothed``."""
+    # Sums are decimal or in a fixed order, so that a forecast does not depend on how rows are partitioned.
     weekdays = past.groupBy("st_branch_id", F.expr("age % 7 AS slot")).agg(
-        F.expr(f"sum(sales * pow({WEEKLY_DECAY}, age div 7)) AS weighted_sales"),
+        F.expr(f"double(sum(CAST(sales * pow({WEEKLY_DECAY}, age div 7) AS decimal(38, 10)))) AS weighted_sales"),
         F.expr("sum(if(age < 7, sales, 0)) AS repeated"),
         F.expr("sum(receipts) AS receipts"),
     )
@@ -88,7 +89,7 @@ def _latest_week(past: DataFrame, known_days: int, growth: float) -> DataFrame:
     # Days without receipts count as 0, so a weekday's total weight is a geometric series over its weeks.
     ratio = WEEKLY_DECAY / growth
     weight = (1 - F.pow(ratio, F.expr("(days_open - slot + 6) div 7"))) / (1 - ratio)
-    branch = Window.partitionBy("st_branch_id")
+    branch = Window.partitionBy("st_branch_id").orderBy("slot").rowsBetween(-6, 6)
     level = F.sum("weighted_sales").over(branch) / F.sum(weight).over(branch)
     own_mean = F.coalesce(F.try_divide("weighted_sales", weight), F.lit(0.0))
     trust = F.col("receipts") / (F.col("receipts") + PATTERN_RECEIPTS)

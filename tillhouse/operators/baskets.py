@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.duplicates import count_copies
 from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
-from tillhouse.scratch import materialize_and_measure
+from tillhouse.scratch import materialize, materialize_and_measure
 
 # The largest baskets are remembered per item in the bits of one bigint.
 _MASK_BITS = 63
@@ -16,7 +16,7 @@ _MASK_BITS = 63
 def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 128) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_baskets``, with the baskets of each item.
 
-    The counts are exact, yet no basket is ever paired out whole:
+    The counts are exact, yet the pairs that one row gives are bounded however large a basket is:
 
     * Items in too few baskets are dropped first.
     * A frequent pair must occur outside the ``min_baskets - 1`` largest baskets. Those are only looked up
@@ -31,7 +31,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 128) ->
     bit = F.coalesce(*bits, F.lit(0))
 
     frequent = items.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("largest"))
-    frequent = splittable(frequent.where(F.col("baskets") >= min_baskets))
+    frequent = materialize(frequent.where(F.col("baskets") >= min_baskets))
     others = items.where(bit == 0).join(frequent, "item", "left_semi")
     if any(row.size > block_size for row in largest[skipped:]):
         wide = splittable(sizes.where(F.col("size") > block_size))
@@ -58,7 +58,7 @@ def frequent_sets(items: DataFrame, min_baskets: int, deepest_tree: int = 200) -
     Parallel FP-growth recurses once per item of a basket and would overflow the stack on a very long one,
     so if any is longer than ``deepest_tree`` the sets are grown level by level instead.
     """
-    frequent = splittable(count_copies(items.select("item"), "baskets").where(F.col("baskets") >= min_baskets))
+    frequent = materialize(count_copies(items.select("item"), "baskets").where(F.col("baskets") >= min_baskets))
     kept = items.join(frequent, "item", "left_semi").groupBy("basket")
     baskets, seen = materialize_and_measure(
         kept.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items"),

@@ -68,8 +68,8 @@ def hot_keys(sides: Mapping[str, DataFrame]) -> DataFrame | None:
     ]
     cells = F.col("left") * F.col("right")
     hot = keys.groupBy("key").agg(*parts).where(cells > 1).orderBy(cells.desc()).limit(MOST_HOT_KEYS)
-    found = hot.collect()
-    return spark.createDataFrame(found, hot.schema) if found else None
+    found = hot.toArrow()
+    return spark.createDataFrame(found) if found.num_rows else None
 
 
 def salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) -> DataFrame:

@@ -29,6 +29,7 @@ DISCOUNT_COLUMNS = (*DISCOUNT_KEY, "disc_time", "flag_void", "copy_date", "copy_
 
 
 def with_header_calendar(rows: DataFrame) -> DataFrame:
+    """Add ``st_year`` to ``st_week``, the calendar of the header's date."""
     return with_calendar(rows, "st_transaction_date", HEADER_CALENDAR)
 
 
@@ -83,6 +84,7 @@ def label_payments(payments: DataFrame, feeds: Feeds) -> DataFrame:
 
 
 def labelled_payments(feeds: Feeds) -> DataFrame:
+    """Every valid payment's amount, labelled with its tender."""
     return label_payments(feeds.valid(PAYMENTS, RECEIPT, "payment_types", "paid_paid_amount"), feeds)
 
 

@@ -64,6 +64,7 @@ def stream_landing_folder(spark: SparkSession, location: str, folder: str) -> Da
 
 
 def file_name() -> Column:
+    """A landed file's path after the last slash."""
     return F.substring_index("path", "/", -1)
 
 

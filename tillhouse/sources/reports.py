@@ -55,6 +55,7 @@ class Report(Layout):
         return Parsed(with_calendar(rows, self.dated_by, self.calendar) if self.dated_by else rows, rejected)
 
     def read(self, spark: SparkSession, location: str, exact: Sequence[str] = ()) -> Parsed:
+        """Parse all files in this report's folder of the landing bucket at ``location``."""
         return self.parse(read_landing_folders(spark, location, [self.folder]), exact)
 
 
