@@ -3,13 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse import storage
+from tillhouse.session import temporary_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,16 +32,42 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+class Workspace:
+    """A new folder of scratch tables. Used in a ``with`` block, it is removed at the end of that block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        storage.remove_own_folder(self._spark, self._folder)
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``rows`` once into a table, which cuts their lineage and tells Spark their size."""
+        path = storage.join(self._folder, uuid.uuid4().hex)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def store_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """As ``store``, also returning the aggregates ``measures``, taken while the rows are written."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+        return stored, observation.get
+
+    def store_and_release(self, rows: DataFrame) -> DataFrame:
+        """As ``store``, and Spark frees the shuffles behind ``rows`` at once, not at some later collection."""
+        with temporary_setting(self._spark, _RELEASE_SHUFFLES_SETTING, "true"):
+            return self.store(rows)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage and tells Spark their size."""
-    spark = rows.sparkSession
-    path = storage.join(new_scratch_folder(spark), "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Store ``rows`` in a scratch table that lasts as long as the application."""
+    return Workspace(rows.sparkSession).store(rows, partition_by)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """As ``materialize``, also returning the aggregates ``measures``, taken while the rows are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return stored, observation.get
+    """As ``materialize``, also returning the aggregates ``measures``."""
+    return Workspace(rows.sparkSession).store_and_measure(rows, **measures)

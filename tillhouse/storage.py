@@ -56,3 +56,10 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder early that ``make_temporary_folder`` created in this application. Any other is left alone."""
+    file_system, path = _resolve(spark, location)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
