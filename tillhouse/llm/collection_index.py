@@ -2,7 +2,7 @@
 
 After Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for next-generation sequencing datasets"
 (2012). A *row* is a suffix of one of the strings; rows are sorted, equal suffixes in the order of their strings.
-Every round lengthens each string's newest suffix by one symbol and merges those suffixes into both arrays in one
+Every step lengthens each string's newest suffix by one symbol and merges those suffixes into both arrays in one
 sequential rewrite. No two suffixes are ever compared. The cost is the number of rows times the longest string,
 so the method suits many short strings.
 """

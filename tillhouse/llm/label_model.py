@@ -16,7 +16,7 @@ GOOD, BAD, ABSTAIN = "+", "-", "."
 # are good, and a rule seldom objects to a good one but notices only some kinds of bad ones.
 _GOOD_SHARE, _ACCURACY_ON_GOOD, _ACCURACY_ON_BAD = 0.85, 0.99, 0.3
 _PRIOR_DOCUMENTS = 20
-_MOST_ROUNDS = 200
+_MOST_ITERATIONS = 200
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def fit_label_model(patterns: Mapping[str, int], rules: int) -> LabelModel:
     counted = sorted(patterns.items())
     model = LabelModel(_GOOD_SHARE, (_ACCURACY_ON_GOOD,) * rules, (_ACCURACY_ON_BAD,) * rules)
     posteriors = _expect(model, counted)
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_ITERATIONS):
         model = _maximise(counted, posteriors, rules)
         before, posteriors = posteriors, _expect(model, counted)
         if all(abs(old - new) < 1e-6 for old, new in zip(before, posteriors)):

@@ -47,7 +47,7 @@ def count_tokens(documents: DataFrame, vocabulary: Mapping[str, float]) -> DataF
     """
     if not vocabulary:
         raise ValueError("the vocabulary is empty")
-    endings, unknown = _endings(vocabulary), min(vocabulary.values()) - UNKNOWN_PENALTY
+    endings, unknown = piece_endings(vocabulary), min(vocabulary.values()) - UNKNOWN_PENALTY
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PretokenTrie(endings, unknown)
@@ -102,7 +102,7 @@ class PretokenTrie:
         return len(scores) - 1
 
 
-def _endings(vocabulary: Mapping[str, float]) -> dict[str, list[tuple[int, float]]]:
+def piece_endings(vocabulary: Mapping[str, float]) -> dict[str, list[tuple[int, float]]]:
     """For each start of a piece, the length and score of the pieces with which it ends, the longest first."""
     starts = {piece[:length] for piece in vocabulary for length in range(len(piece) + 1)}
     return {
