@@ -1,13 +1,12 @@
 """Count which items occur together. The input is a stored table of distinct ``basket`` and ``item``."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.duplicates import count_copies
 from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import Workspace, materialize
 
 # The largest baskets are remembered per item in the bits of one bigint.
 _MASK_BITS = 63
@@ -25,21 +24,17 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 128) ->
       task meets two blocks at a time, and pairs are summed before they are shuffled.
     """
     sizes = count_copies(items.select("basket"), "size")
-    skipped = min(min_baskets - 1, _MASK_BITS)
-    largest = sizes.orderBy(F.desc("size"), "basket").take(skipped + 1)
-    bits = [F.when(F.col("basket") == row.basket, 1 << rank) for rank, row in enumerate(largest[:skipped])]
+    largest = sizes.orderBy(F.desc("size"), "basket").take(min(min_baskets - 1, _MASK_BITS))
+    bits = [F.when(F.col("basket") == row.basket, 1 << rank) for rank, row in enumerate(largest)]
     bit = F.coalesce(*bits, F.lit(0))
 
     frequent = items.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("largest"))
     frequent = materialize(frequent.where(F.col("baskets") >= min_baskets))
     others = items.where(bit == 0).join(frequent, "item", "left_semi")
-    if any(row.size > block_size for row in largest[skipped:]):
-        wide = splittable(sizes.where(F.col("size") > block_size))
-        block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-        blocks = _blocks(others.join(wide, "basket", "left"), block)
-        pairs = _pairs_inside(blocks).unionByName(_pairs_across(blocks))
-    else:
-        pairs = _pairs_inside(_blocks(others, F.lit(0)))
+    wide = splittable(sizes.where(F.col("size") > block_size))
+    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
+    blocks = _blocks(others.join(wide, "basket", "left"), block)
+    pairs = _pairs_inside(blocks).unionByName(_pairs_across(blocks))
     return (
         pairs.groupBy("item_a", "item_b")
         .agg(F.sum("baskets").alias("baskets"))
@@ -51,40 +46,33 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = 128) ->
     )
 
 
-def frequent_sets(items: DataFrame, min_baskets: int, deepest_tree: int = 200) -> DataFrame:
+def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted array of ``items`` that at least ``min_baskets`` hold, with their number of ``baskets``.
 
-    Rare items are dropped before baskets become arrays, which bounds an array by the frequent items.
-    Parallel FP-growth recurses once per item of a basket and would overflow the stack on a very long one,
-    so if any is longer than ``deepest_tree`` the sets are grown level by level instead.
+    Sets grow by one item per pass, and each pass is stored. A frequent set carries what is ``later`` in the
+    baskets that hold it, but only the items that have extended its parent, so those arrays shrink quickly.
+    Equal ones are counted once. Rare items are dropped before a basket first becomes an array.
     """
     frequent = materialize(count_copies(items.select("item"), "baskets").where(F.col("baskets") >= min_baskets))
-    kept = items.join(frequent, "item", "left_semi").groupBy("basket")
-    baskets, seen = materialize_and_measure(
-        kept.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items"),
-        baskets=F.count("*"),
-        longest=F.max(F.size("items")),
-    )
-    if not seen["baskets"] or seen["longest"] > deepest_tree:
-        return _sets_by_level(baskets, min_baskets)
-    # FP-growth takes a share and rounds the count up; half a basket less is safe from float error.
-    miner = FPGrowth(minSupport=(min_baskets - 0.5) / seen["baskets"], numPartitions=_shuffle_partitions(items))
-    return miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS items", "freq AS baskets")
-
-
-def _sets_by_level(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """Extend the frequent sets of each basket by one of its later items, until no new set is frequent."""
-    held = baskets.selectExpr("items AS basket", "slice(items, 1, 0) AS items", "0 AS used")
-    levels = []
-    while True:
-        extended = held.selectExpr("*", "posexplode(slice(basket, used + 1, size(basket))) AS (skipped, item)")
-        extended = extended.selectExpr("basket", "array_append(items, item) AS items", "used + skipped + 1 AS used")
-        counted = count_copies(extended.select("items"), "baskets").where(F.col("baskets") >= min_baskets)
-        level, seen = materialize_and_measure(counted, sets=F.count("*"))
-        levels.append(level)
-        if not seen["sets"]:
-            return stack(levels)
-        held = extended.join(level, "items", "left_semi")
+    baskets = items.join(frequent, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("later"))
+    held = count_copies(baskets.selectExpr("slice(later, 1, 0) AS items", "sort_array(later) AS later"), "baskets")
+    found = [frequent.selectExpr("array(item) AS items", "baskets")]
+    total = F.sum("baskets").alias("baskets")
+    with Workspace(items.sparkSession) as work:
+        while True:
+            grown = held.selectExpr("*", "posexplode(later) AS (place, item)").where("place + 1 < size(later)")
+            grown = grown.groupBy(
+                F.array_append("items", F.col("item")).alias("items"),
+                F.expr("slice(later, place + 2, size(later)) AS later"),
+            )
+            held, seen = work.store_and_measure(grown.agg(total), open_sets=F.count("*"))
+            if not seen["open_sets"]:
+                return stack(found)
+            counted = held.selectExpr("items", "explode(later) AS item", "baskets").groupBy("items", "item").agg(total)
+            level = materialize(counted.where(F.col("baskets") >= min_baskets))
+            found.append(level.selectExpr("array_append(items, item) AS items", "baskets"))
+            extensions = splittable(level.groupBy("items").agg(F.collect_list("item").alias("extensions")))
+            held = held.join(extensions, "items").withColumn("later", F.array_intersect("later", "extensions"))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
