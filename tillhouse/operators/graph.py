@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
-from tillhouse.scratch import materialize_and_measure
+from tillhouse.scratch import Workspace, materialize, materialize_and_measure
 
 
 def follow_parents(links: DataFrame) -> DataFrame:
@@ -46,26 +46,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     among itself and its neighbours, so the graph shrinks by a constant factor whatever its shape
     (randomised contraction; Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    edges, remaining = _store_edges(edges)
-    while remaining or not merges:
-        leaders = splittable(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        merged = edges.join(leaders, "node").join(leaders.toDF("neighbour", "other_leader"), "neighbour")
-        edges, remaining = _store_edges(merged.selectExpr("leader AS node", "other_leader AS neighbour"))
+    with Workspace(edges.sparkSession) as work:
+        merges = []
+        edges, remaining = _store_edges(edges, work)
+        while remaining or not merges:
+            leaders = splittable(_leaders(edges, seed=len(merges)))
+            merges.append(leaders)
+            merged = edges.join(leaders, "node").join(leaders.toDF("neighbour", "other_leader"), "neighbour")
+            edges, remaining = _store_edges(merged.selectExpr("leader AS node", "other_leader AS neighbour"), work)
 
-    components = merges.pop().withColumnRenamed("leader", "component")
-    for leaders in reversed(merges):
-        merged_later = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
-        components = merged_later.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
+        components = merges.pop().withColumnRenamed("leader", "component")
+        for leaders in reversed(merges):
+            merged_later = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+            components = merged_later.selectExpr("node", "coalesce(component, leader) AS component")
+        return materialize(components)
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def _store_edges(edges: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
     ordered = edges.where("node <> neighbour").selectExpr(
         "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
     )
-    stored, seen = materialize_and_measure(ordered.distinct(), edges=F.count("*"))
+    stored, seen = work.store_and_measure(ordered.distinct(), edges=F.count("*"))
     return stored, seen["edges"]
 
 
