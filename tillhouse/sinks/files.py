@@ -1,28 +1,37 @@
 """Write whole files, byte for byte, from the executors."""
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Row
 
 from tillhouse import storage
 
+# The Hadoop schemes that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def deliver_files(files: DataFrame, location: str) -> None:
     """Store each row's ``content`` under ``location`` as ``name``, a relative path that no other row has.
 
     A file is written under a hidden name and then moved into place. Readers never see half of one, and a
     task that is run again does no harm.
+
+    Tasks write through PyArrow, which takes its credentials from the environment and not from Spark's settings.
+    A location that PyArrow cannot reach is refused before any task starts.
     """
     scheme, _, rest = storage.qualified(files.sparkSession, location).partition(":")
-    target = rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+    target = rest if scheme == "file" else f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    try:
+        file_system, root = fs.FileSystem.from_uri(target)
+        file_system.create_dir(root)
+    except (OSError, ValueError) as error:
+        raise OSError(f"files cannot be delivered to {location}: {error}") from error
 
     # Self-contained, so that the executors do not need this package installed.
     def write_partition(rows: Iterator[Row]) -> None:
-        import posixpath
-        import uuid
-
-        from pyarrow import fs
-
         file_system, root = fs.FileSystem.from_uri(target)
         for name, content in rows:
             if {"", ".", ".."} & set(name.split("/")):
