@@ -10,7 +10,7 @@ from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
 from tillhouse.plans.receipts import HEADER_CALENDAR
 from tillhouse.plans.sales_facts import LINE_KEY, sales_detail_fact
-from tillhouse.sources.delimited import data_lines_with_losses, diagnose_lines
+from tillhouse.sources.delimited import diagnose_lines
 from tillhouse.sources.feed_layouts import (
     BRANCHES,
     EXTRACT,
@@ -30,7 +30,7 @@ from tillhouse.sources.feed_layouts import (
     Feed,
 )
 from tillhouse.sources.feeds import open_feeds
-from tillhouse.sources.landing import EXTRACTS_FOLDER, is_export_of, read_landing_folders
+from tillhouse.sources.landing import EXTRACTS_FOLDER, is_export_of, read_landed_lines
 from tillhouse.sources.reexports import SEPARATOR, parse_line_files
 
 # The fields that tell when a feed's row was sold and when it reached head office.
@@ -191,24 +191,23 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def feed_file_line_audit(spark: SparkSession, source: str) -> DataFrame:
     """Report each line of the raw feed files that is short, fails typing, or lost undecodable bytes."""
-    files = read_landing_folders(spark, source, [EXTRACTS_FOLDER])
-    line_files = files.where(is_export_of(LINES))
-    ticket_files = files.where(is_export_of(TICKETS) & ~is_export_of(LINES))
-    return _damaged_lines(line_files, LINES).unionByName(_damaged_lines(ticket_files, TICKETS))
+    files = {LINES: is_export_of(LINES), TICKETS: is_export_of(TICKETS) & ~is_export_of(LINES)}
+    return stack(
+        _damaged_lines(read_landed_lines(spark, source, [EXTRACTS_FOLDER], wanted), feed)
+        for feed, wanted in files.items()
+    )
 
 
 def detail_reexport_diff(spark: SparkSession, source: str) -> DataFrame:
     """List the lines of re-exported receipts that files and feed hold a different number of times."""
-    files = read_landing_folders(spark, source, [EXTRACTS_FOLDER])
-    exported = parse_line_files(files).rows.select(LINES.columns)
+    exported = parse_line_files(spark, source).rows.select(LINES.columns)
     delivered = open_feeds(spark, source).valid(LINES)
     delivered = delivered.join(splittable(exported.select(RECEIPT).distinct()), RECEIPT, "left_semi")
     # A file cannot tell null from empty text.
     return bag_difference(exported, delivered.fillna(""), "file_copies", "feed_copies")
 
 
-def _damaged_lines(files: DataFrame, feed: Feed) -> DataFrame:
-    lines = data_lines_with_losses(files.select("file_id", "content"))
+def _damaged_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     damaged = lines.where((F.col("dropped_bytes") > 0) | ~F.col("line").rlike(feed.line_pattern(SEPARATOR)))
     return diagnose_lines(damaged, feed, SEPARATOR).selectExpr(
         "file_id",

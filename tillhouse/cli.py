@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from tillhouse.catalog import LOADS, REPORTS
 from tillhouse.jobs.loading import STRICT_SETTING
 from tillhouse.sinks.warehouse import Table, Warehouse
-from tillhouse.sources.feeds import EXTRACTS_SETTING
+from tillhouse.sources.feed_layouts import by_feed
+from tillhouse.sources.feeds import EXTRACTS_SETTING, PATH_SETTING
 
-# A scheduled run must say which day or folders it is for, whatever the function's default.
-_REQUIRED_OPTIONS = {"run_date", "folder", "folders"}
+# A scheduled run must say which day, folders or files it is for, whatever the function's default.
+_REQUIRED_OPTIONS = {"run_date", "folder", "folders", "paths"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,12 +26,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark.conf.set(STRICT_SETTING, "true")
     if extracts := options.pop("extracts"):
         spark.conf.set(EXTRACTS_SETTING, ",".join(map(str, extracts)))
+    for feed, path in by_feed(options.pop("feed")).items():
+        spark.conf.set(PATH_SETTING.format(feed.name), path)
 
     if job in LOADS:
         job(spark, source, output, **options)
     else:
         result = job(spark, source, **options)
-        Warehouse(spark, output).replace(Table(f"reports/{job.__name__}", result.schema.toDDL()), result)
+        # A report on some extracts does not take the place of the one on all.
+        name = f"{job.__name__}_{min(extracts)}_{max(extracts)}" if extracts else job.__name__
+        Warehouse(spark, output).replace(Table(f"reports/{name}", result.schema.toDDL()), result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -41,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--extracts", nargs="+", type=date.fromisoformat, metavar="DATE", help="read only these extracts"
     )
+    common.add_argument(
+        "--feed", action="append", default=[], metavar="FEED=PATH", help="where a feed's text files are; repeatable"
+    )
 
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")

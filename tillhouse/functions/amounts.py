@@ -14,6 +14,11 @@ def amount(name: str) -> Column:
     return F.col(name).cast("decimal(34, 10)")
 
 
+def as_written(name: str) -> Column:
+    """An amount that was stored as a double, back as the decimal that it stands for."""
+    return F.col(name).cast("decimal(26, 10)")
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0. A decimal division would keep only six places."""
     part, whole = (F.col(term) if isinstance(term, str) else term for term in (part, whole))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse import tables
 from tillhouse.functions.fields import INTEGER
 from tillhouse.functions.text import empty_to_null, matches
-from tillhouse.jobs.loading import FeedLoad, refuse_if_strict
+from tillhouse.jobs.loading import FeedLoad, refuse_if_strict, write_with_quarantine
 from tillhouse.operators.schema import conform, stack
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.feed_layouts import (
@@ -21,12 +21,14 @@ from tillhouse.sources.feed_layouts import (
     STAFF_DISCOUNTS,
 )
 from tillhouse.sources.feeds import Feeds, open_feeds
+from tillhouse.sources.record_dumps import parse_record_dump
 
 
 def quarantine_feeds(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Validate every feed and store its invalid rows. In strict mode, then fail if there are any."""
-    rejected = open_feeds(spark, source).rejected(*GROWING_FEEDS, BRANCHES, PAYMENT_TYPES)
-    quarantine = Warehouse(spark, output).replace(tables.FEED_QUARANTINE, rejected)
+    load = FeedLoad.open(spark, source, output, (*GROWING_FEEDS, BRANCHES, PAYMENT_TYPES))
+    load.refuse_to_shrink(tables.FEED_QUARANTINE.name)
+    quarantine = load.warehouse.replace(tables.FEED_QUARANTINE, load.rejected())
     refuse_if_strict(quarantine)
     return quarantine
 
@@ -38,19 +40,28 @@ def blank_fields_to_null(spark: SparkSession, source: str) -> DataFrame:
 
 def load_staff_discounts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the table of products bought on staff cards."""
-    load = FeedLoad(spark, source, output, (STAFF_DISCOUNTS,))
+    load = FeedLoad.open(spark, source, output, (STAFF_DISCOUNTS,))
     return load.replace(tables.STAFF_DISCOUNT_FACT, _staff_discounts)
 
 
 def export_order_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the typed order lines as JSON lines and return what reading them back gives."""
-    load = FeedLoad(spark, source, output, (ORDER_LINES,))
+    load = FeedLoad.open(spark, source, output, (ORDER_LINES,))
     return load.export(tables.ORDER_RECORDS, lambda feeds: feeds.valid(ORDER_LINES))
 
 
+def import_order_dump(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Replace the table of order lines from the text dumps of older scripts, one printed record per line."""
+    warehouse, table = Warehouse(spark, output), tables.ORDER_RECORDS
+    rows, rejected = parse_record_dump(spark.read.text(source).toDF("line"), table.schema)
+    return write_with_quarantine(
+        spark, lambda: warehouse.replace(table, rows), lambda: warehouse.replace(tables.DUMP_QUARANTINE, rejected)
+    )
+
+
 def load_receipt_data_set(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the data set that stacks headers, lines and payments under one schema."""
-    load = FeedLoad(spark, source, output, (HEADERS, LINES, PAYMENTS))
+    load = FeedLoad.open(spark, source, output, (HEADERS, LINES, PAYMENTS))
     return load.replace(tables.RECEIPT_DATA_SET, _receipt_data_set)
 
 

@@ -1,6 +1,6 @@
 """Loads of the finance reports. Each replaces its table from all files in the report's folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tillhouse import tables
 from tillhouse.jobs.loading import write_with_quarantine
 from tillhouse.operators.schema import stack
+from tillhouse.scratch import Workspace
 from tillhouse.session import run_together
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources import reports
-from tillhouse.sources.landing import read_landing_folders, split_landing
+from tillhouse.sources.landing import read_landing_folders
+from tillhouse.sources.layout import Parsed
 from tillhouse.sources.reports import Report
 
 REPORT_TABLES = {
@@ -97,19 +99,19 @@ def refresh_finance_reports(
         raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
     chosen = [report for report in REPORT_TABLES if report.name in only or not only]
     warehouse = Warehouse(spark, output)
-    by_folder = split_landing(spark, source, [report.folder for report in chosen])
-    files = {report: by_folder[report.folder] for report in chosen}
-    run_together(spark, *[partial(_replace_table, warehouse, report, files[report]) for report in chosen])
-    return _load_counts(warehouse, files)
+    with Workspace(spark) as work:
+        parsed = read_reports(spark, source, chosen, work)
+        run_together(spark, *[partial(_replace_table, warehouse, *each) for each in zip(chosen, parsed)])
+    return _load_counts(warehouse, source, chosen)
 
 
 def _load_report(spark: SparkSession, source: str, output: str | None, report: Report) -> DataFrame:
-    return _replace_table(Warehouse(spark, output), report, read_landing_folders(spark, source, [report.folder]))
+    return _replace_table(Warehouse(spark, output), report, report.read(spark, source))
 
 
-def _replace_table(warehouse: Warehouse, report: Report, files: DataFrame) -> DataFrame:
+def _replace_table(warehouse: Warehouse, report: Report, parsed: Parsed) -> DataFrame:
     table = REPORT_TABLES[report]
-    rows, rejected = report.parse(files)
+    rows, rejected = parsed
     return write_with_quarantine(
         warehouse.spark,
         lambda: warehouse.replace(table, rows.drop(*_ORIGIN)),
@@ -121,13 +123,15 @@ def _quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame) -> Data
     return warehouse.replace(tables.rejected_lines_of(table), rejected.drop("landed_at"))
 
 
-def _load_counts(warehouse: Warehouse, files: Mapping[Report, DataFrame]) -> DataFrame:
+def _load_counts(warehouse: Warehouse, source: str, chosen: Sequence[Report]) -> DataFrame:
     """Count each report's files, and the rows that its table and its quarantine now hold."""
-    names = F.explode(F.lit([report.name for report in files])).alias("report")
-    marks = [warehouse.spark.range(1).select(names)]
-    for report, landed in files.items():
+    files = read_landing_folders(warehouse.spark, source, [report.folder for report in chosen])
+    marks = [
+        warehouse.spark.range(1).select(F.explode(F.lit([report.name for report in chosen])).alias("report")),
+        files.selectExpr("substring_index(path, '/', 1) AS report", "true AS files"),
+    ]
+    for report in chosen:
         table = REPORT_TABLES[report]
-        counted = (landed, warehouse.read(table), warehouse.read(tables.rejected_lines_of(table)))
-        for count, rows in zip(_COUNTS, counted):
-            marks.append(rows.selectExpr(f"'{report.name}' AS report", f"true AS {count}"))
+        for count, counted in (("loaded_rows", table), ("rejected_rows", tables.rejected_lines_of(table))):
+            marks.append(warehouse.read(counted).selectExpr(f"'{report.name}' AS report", f"true AS {count}"))
     return stack(marks).groupBy("report").agg(*[F.count(count).alias(count) for count in _COUNTS])

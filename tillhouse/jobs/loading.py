@@ -1,13 +1,15 @@
 """The steps that every load shares: keep what was rejected, and write the rest."""
 
 import dataclasses
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import run_together
+from tillhouse.sinks.progress import Progress
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import EXTRACT, Feed
 from tillhouse.sources.feeds import Feeds, open_feeds
@@ -23,6 +25,10 @@ class InvalidInput(Exception):
     """A strict load met a record that it cannot type."""
 
 
+class WouldErasePeriods(Exception):
+    """A load was asked to replace a whole table by only some extracts."""
+
+
 def is_strict(spark: SparkSession) -> bool:
     return spark.conf.get(STRICT_SETTING, "false").lower() == "true"
 
@@ -56,56 +62,108 @@ def replace_periods(warehouse: Warehouse, table: Table, rows: DataFrame, periods
 
 
 class FeedLoad:
-    """One run of a job that reads the feeds ``reads`` under ``source`` and writes under ``output``.
+    """One run of a job that reads the feeds ``reads`` and writes to ``warehouse``.
 
-    A table's quarantine is written as the table is: replaced, appended to, or replaced by period.
+    A table's quarantine is written as the table is: replaced, appended to, or replaced by period. Jobs with
+    several loads validate the feeds once, and pass all their invalid rows as ``rejected``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        output: str | None,
-        reads: Sequence[Feed],
-        extracts: Sequence[date] | None = None,
-    ):
-        self.spark = spark
-        self.feeds = open_feeds(spark, source, extracts)
-        self.warehouse = Warehouse(spark, output)
+    def __init__(self, feeds: Feeds, warehouse: Warehouse, reads: Sequence[Feed], rejected: DataFrame | None = None):
+        self.spark = feeds.spark
+        self.feeds = feeds
+        self.warehouse = warehouse
         self.reads = reads
+        self._all_rejected = rejected
+
+    @classmethod
+    def open(cls, spark: SparkSession, source: str, output: str | None, reads: Sequence[Feed]) -> Self:
+        return cls(open_feeds(spark, source), Warehouse(spark, output), reads)
 
     def replace(self, table: Table, plan: Plan) -> DataFrame:
+        self.refuse_to_shrink(table.name)
         return write_with_quarantine(
             self.spark,
             lambda: self.warehouse.replace(table, plan(self.feeds)),
-            lambda: self.warehouse.replace(rejected_rows_of(table), self._rejected()),
+            lambda: self.warehouse.replace(rejected_rows_of(table), self.rejected()),
         )
 
     def export(self, table: Table, plan: Plan) -> DataFrame:
+        self.refuse_to_shrink(f"exports/{table.name}")
         return write_with_quarantine(
             self.spark,
             lambda: self.warehouse.export(table, plan(self.feeds)),
-            lambda: self.warehouse.replace(rejected_rows_of(table), self._rejected()),
+            lambda: self.warehouse.replace(rejected_rows_of(table), self.rejected()),
         )
 
-    def append(self, table: Table, plan: Plan) -> DataFrame:
-        def quarantine() -> DataFrame:
-            rejected = self._rejected()
-            self.warehouse.append(rejected_rows_of(table), rejected)
-            return rejected
-
-        return write_with_quarantine(self.spark, lambda: self.warehouse.append(table, plan(self.feeds)), quarantine)
+    def append(self, table: Table, plan: Plan, run: object) -> DataFrame:
+        """Return the rows that ``run`` has added."""
+        return write_with_quarantine(
+            self.spark,
+            lambda: self.warehouse.append(table, plan(self.feeds), run),
+            lambda: self.warehouse.append(rejected_rows_of(table), self.rejected(), run),
+        )
 
     def replace_extracts(self, table: Table, plan: Plan) -> DataFrame:
+        """Build each chosen extract on its own, and return the rows of those extracts."""
         return write_with_quarantine(
             self.spark,
-            lambda: replace_periods(self.warehouse, table, plan(self.feeds), self.feeds.extracts),
+            lambda: replace_periods(self.warehouse, table, plan(self.feeds.per_extract()), self.feeds.extracts),
             lambda: self.quarantine_extracts(table),
         )
 
     def quarantine_extracts(self, table: Table) -> DataFrame:
         by_extract = dataclasses.replace(rejected_rows_of(table), partition_by=(EXTRACT,))
-        return replace_periods(self.warehouse, by_extract, self._rejected(), self.feeds.extracts)
+        return replace_periods(self.warehouse, by_extract, self.rejected(), self.feeds.extracts)
+
+    def rejected(self) -> DataFrame:
+        if self._all_rejected is None:
+            return self.feeds.rejected(*self.reads)
+        return self._all_rejected.where(F.col("feed").isin([feed.name for feed in self.reads]))
+
+    def refuse_to_shrink(self, folder: str) -> None:
+        """Fail before a table that is replaced whole would lose the extracts that were not chosen."""
+        is_partial = self.feeds.extracts is not None and any(feed.growing for feed in self.reads)
+        if is_partial and self.warehouse.has_rows(folder):
+            raise WouldErasePeriods(
+                f"replacing {folder} by some extracts would erase the others; load by period, or to another output"
+            )
+
+
+@dataclasses.dataclass(frozen=True)
+class Load:
+    """How one table is made: the ``plan`` of its rows, and the feeds that this ``reads``."""
+
+    name: str
+    table: Table
+    plan: Plan
+    reads: tuple[Feed, ...]
+
+    def replace(self, spark: SparkSession, source: str, output: str | None) -> DataFrame:
+        return FeedLoad.open(spark, source, output, self.reads).replace(self.table, self.plan)
+
+    def export(self, spark: SparkSession, source: str, output: str | None) -> DataFrame:
+        return FeedLoad.open(spark, source, output, self.reads).export(self.table, self.plan)
+
+
+def choose(loads: Iterable[Load], only: Sequence[str]) -> list[Load]:
+    """The ``loads`` that ``only`` names, or all of them if it is empty."""
+    by_name = {load.name: load for load in loads}
+    if unknown := set(only) - by_name.keys():
+        raise ValueError(f"unknown loads: {', '.join(sorted(unknown))}; choose from {', '.join(by_name)}")
+    return [load for name, load in by_name.items() if name in only or not only]
+
+
+def feeds_read_by(loads: Iterable[Load]) -> list[Feed]:
+    return list(dict.fromkeys(feed for load in loads for feed in load.reads))
+
 
-    def _rejected(self) -> DataFrame:
-        return self.feeds.rejected(*self.reads)
+def extract_progress(
+    warehouse: Warehouse, table: Table, inventory: Mapping[date, Mapping[str, int]], reads: Sequence[Feed]
+) -> Progress:
+    """The progress of ``table`` through the extracts that hold any of the feeds that it ``reads``."""
+    names = sorted(feed.name for feed in reads)
+    contents = {
+        extract: " ".join(f"{name}:{amounts[name]}" for name in names if name in amounts)
+        for extract, amounts in inventory.items()
+    }
+    return Progress(warehouse, table, "extracts", {extract: held for extract, held in contents.items() if held})

@@ -3,7 +3,7 @@
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import tables
@@ -92,10 +92,15 @@ def report_routes(inbox: DataFrame) -> DataFrame:
     )
 
 
+def delivery_name() -> Column:
+    """An extract file's name without the prefix that names its extract."""
+    return F.substr(file_name(), F.lit(len(_EXTRACT_PREFIX) + 1))
+
+
 def feed_file_catalog(spark: SparkSession, source: str, *, folder: str = "data_source_20191201/") -> DataFrame:
     """List an extract folder's files under their delivery names, with each one's feed and export time."""
     files = read_landing(spark, source).where(F.col("path").contains(folder))
-    target_name = F.substr(file_name(), F.lit(len(_EXTRACT_PREFIX) + 1))
+    target_name = delivery_name()
     feed, export_time = (F.nullif(F.regexp_extract(target_name, _EXPORT_NAME, n), F.lit("")) for n in (1, 2))
     return files.select(
         "file_id",

@@ -7,7 +7,6 @@ from tillhouse.jobs.loading import write_with_quarantine
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.delimited import parse_lines
 from tillhouse.sources.feed_layouts import TICKETS
-from tillhouse.sources.landing import EXTRACTS_FOLDER, read_landing_folders
 from tillhouse.sources.reexports import SEPARATOR, exported_lines
 
 
@@ -17,7 +16,7 @@ def load_distinct_ticket_lines(spark: SparkSession, source: str, output: str | N
     Lines are compared as delivered, before they are split, so those that differ in any field both stay.
     """
     warehouse, table = Warehouse(spark, output), tables.TICKET_RECORDS
-    lines = exported_lines(read_landing_folders(spark, source, [EXTRACTS_FOLDER]), TICKETS)
+    lines = exported_lines(spark, source, TICKETS)
     tickets = parse_lines(lines.select("line").distinct(), TICKETS, SEPARATOR).rows
     rejected = parse_lines(lines, TICKETS, SEPARATOR).rejected
     return write_with_quarantine(

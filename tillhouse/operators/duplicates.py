@@ -5,7 +5,7 @@ Groups are reduced with aggregates, which combine before the shuffle, so a hot k
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import filled, quoted
@@ -63,21 +63,14 @@ def bag_difference(left: DataFrame, right: DataFrame, left_copies: str, right_co
     return counted.where(F.col(left_copies) != F.col(right_copies))
 
 
-def fill_from_siblings(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *, skewed: bool = True
-) -> DataFrame:
+def fill_from_siblings(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Give a blank in each of ``columns`` the greatest non-blank value among rows with the same ``keys``.
 
-    The greatest values are aggregated and joined back, which is safe for any key. A caller that has
-    ruled out hot keys passes ``skewed=False`` and gets a window instead, which computes ``rows`` only once.
+    The greatest values are aggregated and joined back, which unlike a window is safe for a hot key.
     """
     greatest = {f"_greatest_{name}": F.max(filled(name)) for name in columns}
-    if skewed:
-        keyed = rows.withColumn("_siblings", F.struct(*keys))
-        per_key = keyed.groupBy("_siblings").agg(*[value.alias(name) for name, value in greatest.items()])
-        rows = keyed.join(splittable(per_key), "_siblings").drop("_siblings")
-    else:
-        siblings = Window.partitionBy(*keys)
-        rows = rows.withColumns({name: value.over(siblings) for name, value in greatest.items()})
+    keyed = rows.withColumn("_siblings", F.struct(*keys))
+    donors = keyed.where(F.coalesce(*map(filled, columns)).isNotNull())
+    per_key = donors.groupBy("_siblings").agg(*[value.alias(name) for name, value in greatest.items()])
     merged = {name: F.coalesce(filled(name), f"_greatest_{name}", name) for name in columns}
-    return rows.withColumns(merged).drop(*greatest)
+    return keyed.join(splittable(per_key), "_siblings", "left").withColumns(merged).drop("_siblings", *greatest)

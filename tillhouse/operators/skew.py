@@ -6,15 +6,14 @@ the other side of an outer join, nor either side of a full one. Salting covers t
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
 from tillhouse.operators.schema import stack
+from tillhouse.scratch import materialize_and_measure
 
 ROWS_PER_TASK_SETTING = "spark.tillhouse.hotKeyRows"
-# Bounds the list that is collected and broadcast. Smaller keys beyond it are joined unsalted.
-MOST_HOT_KEYS = 10_000
 # The rows that a probe expects to see of a key that is just hot.
 _PROBE_HITS = 200
 
@@ -36,26 +35,21 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.coalesce(2**31 - 1)
 
 
-def probe_sample(rows: DataFrame) -> DataFrame:
-    """Just enough of ``rows`` for ``probe_for_hot_keys`` to notice a hot key."""
-    return rows.sample(min(1.0, _PROBE_HITS / rows_per_task(rows.sparkSession)), seed=0)
+def is_probed(spark: SparkSession) -> Column:
+    """Picks just enough rows to notice a hot key."""
+    return F.rand(0) < _PROBE_HITS / rows_per_task(spark)
 
 
-def probe_for_hot_keys(samples: Mapping[str, DataFrame]) -> set[str]:
-    """The names of those probe samples in which a ``key`` is at least half way to being hot."""
-    if not samples:
-        return set()
-    keys = stack(sample.withColumn("name", F.lit(name)) for name, sample in samples.items())
-    hits = min(_PROBE_HITS, rows_per_task(keys.sparkSession)) / 2
-    crowded = keys.groupBy("name", "key").count().where(F.col("count") > hits)
-    return {row["name"] for row in crowded.select("name").distinct().collect()}
+def probe_hits(spark: SparkSession) -> float:
+    """The number of picked rows above which a key is half way to being hot."""
+    return min(_PROBE_HITS, rows_per_task(spark)) / 2
 
 
 def hot_keys(sides: Mapping[str, DataFrame]) -> DataFrame | None:
     """The hot keys of a join with their numbers of ``left`` and ``right`` parts, or None if there are none.
 
     ``sides`` maps ``left``, ``right`` or both to the key columns of that side. The count is exact: a side
-    with several parts is sure to have the key.
+    with several parts is sure to have the key. All hot keys are stored, so Spark knows whether to broadcast them.
     """
     keys = stack(
         rows.select(F.expr(_key_struct(rows.columns)).alias("key"), F.lit(side).alias("side"))
@@ -66,10 +60,9 @@ def hot_keys(sides: Mapping[str, DataFrame]) -> DataFrame | None:
         F.greatest(F.ceil(F.count_if(F.col("side") == side) / rows_per_task(spark)), F.lit(1)).alias(side)
         for side in ("left", "right")
     ]
-    cells = F.col("left") * F.col("right")
-    hot = keys.groupBy("key").agg(*parts).where(cells > 1).orderBy(cells.desc()).limit(MOST_HOT_KEYS)
-    found = hot.toArrow()
-    return spark.createDataFrame(found) if found.num_rows else None
+    hot = keys.groupBy("key").agg(*parts).where(F.col("left") * F.col("right") > 1)
+    stored, seen = materialize_and_measure(hot, keys=F.count("*"))
+    return stored if seen["keys"] else None
 
 
 def salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) -> DataFrame:
@@ -88,7 +81,7 @@ def salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, side: str) -> Dat
         other: f"if({has_key}, _other_part, -1)",
     }
     return (
-        rows.join(F.broadcast(grid), F.expr(f"{_key_struct(keys)} = _key AND {has_key}"), "left")
+        rows.join(grid, F.expr(f"{_key_struct(keys)} = _key AND {has_key}"), "left")
         .withColumn("_other_part", F.expr("explode(sequence(0L, coalesce(_other_parts, 1) - 1))"))
         .selectExpr(
             *map(quoted, rows.columns),

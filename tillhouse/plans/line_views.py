@@ -31,7 +31,7 @@ def detail_item_fact(spark: SparkSession, source: str) -> DataFrame:
 
 def detail_ticket_orders(spark: SparkSession, source: str) -> DataFrame:
     """Walk from receipt lines through their tickets to all order lines of those tickets."""
-    feeds = open_feeds(spark, source).joinable_to(LINES)
+    feeds = open_feeds(spark, source).joinable_to(LINES, HEADERS, TICKETS, ORDER_LINES)
     lines = feeds.valid(LINES, *LINE_KEY, *_LINE_MEASURES, "plu", "micros_transaction_number")
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS, "order_idx", "qty")
 
@@ -44,7 +44,7 @@ def detail_ticket_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def ticket_detail_right_join(spark: SparkSession, source: str) -> DataFrame:
     """Keep every receipt line and add its tickets, whose check number then replaces the line's."""
-    feeds = open_feeds(spark, source).joinable_to(LINES)
+    feeds = open_feeds(spark, source).joinable_to(LINES, TICKETS)
     tickets = feeds.valid(TICKETS, *TICKET_COLUMNS)
     lines = feeds.valid(LINES, *LINE_KEY, "plu", *_LINE_MEASURES, "micros_transaction_number")
     return merge_join(tickets, lines, RECEIPT, "right", matched="has_ticket", skewed=feeds.skewed(TICKETS))
@@ -52,10 +52,10 @@ def ticket_detail_right_join(spark: SparkSession, source: str) -> DataFrame:
 
 def net_price_check(spark: SparkSession, source: str) -> DataFrame:
     """Keep the pairs of receipt line and order line whose prices agree, or differ by an extra discount."""
-    feeds = open_feeds(spark, source).joinable_to(LINES)
+    feeds = open_feeds(spark, source).joinable_to(LINES, ORDER_LINES)
     tickets = feeds.valid(TICKETS, RECEIPT, *ORDER_KEY)
     order_lines = feeds.valid(ORDER_LINES, *ORDER_KEY, "plu", "pdisc", "dorder_upref", exact=["price"])
-    orders = ticket_orders(tickets, order_lines.where(is_filled("plu")), skewed=feeds.skewed(ORDER_LINES))
+    orders = ticket_orders(feeds, tickets, order_lines.where(is_filled("plu")))
     lines = feeds.valid(LINES, *LINE_KEY, "plu", "stdetail_extradisc_amt", exact=["stdetail_net_price"])
 
     pairs = price_top_ups(merge_join(lines, orders, [RECEIPT, "plu"], "inner"))

@@ -1,6 +1,6 @@
 """Orders: tickets, which tie an order to its receipt, joined with the lines sent to the bar."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import MATCHED, fill_unmatched, merge_join
 from tillhouse.sources.feed_layouts import ORDER_KEY, ORDER_LINES, RECEIPT, TICKETS
-from tillhouse.sources.feeds import open_feeds
+from tillhouse.sources.feeds import Feeds, open_feeds
 
 # The product code of a card top-up, the one sale for which nothing is ordered.
 TOP_UP_PLU = "SCCRM01"
@@ -31,23 +31,25 @@ def is_chargeable() -> Column:
 
 
 def ticket_orders(
-    tickets: DataFrame,
-    order_lines: DataFrame,
-    *,
-    defaults: Mapping[str, Any] | None = None,
-    within: Sequence[str] = (),
-    skewed: bool = False,
+    feeds: Feeds, tickets: DataFrame, order_lines: DataFrame, defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Tickets with their chargeable order lines.
 
     A ticket without any order line is a top-up: it gets that product code and the further ``defaults``.
-    A ticket whose lines are all free disappears. ``within`` names further columns that must agree.
+    A ticket whose lines are all free disappears.
     """
-    joined = merge_join(tickets, order_lines, [*ORDER_KEY, *within], matched=MATCHED, skewed=skewed)
+    joined = merge_join(tickets, order_lines, feeds.key(*ORDER_KEY), matched=MATCHED, skewed=feeds.skewed(ORDER_LINES))
     kept = joined.where(~F.col(MATCHED) | is_chargeable())
     return fill_unmatched(kept, {"plu": TOP_UP_PLU, **(defaults or {})}).drop(MATCHED)
 
 
+def without_free_details(order_lines: DataFrame) -> DataFrame:
+    """Empty all but the key of free lines before they are shuffled. ``ticket_orders`` asks only if they exist."""
+    marked = order_lines.withColumn("_charged", is_chargeable())
+    details = {name: F.when(F.col("_charged"), F.col(name)) for name in ORDERED_ITEM_COLUMNS}
+    return marked.withColumns(details).drop("_charged")
+
+
 def price_top_ups(lines: DataFrame) -> DataFrame:
     """A top-up has no order price, so its receipt line's net price stands in."""
     is_top_up = F.col("plu") == TOP_UP_PLU

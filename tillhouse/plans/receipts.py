@@ -1,7 +1,5 @@
 """What the other feeds say about a receipt: its header, service type, payments and staff discounts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import calendar_names, with_calendar
@@ -45,35 +43,29 @@ def numbered_service_types(feeds: Feeds, *columns: str) -> DataFrame:
     return feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS, *columns).where(is_filled(RECEIPT))
 
 
-def with_till_actions(
-    feeds: Feeds, service_types: DataFrame, *, distinct: bool = False, within: Sequence[str] = ()
-) -> DataFrame:
+def with_till_actions(feeds: Feeds, service_types: DataFrame, *, distinct: bool = False) -> DataFrame:
     """Service types with each till action of their receipt, except actions of no kind.
 
     With ``distinct`` both sides lose their repeats before the join, so that copies never multiply.
     """
-    actions = feeds.valid(TILL_ACTIONS, *TILL_ACTION_COLUMNS, *within)
+    actions = feeds.valid(TILL_ACTIONS, *TILL_ACTION_COLUMNS)
     if distinct:
         service_types, actions = service_types.distinct(), actions.distinct()
-    joined = merge_join(
-        service_types, actions, [RECEIPT, *within], matched=MATCHED, skewed=feeds.skewed(TILL_ACTIONS)
-    )
+    joined = merge_join(service_types, actions, feeds.key(RECEIPT), matched=MATCHED, skewed=feeds.skewed(TILL_ACTIONS))
     return drop_blank_matches(joined, "type_trans").drop(MATCHED)
 
 
-def join_service(
-    feeds: Feeds, rows: DataFrame, service: DataFrame, *, typed_only: bool = False, within: Sequence[str] = ()
-) -> DataFrame:
+def join_service(feeds: Feeds, rows: DataFrame, service: DataFrame, *, typed_only: bool = False) -> DataFrame:
     """Add the result of ``with_till_actions`` to ``rows``; ``typed_only`` drops matches of a blank type."""
     skewed = feeds.skewed(SERVICE_TYPES, TILL_ACTIONS)
-    joined = merge_join(rows, splittable(service), [RECEIPT, *within], matched=MATCHED, skewed=skewed)
+    joined = merge_join(rows, splittable(service), feeds.key(RECEIPT), matched=MATCHED, skewed=skewed)
     return (drop_blank_matches(joined, "dtype") if typed_only else joined).drop(MATCHED)
 
 
-def join_discounts(feeds: Feeds, rows: DataFrame, discounts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def join_discounts(feeds: Feeds, rows: DataFrame, discounts: DataFrame) -> DataFrame:
     """Add the staff discounts of each row's product; ``part_disc`` tells whether there was one."""
     skewed = feeds.skewed(STAFF_DISCOUNTS)
-    return merge_join(rows, discounts, [*DISCOUNT_KEY, *within], matched="part_disc", skewed=skewed)
+    return merge_join(rows, discounts, feeds.key(*DISCOUNT_KEY), matched="part_disc", skewed=skewed)
 
 
 def label_payments(payments: DataFrame, feeds: Feeds) -> DataFrame:
@@ -95,9 +87,10 @@ def transaction_fact(feeds: Feeds) -> DataFrame:
 
 def service_type_fact(feeds: Feeds) -> DataFrame:
     """The distinct combinations of service type, till action and branch of each receipt."""
+    feeds.probe(TILL_ACTIONS, HEADERS)
     service = with_till_actions(feeds, numbered_service_types(feeds), distinct=True).drop("datetime_trans")
     headers = branch_headers(feeds).distinct()
-    return merge_join(service, headers, RECEIPT, skewed=feeds.skewed(HEADERS)).distinct()
+    return merge_join(service, headers, feeds.key(RECEIPT), skewed=feeds.skewed(HEADERS)).distinct()
 
 
 def transaction_branch_dimension(spark: SparkSession, source: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tillhouse.plans.orders import (
     TICKET_COLUMNS,
     price_top_ups,
     ticket_orders,
+    without_free_details,
     zero_free_modifiers,
 )
 from tillhouse.plans.receipts import (
@@ -30,6 +31,7 @@ from tillhouse.plans.receipts import (
     with_header_calendar,
     with_till_actions,
 )
+from tillhouse.scratch import materialize
 from tillhouse.sources.feed_layouts import (
     BRANCHES,
     HEADERS,
@@ -49,23 +51,20 @@ LINE_KEY = (RECEIPT, "stdetail_seq")
 _NO_ORDER_TEXT = {"dorder_ordertxt": "", "dorder_upref": ""}
 
 
-def sales_detail_fact(feeds: Feeds, within: Sequence[str] = (), exact: Sequence[str] = ()) -> DataFrame:
+def sales_detail_fact(feeds: Feeds, exact: Sequence[str] = ()) -> DataFrame:
     """The main sales fact.
 
     Rows are distinct together with the arrival date of their order, which is then dropped; an order that
-    arrived on two days so shows twice. Rows join only if they agree in the columns ``within``. The line
-    amounts named in ``exact`` are returned as decimals.
+    arrived on two days so shows twice. The line amounts named in ``exact`` are returned as decimals.
     """
     feeds = around_lines(feeds)
-    lines = dated_lines(feeds, within, exact)
-    tickets = feeds.valid(TICKETS, *TICKET_COLUMNS, *within)
-    order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS, *within)
-    service = with_till_actions(feeds, numbered_service_types(feeds, *within), distinct=True, within=within)
-    discounts = feeds.valid(STAFF_DISCOUNTS, *DISCOUNT_COLUMNS, *within).distinct()
-
-    fact = _join_orders(feeds, lines, tickets, order_lines, within=within)
-    fact = join_service(feeds, fact, service, within=within)
-    fact = join_discounts(feeds, fact, discounts, within)
+    tickets = feeds.valid(TICKETS, *TICKET_COLUMNS)
+    order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS)
+    service = with_till_actions(feeds, numbered_service_types(feeds), distinct=True)
+    discounts = feeds.valid(STAFF_DISCOUNTS, *DISCOUNT_COLUMNS).distinct()
+
+    fact = _join_orders(feeds, dated_lines(feeds, exact), tickets, order_lines)
+    fact = join_discounts(feeds, join_service(feeds, fact, service), discounts)
     return with_header_calendar(fact.distinct().drop("dorder_receiveon"))
 
 
@@ -95,10 +94,9 @@ def sales_detail_fact_merged(feeds: Feeds) -> DataFrame:
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS).where(is_filled("plu"))
     top_up = {**_NO_ORDER_TEXT, "pdisc": 0, "price": 0, "dorder_receiveon": F.col("receiveon")}
     service = with_till_actions(feeds, feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS), distinct=True)
-    skewed = feeds.skewed(LINES, HEADERS, TICKETS, ORDER_LINES)
 
     fact = price_top_ups(_join_orders(feeds, dated_lines(feeds), tickets, order_lines, top_up))
-    fact = fill_from_siblings(fact, LINE_KEY, ["dorder_upref", "dorder_ordertxt"], skewed=skewed)
+    fact = fill_from_siblings(materialize(fact), feeds.key(*LINE_KEY), ["dorder_upref", "dorder_ordertxt"])
     fact = join_service(feeds, zero_free_modifiers(fact).drop("price"), service, typed_only=True)
     fact = join_discounts(feeds, fact, _discounts_by_day(feeds).distinct())
     return with_header_calendar(fact.distinct())
@@ -106,21 +104,16 @@ def sales_detail_fact_merged(feeds: Feeds) -> DataFrame:
 
 def around_lines(feeds: Feeds) -> Feeds:
     """The feeds of a fact that joins all of them to the receipt lines, probed together for hot keys."""
-    feeds = feeds.joinable_to(LINES)
-    feeds.probe(*SALES_FEEDS)
-    return feeds
+    return feeds.joinable_to(LINES, *SALES_FEEDS)
 
 
-def dated_lines(feeds: Feeds, within: Sequence[str] = (), exact: Sequence[str] = ()) -> DataFrame:
+def dated_lines(feeds: Feeds, exact: Sequence[str] = ()) -> DataFrame:
     """Receipt lines with each distinct date and branch that their headers give, for a fact that ends distinct.
 
-    Repeated lines are normally left to that last step. If a receipt is hot they are removed first.
+    Repeated lines are left to that last step. They are the kept side of every join, which Spark can split.
     """
-    lines = feeds.valid(LINES, *LINES.columns, *within, exact=exact)
-    if feeds.skewed(LINES):
-        lines = lines.distinct()
-    headers = branch_headers(feeds, "st_transaction_date", *within).distinct()
-    return merge_join(lines, headers, [RECEIPT, *within], skewed=feeds.skewed(HEADERS))
+    headers = branch_headers(feeds, "st_transaction_date").distinct()
+    return merge_join(feeds.valid(LINES, exact=exact), headers, feeds.key(RECEIPT), skewed=feeds.skewed(HEADERS))
 
 
 def _join_orders(
@@ -129,18 +122,10 @@ def _join_orders(
     tickets: DataFrame,
     order_lines: DataFrame,
     defaults: Mapping[str, Any] | None = None,
-    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add to receipt lines the orders of the same product on the same receipt."""
-    skewed = feeds.skewed(TICKETS, ORDER_LINES)
-    orders = ticket_orders(
-        tickets.distinct(),
-        order_lines.distinct(),
-        defaults=defaults,
-        within=within,
-        skewed=feeds.skewed(ORDER_LINES),
-    )
-    return merge_join(lines, orders, [RECEIPT, "plu", *within], skewed=skewed)
+    orders = ticket_orders(feeds, tickets.distinct(), without_free_details(order_lines).distinct(), defaults)
+    return merge_join(lines, orders, feeds.key(RECEIPT, "plu"), skewed=feeds.skewed(TICKETS, ORDER_LINES))
 
 
 def _discounts_by_day(feeds: Feeds) -> DataFrame:

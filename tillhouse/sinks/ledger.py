@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.duplicates import greatest_per_key
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.scratch import Workspace
 from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT
@@ -30,13 +32,15 @@ class HeaderLedger(StepLog):
     def merge(self, step: int, raw_headers: DataFrame, history: Sequence[int]) -> DataFrame:
         """Store as ``step``, and return, each receipt's best header, unless ``history`` has a later one.
 
-        Only three columns of the history are read. A header that ties with a stored one is kept beside it.
+        Only three columns of the history are read, and only the incoming receipts' entries are shuffled. A header
+        that ties with a stored one is kept beside it.
         """
         incoming = current_versions(raw_headers, HEADERS, list(HEADERS.fields))
-        stored = self.read(history).groupBy(RECEIPT)
-        stored = stored.agg(F.max("received_at").alias("stored_at"), F.min("first_step").alias("first_step"))
-        accepted = incoming.join(stored, RECEIPT, "left").where("stored_at IS NULL OR received_at >= stored_at")
-        return self.write(step, accepted.drop("stored_at").fillna({"first_step": step}))
+        with Workspace(self.spark) as work:
+            stored = KeyFilter(raw_headers, [RECEIPT], work).passing(self.read(history)).groupBy(RECEIPT)
+            stored = stored.agg(F.max("received_at").alias("stored_at"), F.min("first_step").alias("first_step"))
+            accepted = incoming.join(stored, RECEIPT, "left").where("stored_at IS NULL OR received_at >= stored_at")
+            return self.write(step, accepted.drop("stored_at").fillna({"first_step": step}))
 
 
 def latest_versions(entries: DataFrame) -> DataFrame:

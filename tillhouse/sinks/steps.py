@@ -1,11 +1,14 @@
 """Tables that grow one step at a time, where a step is an extract or a micro-batch."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.operators.schema import conform, no_rows
+from tillhouse.scratch import Workspace
 from tillhouse.sinks.warehouse import Table, Warehouse
 
 _PREFIX = "step="
@@ -43,3 +46,25 @@ class StepLog:
 
     def _folder(self, step: int | str) -> str:
         return storage.join(self.location, f"{_PREFIX}{step}")
+
+
+class DayLog:
+    """As ``StepLog``, but partitioned first by the date column ``day``, so that a step lists only the days it needs."""
+
+    def __init__(self, warehouse: Warehouse, name: str, ddl: str, day: str):
+        self.spark, self.day = warehouse.spark, day
+        self.schema = Table(name, ddl).schema
+        self.location = warehouse.claim(name)
+
+    def write(self, step: int, rows: DataFrame) -> list[date]:
+        """Store one step, and return the days that it has rows of."""
+        with Workspace(self.spark) as work:
+            stored = work.store(conform(rows, self.schema)).withColumn("step", F.lit(step))
+            writer = stored.hint("rebalance", self.day).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.location, "overwrite", [self.day, "step"])
+            return [day for (day,) in stored.select(self.day).distinct().collect()]
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """All rows of the given stored ``days``, each with its ``step``."""
+        folders = [storage.join(self.location, f"{self.day}={day}") for day in days]
+        return self.spark.read.schema(self.schema).option("basePath", self.location).parquet(*folders)

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
@@ -20,18 +21,24 @@ _EXPORT_OPTIONS = {
 }
 EXPORT_COMPRESSION_SETTING = "spark.tillhouse.exportCompression"
 
+# Folder levels that are not columns of a table: the run that appended the rows, and the single partition of a
+# table that has no others.
+_RUN, _EDITION = "run", "edition"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's folder name, its columns as DDL, and the columns that it is partitioned by.
 
-    A ``sparse`` table gets a few rows from each of many tasks; they are gathered into full-sized files.
+    A ``sparse`` table gets a few rows from each of many tasks; they are gathered into full-sized files. An
+    ``appended`` one keeps the rows of each run apart, so that a retry can take the place of its first attempt.
     """
 
     name: str
     ddl: str
     partition_by: tuple[str, ...] = ()
     sparse: bool = False
+    appended: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -41,6 +48,11 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def levels(self) -> list[str]:
+        """The partition folders between the table's own and its files."""
+        return [*([_RUN] if self.appended else []), *(self.partition_by or [_EDITION])]
+
 
 class ForeignFolder(Exception):
     """A table's folder is already there, but no job of this library created it."""
@@ -50,7 +62,8 @@ class Warehouse:
     """The tables under ``location``; without one, under a scratch folder that ends with the application.
 
     Every write first checks the rows against the table's declared schema, creates the table if needed,
-    and returns the table as it is afterwards.
+    and returns the table as it is afterwards. It is a dynamic partition overwrite: Spark writes beside the table
+    and switches the partitions only once every task has succeeded, so a failed write changes nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -71,54 +84,63 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it has not been written yet."""
-        if not storage.exists(self.spark, self.path(table.name)):
-            return no_rows(self.spark, table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table.name))
-        return rows.selectExpr(*map(quoted, table.columns))
+        return self._read(table, self.path(table.name))
+
+    def has_rows(self, *names: str) -> bool:
+        """Whether rows were ever written to the table or export in this folder."""
+        return storage.matches_any(self.spark, self.path(*names, "*=*"))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        writer = _writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.parquet(self.claim(table.name), mode="overwrite")
+        self._overwrite(table, rows, self.claim(table.name), ["*"])
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        _writer(table, rows).parquet(self.claim(table.name), mode="append")
-        return self.read(table)
+    def append(self, table: Table, rows: DataFrame, run: object) -> DataFrame:
+        """Add ``rows`` in place of any that this ``run`` has added before, and return only those, as stored."""
+        folder = storage.join(self.claim(table.name), f"{_RUN}={run}")
+        self._overwrite(table, rows, folder, ["*"])
+        return self._read(table, folder)
 
     def replace_partitions(self, table: Table, rows: DataFrame, covering: Sequence[object] = ()) -> DataFrame:
         """Replace the partitions that ``rows`` fall in and leave the others alone.
 
         A partition named in ``covering`` is replaced, by no rows, even if none fall in it.
         """
-        column = table.partition_by[0]
-        folders = [self.path(table.name, f"{column}={value}") for value in covering]
-        old_files = {folder: self._files(folder) for folder in folders}
-        writer = _writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.claim(table.name), mode="overwrite")
-        for folder, files in old_files.items():
-            if files and files == self._files(folder):
-                no_rows(self.spark, table.schema).drop(column).write.parquet(folder, mode="overwrite")
+        self._overwrite(table, rows, self.claim(table.name), covering)
         return self.read(table)
 
     def export(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's text export: one JSON record per line, from which nulls are left out."""
-        conform(rows, table.schema).write.options(**_EXPORT_OPTIONS).json(
-            self.claim("exports", table.name),
-            mode="overwrite",
-            compression=self.spark.conf.get(EXPORT_COMPRESSION_SETTING, "gzip"),
-        )
+        options = {**_EXPORT_OPTIONS, "compression": self.spark.conf.get(EXPORT_COMPRESSION_SETTING, "gzip")}
+        self._overwrite(table, rows, self.claim("exports", table.name), ["*"], "json", **options)
         return self.read_export(table)
 
     def read_export(self, table: Table) -> DataFrame:
         """The records of the table's text export. A damaged one fails the read."""
-        return self.spark.read.json(self.path("exports", table.name), table.schema, mode="FAILFAST")
+        records = self.spark.read.json(self.path("exports", table.name), table.schema, mode="FAILFAST")
+        return records.selectExpr(*map(quoted, table.columns))
+
+    def _read(self, table: Table, folder: str) -> DataFrame:
+        if not storage.exists(self.spark, folder):
+            return no_rows(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(folder).selectExpr(*map(quoted, table.columns))
+
+    def _overwrite(
+        self, table: Table, rows: DataFrame, folder: str, covering: Sequence[object], form: str = "parquet", **options
+    ) -> None:
+        rows = conform(rows, table.schema)
+        if table.sparse:
+            rows = rows.hint("rebalance", *table.partition_by)
+        if not table.partition_by:
+            rows = rows.withColumn(_EDITION, F.lit("current"))
+        first, *deeper = levels = table.partition_by or [_EDITION]
+
+        patterns = [storage.join(folder, f"{first}={value}", *(f"{name}=*" for name in deeper)) for value in covering]
+        covered = {found: self._files(found) for pattern in patterns for found in storage.glob(self.spark, pattern)}
+        rows.write.options(partitionOverwriteMode="dynamic", **options).save(folder, form, "overwrite", levels)
+        for partition, files in covered.items():
+            if files == self._files(partition):
+                nothing = no_rows(self.spark, table.schema).drop(*levels)
+                nothing.write.options(**options).save(partition, form, "overwrite")
 
     def _files(self, folder: str) -> list[str]:
         return storage.glob(self.spark, storage.join(folder, "part-*"))
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    rows = conform(rows, table.schema)
-    if table.sparse:
-        rows = rows.hint("rebalance", *table.partition_by)
-    return rows.write.partitionBy(*table.partition_by)

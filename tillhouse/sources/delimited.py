@@ -1,9 +1,11 @@
 """Delimited text without quoting: fields are found by position, and line 1 of every file is a header."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,20 +13,29 @@ from tillhouse.functions.text import decoded, quoted
 from tillhouse.operators.columns import with_computed
 from tillhouse.sources.layout import Layout, Parsed
 
-# Two Unicode noncharacters: a separator that no line holds.
-_NO_SEPARATOR = "\ufffe\uffff"
 
+def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Text files for ``text_data_lines``. A filter on their ``_metadata`` skips files without opening them."""
+    return reader.text(paths, lineSep="\n")
 
-def read_data_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """``file_name`` and ``line`` for the data lines of text files of any size.
 
-    The CSV reader is used for whole lines because, unlike the text reader, it skips the header of a file
-    that is split among many tasks.
+def text_data_lines(text: DataFrame, *origin: Column | str, numbered: bool = False) -> DataFrame:
+    """The ``origin`` columns, ``dropped_bytes`` and ``line`` for the data lines of files of any size.
+
+    Many tasks share a large file, each reading a split of it. The header is the first line of the first split.
+    With ``numbered`` there is also a ``line_no``, for which the lines of all splits but a file's last are counted.
     """
-    options = {"sep": _NO_SEPARATOR, "lineSep": "\n", "quote": "", "header": True}
-    lines = reader.schema("line string").options(**options).csv(paths)
-    text = F.expr(rf"trim(TRAILING '\r' FROM {decoded('line')})")
-    return with_computed(lines.select("_metadata.file_name", "line"), "line", text).where("line <> ''")
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    lines = text.select(*origin, split, "value").withColumn("line_no", _place_in_split(F.xxhash64("split")))
+    lines = lines.where("line_no > 1 OR split.file_block_start > 0")
+    lines = _numbered_in_file(lines, text) if numbered else lines.drop("line_no")
+    lines = with_computed(lines, "text", F.expr(decoded("value"))).withColumns(
+        {
+            "dropped_bytes": F.expr("bigint(octet_length(value) - octet_length(text))"),
+            "line": F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"),
+        }
+    )
+    return lines.where(r"text NOT IN ('', '\r')").drop("split", "value", "text")
 
 
 def data_lines(files: DataFrame) -> DataFrame:
@@ -67,11 +78,17 @@ def diagnose_lines(lines: DataFrame, layout: Layout, separator: str) -> DataFram
 def parse_lines(lines: DataFrame, layout: Layout, separator: str, exact: Sequence[str] = ()) -> Parsed:
     """Type the valid lines and diagnose the others. Both keep the columns that say where a line is from."""
     is_valid = F.col("line").rlike(layout.line_pattern(separator))
-    origin = [name for name in lines.columns if name != "line"]
-    raw = split_fields(lines.where(is_valid), layout, separator)
+    return parse_sorted_lines(lines.where(is_valid), lines.where(~is_valid), layout, separator, exact)
+
+
+def parse_sorted_lines(
+    valid: DataFrame, invalid: DataFrame, layout: Layout, separator: str, exact: Sequence[str] = ()
+) -> Parsed:
+    """As ``parse_lines``, for lines that have already been checked."""
+    origin = [name for name in valid.columns if name != "line"]
     return Parsed(
-        rows=layout.typed(raw, [*origin, *layout.columns], exact),
-        rejected=diagnose_lines(lines.where(~is_valid), layout, separator),
+        rows=layout.typed(split_fields(valid, layout, separator), [*origin, *layout.columns], exact),
+        rejected=diagnose_lines(invalid, layout, separator),
     )
 
 
@@ -79,3 +96,34 @@ def _numbered(files: DataFrame, lines: str) -> DataFrame:
     origin = [quoted(name) for name in files.columns if name != "content"]
     exploded = files.selectExpr(*origin, f"posexplode({lines}) AS (position, line)").where("position > 0")
     return exploded.selectExpr(*origin, "CAST(position + 1 AS bigint) AS line_no", "line")
+
+
+def _place_in_split(split: Column) -> Column:
+    """Number a task's rows from 1, anew whenever ``split`` changes.
+
+    Spark's text reader tells no row its place, and a window would shuffle the text and cannot run in a stream.
+    Only the split's hash is passed to Python.
+    """
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, so_far = None, 0
+        for batch in batches:
+            keys, places = batch.to_numpy(), []
+            for run in np.split(keys, np.flatnonzero(keys[1:] != keys[:-1]) + 1):
+                before = so_far if run[0] == current else 0
+                current, so_far = run[0], before + len(run)
+                places.append(np.arange(before, so_far) + 1)
+            yield pa.array(np.concatenate(places))
+
+    return F.arrow_udf(count, "long").asNondeterministic()(split)
+
+
+def _numbered_in_file(lines: DataFrame, text: DataFrame) -> DataFrame:
+    """Add to each ``line_no`` the lines of the file's earlier splits."""
+    end = "_metadata.file_block_start + _metadata.file_block_length"
+    inner = text.where(f"{end} < _metadata.file_size").selectExpr("_metadata.file_path", f"{end} AS file_block_start")
+    so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    before = inner.groupBy(inner.columns).count().select(F.struct(*inner.columns).alias("split"), so_far.alias("before"))
+    unknown = "if(split.file_block_start = 0, 0, raise_error('a file was split in two ways; run the job again'))"
+    numbered = lines.join(before, "split", "left").withColumn("line_no", F.expr(f"line_no + coalesce(before, {unknown})"))
+    return numbered.drop("before")

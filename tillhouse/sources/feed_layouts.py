@@ -1,5 +1,6 @@
 """The point-of-sale feeds and masters: their fields in file order, with the type of each."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from tillhouse.functions.fields import (
@@ -278,3 +279,15 @@ ITEMS = Feed(
 )
 
 GROWING_FEEDS = (HEADERS, LINES, PAYMENTS, TICKETS, ORDER_LINES, SERVICE_TYPES, TILL_ACTIONS, STAFF_DISCOUNTS)
+ALL_FEEDS = (*GROWING_FEEDS, BRANCHES, PAYMENT_TYPES, PRICE_LIST)
+
+
+def by_feed(assignments: Iterable[str]) -> dict[Feed, str]:
+    """Read texts of the form ``<feed name>=<value>``."""
+    feeds, values = {feed.name: feed for feed in ALL_FEEDS}, {}
+    for assignment in assignments:
+        name, _, value = assignment.partition("=")
+        if name not in feeds or not value:
+            raise ValueError(f"{assignment!r} is not FEED=VALUE with one of the feeds {', '.join(feeds)}")
+        values[feeds[name]] = value
+    return values

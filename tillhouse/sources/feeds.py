@@ -1,11 +1,14 @@
 """Readers of the feeds, from Parquet tables or from the tills' pipe-delimited extract files."""
 
 import copy
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
@@ -13,15 +16,18 @@ from tillhouse.functions.text import is_filled, quoted
 from tillhouse.operators import skew
 from tillhouse.operators.duplicates import greatest_per_key
 from tillhouse.operators.schema import stack
+from tillhouse.scratch import materialize
 from tillhouse.session import apply_defaults
 from tillhouse.sources.arrivals import stream_parquet, stream_reader
-from tillhouse.sources.delimited import read_data_lines, split_fields
+from tillhouse.sources.delimited import read_text, split_fields, text_data_lines
 from tillhouse.sources.feed_layouts import EXTRACT, RECEIPT, Feed
 from tillhouse.sources.landing import EXTRACTS_FOLDER
 
 EXTRACTS_SETTING = "spark.tillhouse.extracts"
-# Even compressed, the feeds take more than this for a row, so a small feed cannot have many rows.
-_LEAST_BYTES_PER_ROW = 8
+PATH_SETTING = "spark.tillhouse.path.{}"
+
+# Given a growing feed and its typed rows, returns them under the extracts in which they should count.
+Regroup = Callable[[Feed, DataFrame], DataFrame]
 
 
 class Feeds(ABC):
@@ -33,149 +39,229 @@ class Feeds(ABC):
     def __init__(
         self, spark: SparkSession, location: str, extracts: Sequence[date] | None = None, streaming: bool = False
     ):
+        if streaming and extracts is not None:
+            raise ValueError("a stream reads each file once, so choosing extracts would lose the others for good")
         apply_defaults(spark)
         self.spark = spark
         self.location = location
         self.extracts = extracts
         self.streaming = streaming
+        self._within: list[str] = []
+        self._regroup: Regroup | None = None
         self._numbered_only = False
-        self._skewed: dict[str, bool] = {}
+        self._probed: dict[str, Row | None] = {}
 
     @abstractmethod
     def raw(self, feed: Feed) -> DataFrame:
         """Every row as delivered: the fields as text and, for a growing feed, the extract date."""
 
-    @abstractmethod
-    def size_in_bytes(self, feed: Feed) -> int:
-        """How much storage the feed takes."""
-
     @abstractmethod
     def _rejected(self, feed: Feed) -> DataFrame:
         """The invalid rows of one feed."""
 
+    @abstractmethod
+    def _amounts(self, feed: Feed) -> DataFrame:
+        """Rows of ``extract_date`` and ``amount``, whose sum grows with every delivery to that extract."""
+
     def valid(self, feed: Feed, *columns: str, exact: Sequence[str] = ()) -> DataFrame:
         """The typed ``columns`` of the rows whose fields all parse. Repeats and old versions stay."""
-        return feed.typed(self._relevant(feed).where(feed.is_valid), columns, exact)
+        rows = feed.typed(self._relevant(feed).where(feed.is_valid), self._columns(feed, columns), exact)
+        return self._regroup(feed, rows) if self._regroup and feed.growing else rows
 
     def current(self, feed: Feed, *columns: str, exact: Sequence[str] = ()) -> DataFrame:
         """The typed ``columns`` of the one version that counts of each valid row."""
-        columns = columns or feed.columns
-        return feed.typed(current_versions(self.raw(feed), feed, [*columns, *exact]), columns, exact)
+        columns = self._columns(feed, columns)
+        return feed.typed(current_versions(self.raw(feed), feed, [*columns, *exact], self._within), columns, exact)
 
     def rejected(self, *feeds: Feed) -> DataFrame:
         """The invalid rows of ``feeds``, each with the first field that fails."""
         return stack(self._rejected(feed) for feed in feeds)
 
-    def joinable_to(self, feed: Feed) -> "Feeds":
-        """These feeds for a plan that joins the others to the receipts of ``feed``.
+    def inventory(self, *feeds: Feed) -> dict[date, dict[str, int]]:
+        """For each extract, in order, how much it holds of those of ``feeds`` that it has. There are three a month."""
+        amounts = stack(self._amounts(feed).withColumn("feed", F.lit(feed.name)) for feed in set(feeds) if feed.growing)
+        extracts = defaultdict(dict)
+        for extract, name, amount in amounts.groupBy(EXTRACT, "feed").sum("amount").collect():
+            if extract is None:
+                raise ValueError(f"some rows of {name} belong to no extract")
+            extracts[extract][name] = amount
+        return dict(sorted(extracts.items()))
+
+    def per_extract(self, regroup: Regroup | None = None) -> Self:
+        """These feeds such that a plan treats every extract on its own: rows keep their extract, as part of ``key``."""
+        separate = copy.copy(self)
+        separate._within, separate._regroup = [EXTRACT], regroup
+        return separate
+
+    def key(self, *columns: str) -> list[str]:
+        """The columns on which two growing feeds are joined by ``columns``."""
+        return [*columns, *self._within]
+
+    def joinable_to(self, feed: Feed, *others: Feed) -> Self:
+        """These feeds for a plan that joins the ``others`` to the receipts of ``feed``. Probes them all.
 
         The empty receipt number is one enormous key. Unless ``feed`` has it too, it matches nothing, and its
         rows are left out before they are shuffled or joined with each other.
         """
-        if not self.raw(feed).where(f"{feed.value(RECEIPT)} = ''").isEmpty():
-            return self
+        self.probe(feed, *others)
         narrowed = copy.copy(self)
-        narrowed._numbered_only, narrowed._skewed = True, {}
+        narrowed._numbered_only = not self._found(feed, "has_blank")
         return narrowed
 
     def skewed(self, *feeds: Feed) -> bool:
         """Whether a join key of one of ``feeds`` may hold more rows than one task should get."""
         self.probe(*feeds)
-        return any(self._skewed.get(feed.name, False) for feed in feeds)
+        return any(self._found(feed, "hot_if_numbered" if self._drops_blanks(feed) else "hot") for feed in feeds)
 
     def probe(self, *feeds: Feed) -> None:
-        """Look for hot keys in the key columns of ``feeds``, in one job. Small and known feeds are not read."""
-        unknown = [feed for feed in feeds if feed.growing and feed.name not in self._skewed]
-        least_bytes = skew.rows_per_task(self.spark) * _LEAST_BYTES_PER_ROW
-        samples = {
-            feed.name: stack(self._key_sample(feed, key) for key in feed.join_keys)
-            for feed in unknown
-            if self.size_in_bytes(feed) > least_bytes
-        }
-        crowded = skew.probe_for_hot_keys(samples)
-        self._skewed |= {feed.name: feed.name in crowded for feed in unknown}
+        """Look for hot keys and empty receipt numbers in one scan of the key columns of feeds not yet probed."""
+        unknown = {feed for feed in feeds if feed.growing and feed.name not in self._probed}
+        if not unknown:
+            return
+        keys = stack(map(self._key_sample, unknown)).groupBy("feed", "key")
+        hits = skew.probe_hits(self.spark)
+        found = keys.agg(
+            F.expr("any(blank) AS has_blank"),
+            F.expr(f"count_if(sampled) > {hits} AS hot"),
+            F.expr(f"count_if(sampled AND NOT blank) > {hits} AS hot_if_numbered"),
+        )
+        found = found.groupBy("feed").agg(*[F.max(name).alias(name) for name in found.columns[2:]]).collect()
+        self._probed.update({feed.name: None for feed in unknown} | {row.feed: row for row in found})
+
+    def _found(self, feed: Feed, finding: str) -> bool:
+        findings = self._probed.get(feed.name)
+        return bool(findings and findings[finding])
+
+    def _key_sample(self, feed: Feed) -> DataFrame:
+        blank = f"{feed.value(RECEIPT)} = ''" if RECEIPT in feed.fields else "false"
+        hashes = ", ".join(f"xxhash64({', '.join(map(feed.value, key))})" for key in feed.join_keys)
+        marked = self.raw(feed).withColumns({"sampled": skew.is_probed(self.spark), "blank": F.expr(blank)})
+        return marked.where("sampled OR blank").selectExpr(
+            f"'{feed.name}' AS feed", "sampled", "blank", f"explode(if(sampled, array({hashes}), array(0L))) AS key"
+        )
+
+    def _columns(self, feed: Feed, columns: Sequence[str]) -> list[str]:
+        return [*(columns or feed.columns), *(self._within if feed.growing else [])]
+
+    def _drops_blanks(self, feed: Feed) -> bool:
+        return self._numbered_only and feed.optional_receipt
 
     def _relevant(self, feed: Feed) -> DataFrame:
-        if self._numbered_only and feed.optional_receipt:
-            return self.raw(feed).where(f"{feed.value(RECEIPT)} <> ''")
-        return self.raw(feed)
-
-    def _key_sample(self, feed: Feed, key: Sequence[str]) -> DataFrame:
-        sample = skew.probe_sample(self._relevant(feed).select(*key))
-        return feed.typed(sample, key).select(F.xxhash64(*key).alias("key"))
+        return self.raw(feed).where(f"{feed.value(RECEIPT)} <> ''") if self._drops_blanks(feed) else self.raw(feed)
 
 
 class FeedTables(Feeds):
     """Feeds kept as Parquet tables named ``<feed>.parquet``, with one text column per field."""
 
     def raw(self, feed: Feed) -> DataFrame:
+        path = storage.join(self.location, f"{feed.name}.parquet")
         if self.streaming and feed.growing:
-            rows = stream_parquet(self.spark, self._path(feed), feed.raw_schema)
-        else:
-            rows = self.spark.read.schema(feed.raw_schema).parquet(self._path(feed))
+            return stream_parquet(self.spark, path, feed.raw_schema)
+        rows = self.spark.read.schema(feed.raw_schema).parquet(path)
         if feed.growing and self.extracts is not None:
             return rows.where(F.col(EXTRACT).isin(list(self.extracts)))
         return rows
 
-    def size_in_bytes(self, feed: Feed) -> int:
-        return storage.size_in_bytes(self.spark, self._path(feed))
-
     def _rejected(self, feed: Feed) -> DataFrame:
         raw_line = ", ".join(f"coalesce({quoted(name)}, '')" for name in feed.fields)
         invalid = self.raw(feed).where(f"NOT {feed.is_valid}")
         return _describe_failures(invalid, feed, feed.failures, f"concat_ws('|', {raw_line})")
 
-    def _path(self, feed: Feed) -> str:
-        return storage.join(self.location, f"{feed.name}.parquet")
+    def _amounts(self, feed: Feed) -> DataFrame:
+        return self.raw(feed).selectExpr(EXTRACT, "1L AS amount")
 
 
 class ExtractFiles(Feeds):
     """Feeds as exported: ``data_source_<yyyyMMdd>/data_source_<yyyyMMdd>_<feed>_<export time>.txt``.
 
-    A growing feed is the union of its files in the chosen extracts; a master is its newest file. If the
-    tills name a feed differently, say so in the setting ``spark.tillhouse.exportName.<feed>``.
+    If the tills name a feed differently, say so in the setting ``spark.tillhouse.exportName.<feed>``. For any
+    other layout, ``spark.tillhouse.path.<feed>`` gives a path or pattern, absolute or below the location. Such a
+    file belongs to the extract that covers the date in its folder's name, or else in its own.
+
+    A growing feed is the union of its files in the chosen extracts. It must have a file, though not in every
+    extract. A master is the last of its files, by path, that has data lines.
+
+    A batch reads and splits each text once, into a scratch table from which the probe, the plan and the
+    quarantine take only the columns that they need.
     """
 
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
+        self._stored: dict[Feed, DataFrame] = {}
+        self._storing = threading.Lock()
+
     def raw(self, feed: Feed) -> DataFrame:
         return self._lines(feed).where("NOT short").drop("line", "short")
 
-    def size_in_bytes(self, feed: Feed) -> int:
-        files = self.spark.read.format("binaryFile").load(self._paths(feed))
-        return files.agg(F.sum("length")).first()[0] or 0
-
     def _rejected(self, feed: Feed) -> DataFrame:
         """A line that is too short fails at the first field that it lacks."""
         fields = ", ".join(f"struct('{name}' AS name, {quoted(name)} AS value)" for name in feed.fields)
         missing = f"filter(array({fields}), field -> field.value IS NULL)"
-        invalid = self._lines(feed).where(f"short OR NOT {feed.is_valid}")
+        invalid = self._lines(feed).where("line IS NOT NULL")
         return _describe_failures(invalid, feed, f"if(short, {missing}, {feed.failures})", "line")
 
-    def _pattern(self, feed: Feed) -> str:
-        day = "[0-9]" * 8
-        export_name = self.spark.conf.get(f"spark.tillhouse.exportName.{feed.name}", feed.name)
-        file_name = f"data_source_{day}_{export_name}_{day}_*.txt"
-        if feed.growing and self.extracts is not None:
-            day = "{" + ",".join(f"{extract:%Y%m%d}" for extract in self.extracts) + "}"
-        return storage.join(self.location, f"data_source_{day}", file_name)
-
-    def _paths(self, feed: Feed) -> list[str]:
-        """What to read for a feed. It must have a file, though not in every extract."""
-        pattern = self._pattern(feed)
-        if storage.matches_any(self.spark, pattern):
-            return [pattern] if feed.growing else storage.glob(self.spark, pattern)[-1:]
-        if feed.growing and self.extracts is not None:
-            return []
-        raise FileNotFoundError(pattern)
+    def _amounts(self, feed: Feed) -> DataFrame:
+        files = self._in_extracts(self.spark.read.format("binaryFile").load(self._existing_pattern(feed)), feed)
+        return files.select(self._extract_of_file(feed), F.col("length").alias("amount"))
 
     def _lines(self, feed: Feed) -> DataFrame:
+        """The raw fields of each data line, whether it is ``short``, and the ``line`` itself if it is invalid."""
         if self.streaming and feed.growing:
-            lines = read_data_lines(stream_reader(self.spark), self._pattern(feed))
-        else:
-            lines = read_data_lines(self.spark.read, self._paths(feed))
-        if feed.growing:
-            first_day = F.regexp_extract("file_name", "^data_source_([0-9]{8})", 1)
-            lines = lines.withColumn(EXTRACT, F.to_date(first_day, "yyyyMMdd"))
-        return split_fields(lines.drop("file_name"), feed, "|")
+            return self._split(read_text(stream_reader(self.spark), self._pattern(feed)), feed)
+        with self._storing:
+            if feed not in self._stored:
+                text = read_text(self.spark.read, self._existing_pattern(feed)) if feed.growing else self._master(feed)
+                self._stored[feed] = materialize(self._split(text, feed))
+            return self._stored[feed]
+
+    def _split(self, text: DataFrame, feed: Feed) -> DataFrame:
+        origin = [self._extract_of_file(feed)] if feed.growing else []
+        lines = text_data_lines(self._in_extracts(text, feed), *origin).drop("dropped_bytes")
+        return split_fields(lines, feed, "|").withColumn("line", F.expr(f"if(short OR NOT {feed.is_valid}, line, NULL)"))
+
+    def _master(self, feed: Feed) -> DataFrame:
+        pattern = self._existing_pattern(feed)
+        for path in reversed(storage.files(self.spark, pattern)):
+            text = read_text(self.spark.read, storage.literal_pattern(path))
+            if not text_data_lines(text).isEmpty():
+                return text
+        raise FileNotFoundError(f"no file with data lines matches {pattern}")
+
+    def _in_extracts(self, files: DataFrame, feed: Feed) -> DataFrame:
+        if feed.growing and self.extracts is not None:
+            return files.where(self._extract_of_file(feed).isin(list(self.extracts)))
+        return files
+
+    def _extract_of_file(self, feed: Feed) -> Column:
+        def date_in(name: Column) -> Column:
+            digits = F.regexp_extract(name, "(?<![0-9])[0-9]{4}([_-]?)[0-9]{2}\\1[0-9]{2}(?![0-9])", 0)
+            return F.try_to_date(F.translate(digits, "_-", ""), "yyyyMMdd")
+
+        folder, name = (F.split_part("_metadata.file_path", F.lit("/"), F.lit(place)) for place in (-2, -1))
+        if not self._own_path(feed):
+            return date_in(folder).alias(EXTRACT)
+        day = F.coalesce(date_in(folder), date_in(name))
+        tens = F.least(F.floor((F.dayofmonth(day) - 1) / 10), F.lit(2)).cast("int")
+        return F.date_add(F.trunc(day, "month"), 10 * tens).alias(EXTRACT)
+
+    def _own_path(self, feed: Feed) -> str:
+        return self.spark.conf.get(PATH_SETTING.format(feed.name), "")
+
+    def _pattern(self, feed: Feed) -> str:
+        if path := self._own_path(feed):
+            return storage.resolve(self.location, path)
+        in_bucket, day = storage.join(self.location, EXTRACTS_FOLDER), "[0-9]" * 8
+        export_name = self.spark.conf.get(f"spark.tillhouse.exportName.{feed.name}", feed.name)
+        return storage.join(
+            in_bucket if storage.exists(self.spark, in_bucket) else self.location,
+            f"data_source_{day}",
+            f"data_source_{day}_{export_name}_{day}_*.txt",
+        )
+
+    def _existing_pattern(self, feed: Feed) -> str:
+        if not storage.matches_any(self.spark, pattern := self._pattern(feed)):
+            raise FileNotFoundError(pattern)
+        return pattern
 
 
 def open_feeds(
@@ -184,22 +270,15 @@ def open_feeds(
     """The feeds under ``location``: its Parquet tables, or else the extract folders in it or in its ``pos``."""
     if extracts is None and (chosen := spark.conf.get(EXTRACTS_SETTING, "")):
         extracts = [date.fromisoformat(first_day.strip()) for first_day in chosen.split(",")]
-    if storage.matches_any(spark, storage.join(location, "*.parquet")):
-        return FeedTables(spark, location, extracts, streaming)
-    in_bucket = storage.join(location, EXTRACTS_FOLDER)
-    return ExtractFiles(spark, in_bucket if storage.exists(spark, in_bucket) else location, extracts, streaming)
-
-
-def delivered_extracts(feeds: Feeds, feed: Feed) -> list[date]:
-    """The first days of the extracts that hold rows of ``feed``, in order. There are three to a month."""
-    return sorted(row[EXTRACT] for row in feeds.raw(feed).select(EXTRACT).distinct().collect())
+    kind = FeedTables if storage.matches_any(spark, storage.join(location, "*.parquet")) else ExtractFiles
+    return kind(spark, location, extracts, streaming)
 
 
-def current_versions(raw: DataFrame, feed: Feed, wanted: Sequence[str]) -> DataFrame:
+def current_versions(raw: DataFrame, feed: Feed, wanted: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Among valid raw rows with a receipt number, the latest per key; a tie goes to the greatest raw fields.
 
     Ties are broken in file order, so the fields after the last ``wanted`` one cannot change what is
-    returned and stay out of the shuffle.
+    returned and stay out of the shuffle. Rows that differ in ``within`` are not versions of each other.
     """
     if not feed.version_key:
         raise ValueError(f"{feed.name} has no versions")
@@ -208,8 +287,8 @@ def current_versions(raw: DataFrame, feed: Feed, wanted: Sequence[str]) -> DataF
     key = {f"key_{name}": F.expr(feed.value(name)) for name in feed.version_key if name != RECEIPT}
     candidates = raw.where(feed.is_valid).where(is_filled(RECEIPT))
     candidates = candidates.withColumns({**key, feed.latest_by: F.expr(feed.value(feed.latest_by))})
-    tie_break = [name for name in names[: last + 1] if name != RECEIPT]
-    return greatest_per_key(candidates, [RECEIPT, *key], [feed.latest_by, *tie_break]).drop(*key)
+    rank = [name for name in (feed.latest_by, *names[: last + 1]) if name not in (RECEIPT, *within)]
+    return greatest_per_key(candidates, [RECEIPT, *key, *within], rank).drop(*key)
 
 
 def _describe_failures(rows: DataFrame, feed: Feed, failures: str, raw_line: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.scratch import materialize
 from tillhouse.sources.arrivals import stream_parquet, stream_reader
+from tillhouse.sources.delimited import data_lines_with_losses, read_text, text_data_lines
 from tillhouse.sources.feed_layouts import Feed
 
 LANDING_TABLE = "landing_files.parquet"
@@ -36,31 +36,42 @@ def read_landing_folders(spark: SparkSession, location: str, folders: Sequence[s
     if _has_landing_table(spark, location):
         inside = reduce(or_, [F.col("path").startswith(folder) for folder in folders], F.lit(False))
         return read_landing(spark, location).where(inside)
-    if not storage.exists(spark, location):
-        raise FileNotFoundError(location)
-    paths = {storage.join(location, folder) for folder in folders}
-    return _read_folders(spark, location, [path for path in paths if storage.exists(spark, path)])
+    return _read_folders(spark, location, _existing_folders(spark, location, folders))
 
 
-def split_landing(spark: SparkSession, location: str, folders: Sequence[str]) -> dict[str, DataFrame]:
-    """The files of each of several top-level ``folders``.
+def read_landed_lines(spark: SparkSession, location: str, folders: Sequence[str], wanted: Column) -> DataFrame:
+    """The data lines of the files in ``folders`` whose ``path`` is ``wanted``.
 
-    A landing table mixes its folders, so it is read once and stored by folder instead of scanned for each.
+    Returns ``file_id``, ``path``, ``line_no``, ``line`` and its ``dropped_bytes``. A plain file is split among
+    tasks; a row of the landing table is one value, and so is read by one.
     """
-    if len(folders) == 1 or not _has_landing_table(spark, location):
-        return {folder: read_landing_folders(spark, location, [folder]) for folder in folders}
-    files = read_landing_folders(spark, location, folders).withColumn("folder", F.substring_index("path", "/", 1))
-    stored = materialize(files, partition_by=["folder"])
-    return {folder: stored.where(F.col("folder") == folder.rstrip("/")).drop("folder") for folder in folders}
+    if _has_landing_table(spark, location):
+        return _lines_of_rows(read_landing_folders(spark, location, folders).where(wanted))
+    return _lines_of_paths(spark, location, _existing_folders(spark, location, folders), wanted)
 
 
 def stream_landing_folder(spark: SparkSession, location: str, folder: str) -> DataFrame:
-    """The landed files whose path starts with ``folder``, as they arrive."""
+    """The landed files whose path starts with ``folder``, as they arrive. ``arrived_lines`` reads a batch of them."""
     if _has_landing_table(spark, location):
         files = stream_parquet(spark, storage.join(location, LANDING_TABLE), LANDING_SCHEMA)
         return files.where(F.col("path").startswith(folder))
     reader = stream_reader(spark).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return _describe_files(reader.load(storage.join(location, folder), recursiveFileLookup=True), location)
+    files = reader.load(storage.join(location, folder), recursiveFileLookup=True)
+    return files.select(_path_below(spark, location).alias("path"))
+
+
+def arrived_lines(files: DataFrame, location: str) -> DataFrame:
+    """As ``read_landed_lines``, for one micro-batch. Its paths are as few as the files-per-batch setting says."""
+    if "content" in files.columns:
+        return _lines_of_rows(files)
+    paths = [storage.join(location, storage.literal_pattern(file.path)) for file in files.collect()]
+    return _lines_of_paths(files.sparkSession, location, paths, F.lit(True))
+
+
+def file_path() -> Column:
+    """The absolute path of the plain file that a row is from, without scheme or host."""
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def file_name() -> Column:
@@ -88,17 +99,35 @@ def _has_landing_table(spark: SparkSession, location: str) -> bool:
     return storage.exists(spark, storage.join(location, LANDING_TABLE))
 
 
-def _describe_files(files: DataFrame, location: str) -> DataFrame:
-    """Give ``binaryFile`` rows their path below ``location``, an id that follows from it, and their time.
+def _existing_folders(spark: SparkSession, location: str, folders: Sequence[str]) -> list[str]:
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(location)
+    paths = {storage.join(location, folder) for folder in folders}
+    return [path for path in paths if storage.exists(spark, path)]
 
-    The path is taken from the file metadata, so that a filter on it skips files without opening them.
-    """
-    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(files.sparkSession, location)).rstrip("/")
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
+
+def _lines_of_rows(files: DataFrame) -> DataFrame:
+    return data_lines_with_losses(files.select("file_id", "path", "content"))
+
+
+def _lines_of_paths(spark: SparkSession, location: str, paths: list[str], wanted: Column) -> DataFrame:
+    text = read_text(spark.read.option("recursiveFileLookup", True), paths)
+    text = text.select("value", "_metadata", _path_below(spark, location).alias("path")).where(wanted)
+    return text_data_lines(text, F.xxhash64("path").alias("file_id"), "path", numbered=True)
+
+
+def _describe_files(files: DataFrame, location: str) -> DataFrame:
+    """Give ``binaryFile`` rows their path below ``location``, an id that follows from it, and their time."""
+    path = _path_below(files.sparkSession, location)
     return files.select(
         F.xxhash64(path).alias("file_id"),
         path.alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "content",
     )
+
+
+def _path_below(spark: SparkSession, location: str) -> Column:
+    """Taken from the file metadata, so that a filter on the path skips files without opening them."""
+    root = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, location)).rstrip("/")
+    return F.substr(file_path(), F.lit(len(root) + 2))

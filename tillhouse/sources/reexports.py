@@ -1,20 +1,24 @@
 """Feeds that the tills exported again, as pipe-delimited files in the landing bucket."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from tillhouse.sources.delimited import data_lines, parse_lines
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.delimited import parse_lines
 from tillhouse.sources.feed_layouts import LINES, Feed
-from tillhouse.sources.landing import is_export_of
+from tillhouse.sources.landing import EXTRACTS_FOLDER, is_export_of, read_landed_lines
 from tillhouse.sources.layout import Parsed
 
 SEPARATOR = "|"
 
 
-def exported_lines(files: DataFrame, feed: Feed) -> DataFrame:
-    """The data lines of the exports of ``feed`` among the landed ``files``, batch or stream."""
-    return data_lines(files.where(is_export_of(feed)).select("file_id", "path", "content"))
+def exported_lines(
+    spark: SparkSession, location: str, feed: Feed, folders: Sequence[str] = (EXTRACTS_FOLDER,)
+) -> DataFrame:
+    """The data lines of the exports of ``feed`` in the given ``folders`` of the bucket."""
+    return read_landed_lines(spark, location, folders, is_export_of(feed)).drop("dropped_bytes")
 
 
-def parse_line_files(files: DataFrame) -> Parsed:
-    """The typed and the rejected lines of the receipt line files among ``files``."""
-    return parse_lines(exported_lines(files, LINES), LINES, SEPARATOR)
+def parse_line_files(spark: SparkSession, location: str, folders: Sequence[str] = (EXTRACTS_FOLDER,)) -> Parsed:
+    """The typed and the rejected lines of the receipt line files in ``folders``."""
+    return parse_lines(exported_lines(spark, location, LINES, folders), LINES, SEPARATOR)

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import calendar_names, with_calendar
 from tillhouse.functions.fields import (
@@ -20,13 +21,15 @@ from tillhouse.functions.fields import (
     date_in,
     optional,
 )
-from tillhouse.sources.delimited import data_lines, parse_lines
+from tillhouse.scratch import Workspace
+from tillhouse.sources.delimited import data_lines, parse_lines, parse_sorted_lines
 from tillhouse.sources.landing import read_landing_folders
 from tillhouse.sources.layout import Layout, Parsed
 from tillhouse.sources.quoted_csv import parse_csv
 
 # A later revision of a record is greater in these columns.
 REVISION_ORDER = ("landed_at", "file_id", "line_no")
+_FILE_COLUMNS = ("file_id", "path", "landed_at", "content")
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,18 +48,33 @@ class Report(Layout):
     def folder(self) -> str:
         return f"{self.name}/"
 
-    def parse(self, files: DataFrame, exact: Sequence[str] = ()) -> Parsed:
-        """The typed and the rejected records of this report's files, with their file and line number."""
-        files = files.select("file_id", "path", "landed_at", "content")
+    def read(self, spark: SparkSession, location: str, exact: Sequence[str] = ()) -> Parsed:
+        """The typed and the rejected records in this report's folder of the bucket, with file and line number."""
+        files = read_landing_folders(spark, location, [self.folder]).select(*_FILE_COLUMNS)
         if self.headers:
-            rows, rejected = parse_csv(files, self, self.headers)
-        else:
-            rows, rejected = parse_lines(data_lines(files), self, ",", exact)
-        return Parsed(with_calendar(rows, self.dated_by, self.calendar) if self.dated_by else rows, rejected)
+            return self.dated(parse_csv(files, self, self.headers))
+        return self.dated(parse_lines(data_lines(files), self, ",", exact))
 
-    def read(self, spark: SparkSession, location: str, exact: Sequence[str] = ()) -> Parsed:
-        """Parse all files in this report's folder of the landing bucket at ``location``."""
-        return self.parse(read_landing_folders(spark, location, [self.folder]), exact)
+    def dated(self, parsed: Parsed) -> Parsed:
+        if not self.dated_by:
+            return parsed
+        return parsed._replace(rows=with_calendar(parsed.rows, self.dated_by, self.calendar))
+
+
+def read_reports(spark: SparkSession, location: str, reports: Sequence[Report], work: Workspace) -> list[Parsed]:
+    """As ``Report.read`` for each of ``reports``. One pass decodes and checks the lines of all positional ones."""
+    positional = [report for report in reports if not report.headers]
+    files = read_landing_folders(spark, location, [report.folder for report in positional]).select(*_FILE_COLUMNS)
+    checks = [F.when(F.col("report") == each.name, F.col("line").rlike(each.line_pattern(","))) for each in positional]
+    lines = data_lines(files.withColumn("report", F.substring_index("path", "/", 1)))
+    lines = work.store(lines.withColumn("is_valid", F.coalesce(*checks, F.lit(False))), partition_by=["report"])
+
+    def parse(report: Report) -> Parsed:
+        own = lines.where(F.col("report") == report.name)
+        valid, invalid = (own.where(which).drop("report", "is_valid") for which in ("is_valid", "NOT is_valid"))
+        return report.dated(parse_sorted_lines(valid, invalid, report, ","))
+
+    return [report.read(spark, location) if report.headers else parse(report) for report in reports]
 
 
 DISCOUNTS = Report(

@@ -1,9 +1,11 @@
 """File system calls that work on every location Spark can read: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def _file_system_and_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
@@ -12,46 +14,64 @@ def join(location: str, *names: str) -> str:
     return "/".join([str(location).rstrip("/"), *names])
 
 
+def resolve(location: str, path: str) -> str:
+    """``path`` if it is absolute or has a scheme, and otherwise that path below ``location``."""
+    return path if re.match(r"/|\w+:/", path) else join(location, path)
+
+
+def literal_pattern(path: str) -> str:
+    """A pattern that matches only ``path``, whatever characters that has."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme and absolute path."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _file_system_and_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = _file_system_and_path(spark, location)
     return file_system.exists(path)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = _file_system_and_path(spark, location)
     return file_system.getFileStatus(path).isDirectory()
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = _file_system_and_path(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = _file_system_and_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that ``pattern`` matches, and those directly in the folders that it matches."""
+    found = [*glob(spark, pattern), *glob(spark, join(pattern, "[^_.]*"))]
+    return sorted(path for path in found if not is_folder(spark, path))
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether ``files`` would find any, without listing them all."""
+    file_system, path = _file_system_and_path(spark, pattern)
+    is_file = any(status.isFile() for status in file_system.globStatus(path) or [])
+    return is_file or matches_any(spark, join(pattern, "[^_.]*"))
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, unless it is there already."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _file_system_and_path(spark, location)
     file_system.createNewFile(path)
 
 
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that lasts as long as the application. An existing one is refused."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _file_system_and_path(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
@@ -60,6 +80,6 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
 
 def remove_own_folder(spark: SparkSession, location: str) -> None:
     """Remove a folder early that ``make_temporary_folder`` created in this application. Any other is left alone."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = _file_system_and_path(spark, location)
     if file_system.cancelDeleteOnExit(path):
         file_system.delete(path, True)

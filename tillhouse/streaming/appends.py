@@ -4,25 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import tables
 from tillhouse.plans.receipts import label_payments
+from tillhouse.scratch import Workspace
 from tillhouse.session import run_together
+from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.feed_layouts import PAYMENTS
+from tillhouse.sources.delimited import parse_lines
+from tillhouse.sources.feed_layouts import LINES, PAYMENTS
 from tillhouse.sources.feeds import open_feeds
-from tillhouse.sources.landing import EXTRACTS_FOLDER, stream_landing_folder
-from tillhouse.sources.reexports import parse_line_files
-from tillhouse.streaming.runner import append_stream
+from tillhouse.sources.landing import EXTRACTS_FOLDER, arrived_lines, is_export_of, stream_landing_folder
+from tillhouse.sources.reexports import SEPARATOR
+from tillhouse.streaming.runner import append_stream, for_each_batch
 
 
 def load_new_line_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Append the lines of newly landed receipt line files, each file exactly once."""
     warehouse, table = Warehouse(spark, output), tables.LANDED_LINES
-    rows, rejected = parse_line_files(stream_landing_folder(spark, source, EXTRACTS_FOLDER))
-    lines, _ = run_together(
-        spark,
-        lambda: append_stream(warehouse, table, rows.drop("path")),
-        lambda: append_stream(warehouse, tables.rejected_lines_of(table), rejected),
-    )
-    return lines
+    loaded, quarantine = StepLog(warehouse, table), StepLog(warehouse, tables.rejected_lines_of(table))
+
+    def apply(files: DataFrame, step: int) -> None:
+        with Workspace(spark) as work:
+            lines = work.store(arrived_lines(files, source).drop("dropped_bytes"))
+            rows, rejected = parse_lines(lines, LINES, SEPARATOR)
+            run_together(spark, lambda: loaded.write(step, rows.drop("path")), lambda: quarantine.write(step, rejected))
+
+    arrivals = stream_landing_folder(spark, source, EXTRACTS_FOLDER).where(is_export_of(LINES))
+    for_each_batch(warehouse, table, arrivals, apply)
+    return loaded.read()
 
 
 def label_new_payments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

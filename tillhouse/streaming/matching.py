@@ -7,14 +7,13 @@ from tillhouse import tables
 from tillhouse.operators.joins import merge_join
 from tillhouse.operators.schema import stack
 from tillhouse.plans.orders import ORDER_LINE_COLUMNS, TICKET_COLUMNS, is_chargeable
-from tillhouse.sinks.steps import StepLog
-from tillhouse.sinks.warehouse import Table, Warehouse
+from tillhouse.sinks.steps import DayLog, StepLog
+from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.feed_layouts import ORDER_KEY, ORDER_LINES, TICKETS
 from tillhouse.sources.feeds import open_feeds
 from tillhouse.streaming.runner import for_each_batch
 
 _TICKET_COLUMNS = (*TICKET_COLUMNS, "receiveon")
-_ARRIVALS = Table(f"state/{tables.MATCHED_ORDERS.name}/arrivals", f"{tables.MATCHED_ORDERS.ddl}, is_ticket boolean")
 
 
 def match_new_orders(
@@ -23,22 +22,21 @@ def match_new_orders(
     """Append the new pairs of ticket and chargeable order line that were received within ``wait_days``.
 
     Spark's own stream join would have to drop late rows or else keep both feeds in its state store, where a
-    hot order cannot be split. So arrivals are kept in a table, and each batch is joined with the earlier
-    arrivals of its own sales dates.
+    hot order cannot be split. So arrivals are kept in a table partitioned by sales date, and each batch
+    reads only the earlier arrivals of its own dates.
     """
     warehouse, table = Warehouse(spark, output), tables.MATCHED_ORDERS
-    arrivals, matches = StepLog(warehouse, _ARRIVALS), StepLog(warehouse, table)
-    feeds = open_feeds(spark, source, streaming=True)
+    feeds, matches = open_feeds(spark, source, streaming=True), StepLog(warehouse, table)
+    arrivals = DayLog(warehouse, f"state/{table.name}/arrivals", f"{table.ddl}, is_ticket boolean", "sales_date")
     tickets = feeds.valid(TICKETS, *_TICKET_COLUMNS).withColumn("is_ticket", F.lit(True))
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS).withColumn("is_ticket", F.lit(False))
 
     def apply(batch: DataFrame, step: int) -> None:
-        new = arrivals.write(step, batch)
-        earlier = arrivals.read(arrivals.steps_before(step))
-        if step > 0:
-            days = [row.sales_date for row in new.select("sales_date").distinct().collect()]
-            earlier = earlier.where(F.col("sales_date").isin(days))
-        pairs = _pairs(new, earlier.unionByName(new)).unionByName(_pairs(earlier, new))
+        if not (days := arrivals.write(step, batch)):
+            return
+        arrived = arrivals.read(days)
+        new, earlier = arrived.where(F.col("step") == step), arrived.where(F.col("step") < step)
+        pairs = _pairs(new, arrived).unionByName(_pairs(earlier, new))
         matches.write(step, pairs.where(F.abs(F.datediff("receiveon", "dorder_receiveon")) <= wait_days))
 
     both = stack([tickets, order_lines.where(is_chargeable())]).dropna(subset=ORDER_KEY)

@@ -9,10 +9,11 @@ from tillhouse import tables
 from tillhouse.analytics.measures import HEADER_AMOUNTS
 from tillhouse.functions.amounts import decimals_to_double, sums
 from tillhouse.functions.text import is_filled
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.schema import conform, stack
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import Workspace
 from tillhouse.sinks.ledger import HeaderLedger, latest_versions
-from tillhouse.sinks.steps import StepLog
+from tillhouse.sinks.steps import DayLog
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import HEADERS, RECEIPT, TILL_ACTIONS
 from tillhouse.sources.feeds import open_feeds
@@ -25,22 +26,24 @@ _BRANCH_DAY = ("st_branch_id", "st_transaction_date")
 class RunningTotals:
     """A table of sums per ``keys``. Its first other column counts rows; a group without any is left out.
 
-    Each batch adds its changes to the exact sums that the batch before it stored, stores its own, and then
-    rewrites the table from them. A replayed batch starts from the same sums, so it is never counted twice.
+    The table is partitioned by a date among the keys. Each batch stores its own changes, exactly and by date, and
+    then rewrites the dates that it changed from all their changes. A replayed batch replaces its changes, so it
+    is never counted twice.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, keys: Sequence[str]):
         self.warehouse, self.table, self.keys = warehouse, table, list(keys)
         self.measures = [name for name in table.columns if name not in keys]
         exact_columns = table.ddl.replace(" double", " decimal(38, 10)")
-        self.sums = StepLog(warehouse, Table(f"state/{table.name}/sums", exact_columns))
+        self.changes = DayLog(warehouse, f"state/{table.name}/changes", exact_columns, *table.partition_by)
 
     def add(self, step: int, changes: DataFrame) -> None:
-        before = self.sums.read(self.sums.steps_before(step)[-1:])
-        after = stack([before, changes]).groupBy(self.keys).agg(*sums(*self.measures))
-        after = after.where(F.col(self.measures[0]) > 0)
-        stored = self.sums.write(step, conform(after, self.sums.table.schema, allow_casts=True))
-        self.warehouse.replace(self.table, decimals_to_double(stored))
+        if days := self.changes.write(step, conform(self._summed(changes), self.changes.schema, allow_casts=True)):
+            totals = self._summed(self.changes.read(days)).where(F.col(self.measures[0]) > 0)
+            self.warehouse.replace_partitions(self.table, decimals_to_double(totals), covering=days)
+
+    def _summed(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(self.keys).agg(*sums(*self.measures))
 
 
 def update_daily_branch_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -55,10 +58,9 @@ def update_daily_branch_totals(spark: SparkSession, source: str, output: str | N
     def apply(batch: DataFrame, step: int) -> None:
         history = ledger.steps_before(step)
         accepted = ledger.merge(step, batch, history)
-        changes = [_signed_amounts(accepted.where(F.col("first_step") == step), 1)]
-        if history:
-            changes.append(_corrections(ledger, accepted.where(F.col("first_step") < step), history))
-        totals.add(step, stack(changes))
+        new, resent = accepted.where(F.col("first_step") == step), accepted.where(F.col("first_step") < step)
+        with Workspace(spark) as work:
+            totals.add(step, stack([_signed_amounts(new, 1), *_corrections(ledger, resent, history, work)]))
 
     for_each_batch(warehouse, table, open_feeds(spark, source, streaming=True).raw(HEADERS), apply)
     return warehouse.read(table)
@@ -67,30 +69,27 @@ def update_daily_branch_totals(spark: SparkSession, source: str, output: str | N
 def update_till_activity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count newly arrived till actions, by kind, into one-hour windows that start every quarter hour."""
     warehouse, table = Warehouse(spark, output), tables.TILL_ACTIVITY
-    totals = RunningTotals(warehouse, table, ["window_start", "window_end", "type_trans"])
+    totals = RunningTotals(warehouse, table, ["day", "window_start", "window_end", "type_trans"])
     actions = open_feeds(spark, source, streaming=True).valid(TILL_ACTIONS, RECEIPT, "type_trans", "datetime_trans")
 
     def apply(batch: DataFrame, step: int) -> None:
         windowed = batch.select(F.window("datetime_trans", "60 minutes", "15 minutes"), "type_trans")
-        totals.add(
-            step,
-            windowed.selectExpr(
-                "window.start AS window_start", "window.end AS window_end", "type_trans", "1L AS actions"
-            ),
-        )
+        bounds = ["date(window.start) AS day", "window.start AS window_start", "window.end AS window_end"]
+        totals.add(step, windowed.selectExpr(*bounds, "type_trans", "1L AS actions"))
 
     new_actions = first_arrivals(actions.where(is_filled(RECEIPT) & is_filled("type_trans")))
     for_each_batch(warehouse, table, new_actions, apply)
-    return warehouse.read(table)
+    return warehouse.read(table).drop("day")
 
 
-def _corrections(ledger: HeaderLedger, resent: DataFrame, history: Sequence[int]) -> DataFrame:
+def _corrections(ledger: HeaderLedger, resent: DataFrame, history: Sequence[int], work: Workspace) -> list[DataFrame]:
     """Take back what the ``resent`` receipts have counted so far, and add their latest versions."""
-    resent, seen = materialize_and_measure(resent, since=F.coalesce(F.min("first_step"), F.lit(history[-1] + 1)))
-    holding = ledger.read([step for step in history if step >= seen["since"]])
-    earlier = materialize(holding.join(resent, RECEIPT, "left_semi"))
+    if (since := resent.agg(F.min("first_step")).first()[0]) is None:
+        return []
+    holding = KeyFilter(resent, [RECEIPT], work).passing(ledger.read([step for step in history if step >= since]))
+    earlier = work.store(holding.join(resent, RECEIPT, "left_semi"))
     counted, latest = latest_versions(earlier), latest_versions(earlier.unionByName(resent))
-    return _signed_amounts(counted, -1).unionByName(_signed_amounts(latest, 1))
+    return [_signed_amounts(counted, -1), _signed_amounts(latest, 1)]
 
 
 def _signed_amounts(raw_headers: DataFrame, sign: int) -> DataFrame:

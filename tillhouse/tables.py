@@ -36,7 +36,7 @@ _SOLD_LINE = f"{_LINE}, part_disc boolean, {_HEADER_DATE}, branch_id string, {_O
 _SALES_MONTH = ("st_year", "st_month")
 
 SALES_DETAIL_FACT = Table(
-    "sales_detail_fact", f"{_SOLD_LINE}, {_ORDER_TERMS}, {_SERVICE}, {_DISCOUNT}", _SALES_MONTH
+    "sales_detail_fact", f"{_SOLD_LINE}, {_ORDER_TERMS}, {_SERVICE}, {_DISCOUNT}", _SALES_MONTH, appended=True
 )
 SALES_FACT_BY_PERIOD = Table(
     "sales_fact_by_period", f"{SALES_DETAIL_FACT.ddl}, extract_date date", ("extract_date",)
@@ -52,6 +52,23 @@ SALES_DETAIL_MERGED = Table(
     _SALES_MONTH,
 )
 REPEATED_LINES = Table("sales_detail_repeats", f"{_RECEIPT}, stdetail_seq bigint, fact_rows bigint")
+RESTATED_SALES_FACT = Table("restated_sales_fact", f"{SALES_DETAIL_FACT.ddl}, first_extract date", ("first_extract",))
+SALES_RESTATEMENTS = Table(
+    "sales_restatements",
+    """extract_date date, st_transaction_date date, rows_added bigint, rows_removed bigint, receipts bigint,
+    net_change double""",
+    ("extract_date",),
+    sparse=True,
+)
+RECEIPT_SUMMARIES = Table(
+    "receipt_summaries",
+    f"""{_RECEIPT}, st_transaction_date date, st_branch_id string, branch_sap string, st_cashier_id bigint,
+    st_customer_id string, st_flag_return bigint, st_net_price double, st_tax double, st_total_discount double,
+    st_total_paid double, line_count bigint, quantity double, lines_net double, payments bigint,
+    payments_total double, main_payment_type bigint, order_lines bigint, dtype string,
+    first_action_at timestamp_ntz, staff_discount boolean, month date""",
+    ("month",),
+)
 
 # Order facts
 
@@ -198,6 +215,22 @@ STORE_LIST = Table(
         ]
     ),
 )
+STORE_HISTORY = Table(
+    "store_history",
+    ", ".join(
+        [
+            "site_code string, version bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, revisions bigint",
+            *(f"{name} string" for name in STORES.columns if name not in ("site_code", "opening_date")),
+            "opening_date date",
+        ]
+    ),
+)
+STORE_SCORECARD = Table(
+    "store_scorecard",
+    """store_code string, month date, store_name string, region_name string, district_name string,
+    net_sales bigint, prep_cost bigint, labor_cost double, margin bigint, checks bigint, margin_share double,
+    order_type_sales bigint, top_order_type string, takeaway_fees bigint""",
+)
 
 # Delivered files
 
@@ -219,29 +252,49 @@ DAILY_BRANCH_TOTALS = Table(
     "daily_branch_totals",
     """st_branch_id string, st_transaction_date date, receipts bigint, net_sales double, tax double,
     discount double""",
+    ("st_transaction_date",),
+    sparse=True,
 )
 TILL_ACTIVITY = Table(
-    "till_activity", "window_start timestamp_ntz, window_end timestamp_ntz, type_trans string, actions bigint"
+    "till_activity",
+    "window_start timestamp_ntz, window_end timestamp_ntz, type_trans string, actions bigint, day date",
+    ("day",),
+    sparse=True,
 )
 
 # Quarantines
 
+_REJECTED_LINE = "path string, line_no bigint, problem string, bad_column string, line string"
+
 FEED_QUARANTINE = Table(
     "quarantine/feeds",
     "feed string, bad_column string, bad_value string, bad_fields bigint, raw_line string, extract_date date",
     sparse=True,
 )
+DUMP_QUARANTINE = Table("quarantine/order_dump", "line string, bad_column string", sparse=True)
+
+
+def by_period(table: Table) -> Table:
+    """The table in which the rows of ``table`` accumulate extract by extract."""
+    return Table(f"periods/{table.name}", f"{table.ddl}, extract_date date", ("extract_date",))
+
+
+def control_totals_of(table: Table) -> Table:
+    """Where a load of ``table`` by period keeps what each extract gave."""
+    columns = "fact string, extract_date date, branch_id string, fact_rows bigint, receipts bigint, amount double"
+    return Table(f"control_totals/{table.name}", columns, ("extract_date",), sparse=True)
 
 
 def rejected_rows_of(table: Table) -> Table:
     """Where a load of ``table`` keeps the feed rows that it could not use."""
-    return Table(f"quarantine/{table.name}", FEED_QUARANTINE.ddl, sparse=True)
+    return Table(f"quarantine/{table.name}", FEED_QUARANTINE.ddl, sparse=True, appended=table.appended)
 
 
 def rejected_lines_of(table: Table) -> Table:
-    """Where a load of ``table`` keeps the file lines that it could not use."""
-    return Table(
-        f"quarantine/{table.name}",
-        "file_id bigint, path string, line_no bigint, problem string, bad_column string, line string",
-        sparse=True,
-    )
+    """Where a load of ``table`` keeps the lines of landed files that it could not use."""
+    return Table(f"quarantine/{table.name}", f"file_id bigint, {_REJECTED_LINE}", sparse=True)
+
+
+def rejected_file_lines_of(table: Table) -> Table:
+    """The same for files that are known only by their path."""
+    return Table(f"quarantine/{table.name}", _REJECTED_LINE, sparse=True)
