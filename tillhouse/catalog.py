@@ -1,7 +1,19 @@
 """Every job that can be run by name."""
 
-from tillhouse.analytics import audits, baskets, links, reconciliation, sales, sketches
-from tillhouse.jobs import facts, feeds, finance, masters, periods, routing, ticket_files
+from tillhouse.analytics import allocation, audits, baskets, links, reconciliation, sales, sketches
+from tillhouse.jobs import (
+    facts,
+    feed_files,
+    feeds,
+    finance,
+    masters,
+    periods,
+    refresh,
+    restatement,
+    routing,
+    stores,
+    ticket_files,
+)
 from tillhouse.models import forecast, segments, service_type
 from tillhouse.plans import line_views, order_facts, orders, payment_facts, receipts
 from tillhouse.streaming import appends, distinct, matching, totals
@@ -19,10 +31,16 @@ LOADS = (
     facts.load_paid_item_fact,
     facts.load_transaction_fact,
     facts.load_service_type_fact,
+    facts.load_receipt_summaries,
+    refresh.refresh_warehouse,
+    restatement.restate_sales_fact,
     periods.load_sales_periods,
+    periods.load_fact_periods,
     periods.upsert_transactions,
     periods.load_period_lines,
     ticket_files.load_distinct_ticket_lines,
+    feed_files.deliver_and_load_feeds,
+    feed_files.load_feed_files,
     masters.load_branch_master,
     masters.load_payment_master,
     masters.load_item_master,
@@ -30,6 +48,7 @@ LOADS = (
     feeds.quarantine_feeds,
     feeds.load_staff_discounts,
     feeds.export_order_records,
+    feeds.import_order_dump,
     feeds.load_receipt_data_set,
     finance.refresh_finance_reports,
     finance.load_daily_discounts,
@@ -42,6 +61,8 @@ LOADS = (
     finance.load_forecast,
     finance.load_store_list,
     finance.export_distinct_discounts,
+    stores.load_store_history,
+    stores.load_store_scorecard,
     routing.deliver_files_of_day,
     routing.route_reports,
     appends.load_new_line_files,
@@ -85,6 +106,7 @@ REPORTS = (
     sales.service_hourly_sales,
     sales.staff_discount_usage,
     sales.district_sales_ranking,
+    allocation.tender_sales_by_product_group,
     reconciliation.kpi_reconciliation,
     reconciliation.tender_reconciliation,
     reconciliation.budget_vs_actual,
