@@ -5,13 +5,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
+from tillhouse.sources.feed_layouts import GROWING_FEEDS
 
-def connect(source: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for every Parquet table under ``source``."""
+
+def connect(source: str | Path, extracts: str = "true") -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for every Parquet table under ``source``.
+
+    ``extracts`` is a condition that the rows of the growing feeds must meet.
+    """
     connection = duckdb.connect()
     for table in Path(source).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+        condition = extracts if table.stem in {feed.name for feed in GROWING_FEEDS} else "true"
+        connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}') WHERE {condition}")
     return connection
 
 

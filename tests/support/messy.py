@@ -10,10 +10,10 @@ import random
 from datetime import date, datetime
 from pathlib import Path
 
-from tests.support.source import ALL_FEEDS, FIRST, SECOND, Source, stamp
+from tests.support.source import FIRST, SECOND, Source, stamp
 from tillhouse.functions import fields
 from tillhouse.jobs.routing import DATA_SETS
-from tillhouse.sources.feed_layouts import BRANCHES, EXTRACT, HEADERS, LINES, PAYMENT_TYPES, TICKETS, Feed
+from tillhouse.sources.feed_layouts import ALL_FEEDS, BRANCHES, EXTRACT, HEADERS, LINES, PAYMENT_TYPES, TICKETS, Feed
 from tillhouse.sources.reports import STORES
 
 _RECEIPTS = [f"R{number}" for number in range(40)] + ["", " R1", "r2"]

@@ -7,9 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse.functions import fields
-from tillhouse.sources.feed_layouts import BRANCHES, EXTRACT, GROWING_FEEDS, PAYMENT_TYPES, PRICE_LIST, Feed
+from tillhouse.sources.feed_layouts import ALL_FEEDS, EXTRACT, Feed
 
-ALL_FEEDS = (*GROWING_FEEDS, BRANCHES, PAYMENT_TYPES, PRICE_LIST)
 FIRST, SECOND, THIRD = date(2020, 1, 1), date(2020, 1, 11), date(2020, 1, 21)
 
 _LANDING = pa.schema(
@@ -58,6 +57,23 @@ def raw_row(feed: Feed, /, **values: object) -> dict:
     return row | values
 
 
+def line_of(feed: Feed, /, **values: str) -> bytes:
+    """A ``raw_row`` as a line of an extract file."""
+    row = raw_row(feed, **values)
+    return "|".join(row[name] for name in feed.fields).encode()
+
+
+def write(path: Path, content: bytes) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+
+
+def export(folder: Path, extract: date, name: str, *lines: bytes, time: str = "093000") -> None:
+    """Write an extract file, named as the tills name it."""
+    prefix = f"data_source_{extract:%Y%m%d}"
+    write(folder / prefix / f"{prefix}_{name}_20200301_{time}.txt", b"\r\n".join([b"the|header", *lines]))
+
+
 class Source:
     """A folder of Parquet tables that start empty. Every addition is a new file, as a delivery would be."""
 

@@ -154,7 +154,7 @@ def test_the_item_master_is_also_exported_as_one_record_per_line(spark, source,
         setting(EXPORT_COMPRESSION_SETTING, compression)
     source.add(PRICE_LIST, {"plu": " 001 ", "item_long_description": "two\nlines", "normal_price": "bad"})
     masters.load_item_master(spark, source.path, output)
-    (part,) = Path(output, "exports", "item_master").glob("part-*")
+    (part,) = Path(output, "exports", "item_master").rglob("part-*")
     assert [json.loads(line) for line in unpack(part.read_bytes()).splitlines()] == [
         {"plu": "001", "item_burui": "", "item_article_code": "", "item_long_description": "two\nlines"}
     ]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,13 +54,21 @@ def test_join_matches_nested_loops(spark, setting, how, skewed):
     assert bag(joined, *RESULT) == nested_loops(left, right, how)
 
 
-def test_hot_keys_beyond_the_list_still_join(spark, setting, monkeypatch):
+def test_every_hot_key_is_split_however_many_there_are(spark, setting):
     setting(skew.ROWS_PER_TASK_SETTING, 1)
-    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 1)
-    left, right = side(3, [(1, "x")]), side(4, [(1, "x"), (2, "x")])
-    sides = frame(spark, LEFT, left), frame(spark, RIGHT, right)
-    joined = merge_join(*sides, ["a", "b"], matched="matched", skewed=True)
-    assert bag(joined, *RESULT) == nested_loops(left, right, "left")
+    crowd = spark.range(24_000).selectExpr("id div 2 AS key", "id AS value")
+    assert skew.hot_keys({"right": crowd.select("key")}).count() == 12_000
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = merge_join(spark.range(12_001).toDF("key"), crowd, "key", skewed=True)
+    assert bag(joined) == bag(crowd) + Counter([(12_000, None)])
+
+
+def test_a_hot_key_is_noticed_in_a_file_that_compresses_to_almost_nothing(spark, source):
+    source.add(ORDER_LINES, {})
+    table = source.folder / f"{ORDER_LINES.name}.parquet"
+    pq.write_table(pq.read_table(table).take([0] * 600_000), table / "copies.parquet")
+    assert (table / "copies.parquet").stat().st_size < 100_000
+    assert open_feeds(spark, source.path).skewed(ORDER_LINES)
 
 
 def test_salting_spreads_a_hot_key_even_after_a_join_on_that_key(spark, setting):

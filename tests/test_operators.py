@@ -37,10 +37,9 @@ def test_bag_difference_counts_copies(spark):
     assert set(bag(duplicates.bag_difference(left, right, "l", "r"))) == {("more", 2, 1), ("new", 0, 1)}
 
 
-@pytest.mark.parametrize("skewed", [False, True])
-def test_blanks_take_the_greatest_sibling_value(spark, skewed):
+def test_blanks_take_the_greatest_sibling_value(spark):
     rows = [(1, ""), (1, None), (1, "A"), (1, "B"), (2, ""), (2, None), (None, ""), (None, "C")]
-    merged = duplicates.fill_from_siblings(frame(spark, "k int, v string", rows), ["k"], ["v"], skewed=skewed)
+    merged = duplicates.fill_from_siblings(frame(spark, "k int, v string", rows), ["k"], ["v"])
     assert bag(merged, "k", "v") == {(1, "B"): 3, (1, "A"): 1, (2, ""): 1, (2, None): 1, (None, "C"): 2}
 
 
@@ -115,11 +114,10 @@ def test_one_enormous_basket_is_not_paired_out(spark):
     assert bag(frequent_pairs(basket_frame(spark, baskets), 3)) == {("p1", "p2", 3, 3, 3): 1}
 
 
-@pytest.mark.parametrize("deepest_tree", [2, 200])
-def test_frequent_sets_of_every_size(spark, deepest_tree):
+def test_frequent_sets_of_every_size(spark):
     baskets = random_baskets([1, 2, 3, 5, 8] * 10, 12) + [["rare"]] * 2
     counts = Counter(part for basket in baskets for size in range(1, 9) for part in combinations(basket, size))
-    found = frequent_sets(basket_frame(spark, baskets), 3, deepest_tree).collect()
+    found = frequent_sets(basket_frame(spark, baskets), 3).collect()
     assert sorted(map(tuple, found)) == sorted((list(items), count) for items, count in counts.items() if count >= 3)
 
 

@@ -1,17 +1,29 @@
 """Period loads give the same table however they are ordered, repeated or interrupted."""
 
+from collections import Counter, defaultdict
+
 import pytest
 
+from tests.support.compare import assert_same_rows, connect
 from tests.support.frames import bag
-from tests.support.source import FIRST, SECOND, THIRD, Source, raw_row, stamp
+from tests.support.messy import build_messy_source
+from tests.support.source import FIRST, SECOND, THIRD, Source, export, line_of, raw_row, stamp
 from tests.support.stops import stop_at
 from tillhouse import tables
+from tillhouse.definitions import statement
 from tillhouse.jobs.loading import FeedLoad
-from tillhouse.jobs.periods import load_period_lines, load_sales_periods, upsert_transactions
+from tillhouse.jobs.periods import (
+    PERIOD_FACTS,
+    load_fact_periods,
+    load_period_lines,
+    load_sales_periods,
+    upsert_transactions,
+)
+from tillhouse.jobs.restatement import restate_sales_fact
 from tillhouse.sinks.progress import Progress
 from tillhouse.sinks.steps import StepLog
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.feed_layouts import HEADERS, LINES
+from tillhouse.sources.feed_layouts import HEADERS, LINES, ORDER_LINES, PAYMENTS, TICKETS
 
 LATEST = {("R1", 2.0, "2"): 1, ("R2", 6.0, "1"): 1, ("R3", 7.0, "1"): 1}
 
@@ -94,3 +106,119 @@ def test_line_files_of_several_periods_accumulate(spark, source, output):
     assert bag(quarantine, "file_id", "line_no", "problem") == {(1, 3, "short"): 1, (2, 3, "short"): 1}
     with pytest.raises(ValueError):
         load_period_lines(spark, source.path, output, folders=["pos"])
+
+
+def test_a_late_file_of_any_feed_reloads_its_period_and_no_other(spark, source, output):
+    source.add(LINES, {}, {"extract_date": SECOND}, {"extract_date": THIRD})
+    before = set(load_sales_periods(spark, source.path, output).inputFiles())
+    source.add(LINES, {"plu": "late"})
+    source.add(HEADERS, {"extract_date": SECOND})
+    table = load_sales_periods(spark, source.path, output)
+    expected = [(FIRST, "P1", None), (FIRST, "late", None), (SECOND, "P1", "2020"), (THIRD, "P1", None)]
+    assert bag(table, "extract_date", "plu", "st_year") == Counter(expected)
+    assert [str(THIRD) in file for file in before & set(table.inputFiles())] == [True]
+
+
+def test_upsert_takes_a_late_file_of_a_merged_extract(spark, tmp_path, output):
+    export(tmp_path, FIRST, HEADERS.name, line_of(HEADERS))
+    upsert_transactions(spark, str(tmp_path), output)
+    export(tmp_path, FIRST, HEADERS.name, line_of(HEADERS, transaction_number="R2"), time="235959")
+    assert bag(upsert_transactions(spark, str(tmp_path), output), "transaction_number") == {("R1",): 1, ("R2",): 1}
+
+
+def test_upsert_publishes_each_extract_as_it_is_merged(spark, corrected, output):
+    with stop_at(StepLog, "write", call=3):
+        upsert_transactions(spark, corrected, output)
+    assert receipts(Warehouse(spark, output).read(tables.CURRENT_TRANSACTIONS)) == LATEST
+
+
+def test_a_period_load_fails_if_a_feed_has_no_file_at_all(spark, tmp_path, output):
+    export(tmp_path, FIRST, LINES.name, line_of(LINES))
+    for periods in ([], [FIRST]):
+        with pytest.raises(FileNotFoundError):
+            load_sales_periods(spark, str(tmp_path), output, periods=periods)
+
+
+@pytest.fixture(scope="module")
+def messy(tmp_path_factory):
+    source = build_messy_source(tmp_path_factory.mktemp("messy"), seed=3)
+    source.add(ORDER_LINES, *[{"order_id": str(order), "extract_date": THIRD} for order in range(6)])
+    return source.path
+
+
+def test_each_fact_holds_what_every_extract_gives_on_its_own(spark, messy, output):
+    totals = load_fact_periods(spark, messy, output).toArrow()
+    stored = {load: Warehouse(spark, output).read(tables.by_period(load.table)).toArrow() for load in PERIOD_FACTS}
+    for extract in (FIRST, SECOND, THIRD):
+        in_extract = f"extract_date = DATE '{extract}'"
+        connection = connect(messy, in_extract)
+        for load, amount in PERIOD_FACTS.items():
+            rows = connection.from_arrow(stored[load]).filter(in_extract).select("* EXCLUDE (extract_date)")
+            assert_same_rows(connection, rows.to_arrow_table(), statement(load.name))
+            own = connection.from_arrow(totals).filter(f"{in_extract} AND fact = '{load.name}'")
+            expected = f"""
+                SELECT branch_id, count(*) AS fact_rows, count(DISTINCT nullif(transaction_number, '')) AS receipts,
+                    coalesce(sum({amount}), 0) AS amount
+                FROM ({statement(load.name)}) GROUP BY ALL"""
+            assert_same_rows(connection, own.select("* EXCLUDE (fact, extract_date)").to_arrow_table(), expected)
+
+
+def test_fact_periods_accumulate_resume_and_notice_late_rows(spark, source, output):
+    def totals():
+        loaded = load_fact_periods(spark, source.path, output, only=["order_ticket_fact"])
+        return bag(loaded, "extract_date", "fact_rows", "amount"), loaded.inputFiles()
+
+    assert totals()[0] == {}
+    source.add(TICKETS, {})
+    with stop_at(FeedLoad, "replace_extracts", after=True):
+        totals()
+    source.add(TICKETS, {"extract_date": SECOND})
+    loaded = totals()
+    assert loaded[0] == {(FIRST, 1, 0.0): 1, (SECOND, 1, 0.0): 1}
+    source.add(PAYMENTS, {})
+    assert totals() == loaded
+    source.add(ORDER_LINES, {"price": "0"}, {"price": "0.1", "extract_date": SECOND}, {"extract_date": SECOND})
+    assert totals()[0] == {(SECOND, 2, 1.1): 1}
+    with pytest.raises(ValueError, match="wages"):
+        load_fact_periods(spark, source.path, output, only=["wages"])
+
+
+def test_restatements_are_the_differences_between_full_loads(spark, messy, output):
+    report = {tuple(row[:2]): row[2:] for row in restate_sales_fact(spark, messy, output).collect()}
+    before, expected = Counter(), {}
+    for extract in (FIRST, SECOND, THIRD):
+        fact = connect(messy, f"extract_date <= DATE '{extract}'").sql(statement("sales_detail_fact"))
+        after = Counter(fact.select("st_transaction_date, transaction_number, stdetail_net_price, *").fetchall())
+        by_day = defaultdict(list)
+        for row in (after - before) + (before - after):
+            by_day[row[0]].append((after[row] - before[row], *row[1:3]))
+        for day, changes in by_day.items():
+            added, removed = (sum(max(sign * gain, 0) for gain, _, _ in changes) for sign in (1, -1))
+            net = pytest.approx(float(sum(gain * price for gain, _, price in changes)), abs=1e-6)
+            expected[extract, day] = (added, removed, len({receipt for _, receipt, _ in changes}), net)
+        before = after
+    assert report == expected
+    stored = Warehouse(spark, output).read(tables.RESTATED_SALES_FACT).drop("first_extract")
+    assert_same_rows(connect(messy), stored.toArrow(), statement("sales_detail_fact"))
+
+
+def test_a_restatement_resumes_and_joins_late_parts_to_earlier_ones(spark, source, output):
+    assert restate_sales_fact(spark, source.path, output).isEmpty()
+    source.add(LINES, {}, {"transaction_number": "R2"})
+    source.add(TICKETS, {})
+    restate_sales_fact(spark, source.path, output)
+
+    source.add(ORDER_LINES, {"extract_date": SECOND})
+    source.add(HEADERS, {"extract_date": THIRD})
+    with stop_at(Warehouse, "replace_partitions", call=3, after=True):
+        restate_sales_fact(spark, source.path, output)
+    report = restate_sales_fact(spark, source.path, output)
+    assert bag(report) == {
+        (FIRST, None, 2, 0, 2, 2.0): 1,
+        (SECOND, None, 1, 1, 1, 0.0): 1,
+        (THIRD, None, 0, 1, 1, -1.0): 1,
+        (THIRD, FIRST.replace(day=5), 1, 0, 1, 1.0): 1,
+    }
+    stored = Warehouse(spark, output).read(tables.RESTATED_SALES_FACT)
+    assert bag(stored, "transaction_number", "st_year", "price") == {("R1", "2020", 1.0): 1, ("R2", None, None): 1}
+    assert restate_sales_fact(spark, source.path, output).inputFiles() == report.inputFiles()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.support.frames import bag, frame
-from tests.support.source import FIRST, SECOND, THIRD, raw_row, stamp
+from tests.support.source import FIRST, SECOND, THIRD, export, line_of, stamp, write
 from tillhouse.functions.fields import TEXT
 from tillhouse.jobs.finance import refresh_finance_reports
 from tillhouse.jobs.routing import deliver_files_of_day, route_reports
@@ -25,21 +25,6 @@ from tillhouse.sources.reports import DISCOUNTS
 from tillhouse.streaming.appends import label_new_payments, load_new_line_files
 
 
-def line_of(feed, **values):
-    row = raw_row(feed, **values)
-    return "|".join(row[name] for name in feed.fields).encode()
-
-
-def write(path, content):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-
-
-def export(folder, extract, name, *lines):
-    prefix = f"data_source_{extract:%Y%m%d}"
-    write(folder / prefix / f"{prefix}_{name}_20200301_093000.txt", b"\r\n".join([b"the|header", *lines]))
-
-
 def test_the_current_header_is_the_latest_valid_one_then_the_greatest(spark, source):
     source.add(
         HEADERS,

@@ -15,7 +15,7 @@ from tests.support.source import stamp
 from tests.support.stops import stop_at
 from tillhouse import tables
 from tillhouse.definitions import statement
-from tillhouse.sinks.steps import StepLog
+from tillhouse.sinks.steps import DayLog, StepLog
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.arrivals import FILES_PER_BATCH_SETTING
 from tillhouse.sources.feed_layouts import HEADERS, LINES, PAYMENT_TYPES, PAYMENTS
@@ -60,7 +60,7 @@ def test_deliveries_and_restarts_do_not_change_the_result(spark, whole, tmp_path
     for part in range(1, PARTS):
         deliver(whole, folder, part)
     if job in STATEFUL:
-        with stop_at(StepLog, "write", call=2, after=True):
+        with stop_at(DayLog if job is update_till_activity else StepLog, "write", call=2, after=True):
             job(spark, str(folder), output)
     else:
         job(spark, str(folder), output)
