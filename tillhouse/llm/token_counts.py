@@ -17,6 +17,12 @@ WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 # A task starts a new trie after the batch in which the old one grew past this many nodes.
 _TRIE_NODES = 500_000
+# Longer prefixes are hardly ever shared. They are scored like any other, but not kept.
+_TRIE_DEPTH = 64
+
+# A prefix: the score and token count of its best split, its longest end with which a piece starts, and its number.
+Node = tuple[float, int, str, int]
+_ROOT: Node = (0.0, 0, "", 0)
 
 
 def read_vocabulary(path: str) -> dict[str, float]:
@@ -60,46 +66,44 @@ def count_tokens(documents: DataFrame, vocabulary: Mapping[str, float]) -> DataF
 
 
 class PretokenTrie:
-    """The pre-tokens seen so far. A node is a prefix, with the score and token count of its best split."""
+    """The pre-tokens seen so far, with the best split of each of their prefixes."""
 
     def __init__(self, endings: Mapping[str, list[tuple[int, float]]], unknown: float):
-        self.scores, self.counts = [0.0], [0]
         self._endings, self._unknown = endings, unknown
-        self._children: dict[int, int] = {}
-        # For each node, the longest end of its prefix with which some piece starts.
-        self._tails = [""]
+        self._longest_piece = max(1, *map(len, endings))
+        self._children: dict[int, Node] = {}
 
     def __len__(self) -> int:
-        return len(self.scores)
+        return len(self._children)
 
-    def insert(self, pretoken: str) -> int:
-        """The terminal node of ``pretoken``. Only prefixes that no earlier pre-token had are scored."""
-        children, path, node = self._children, [0], 0
-        for character in pretoken:
-            edge = node << 21 | ord(character)
+    def insert(self, pretoken: str) -> tuple[float, int]:
+        """The score and token count at the end of ``pretoken``. Only prefixes that are new to the trie are scored."""
+        children, node, path = self._children, _ROOT, [_ROOT]
+        for character in pretoken[:_TRIE_DEPTH]:
+            edge = node[3] << 21 | ord(character)
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._extend(path, character)
             path.append(node)
-        return node
+        for character in pretoken[_TRIE_DEPTH:]:
+            path.append(self._extend(path, character))
+            del path[: -self._longest_piece]
+        return path[-1][:2]
 
-    def _extend(self, path: list[int], character: str) -> int:
+    def _extend(self, path: list[Node], character: str) -> Node:
         """One forward step: the best of the pieces that end with ``character``, each after its ancestor's split."""
-        scores, counts, endings = self.scores, self.counts, self._endings
-        tail = self._tails[path[-1]] + character
-        while tail not in endings:
+        parent_score, parent_count, tail, _ = path[-1]
+        tail += character
+        while tail not in self._endings:
             tail = tail[1:]
         best, count, length = -math.inf, 0, 0
-        for length, score in endings[tail]:
+        for length, score in self._endings[tail]:
             ancestor = path[-length]
-            if scores[ancestor] + score > best:
-                best, count = scores[ancestor] + score, counts[ancestor] + 1
-        if length != 1 and scores[path[-1]] + self._unknown > best:
-            best, count = scores[path[-1]] + self._unknown, counts[path[-1]] + len(character.encode())
-        scores.append(best)
-        counts.append(count)
-        self._tails.append(tail)
-        return len(scores) - 1
+            if ancestor[0] + score > best:
+                best, count = ancestor[0] + score, ancestor[1] + 1
+        if length != 1 and parent_score + self._unknown > best:
+            best, count = parent_score + self._unknown, parent_count + len(character.encode())
+        return best, count, tail, len(self._children) + 1
 
 
 def piece_endings(vocabulary: Mapping[str, float]) -> dict[str, list[tuple[int, float]]]:
@@ -116,17 +120,14 @@ def _count_batch(batch: pa.RecordBatch, trie: PretokenTrie) -> pa.RecordBatch:
     pretokens = pc.split_pattern(texts, b" ")
     distinct = pretokens.flatten().dictionary_encode()
     terminals = [trie.insert(WORD_START + word.decode(errors="replace")) for word in distinct.dictionary.to_pylist()]
+    scores, counts = np.array(terminals, float).reshape(-1, 2)[distinct.indices.to_numpy()].T
     lengths = pc.list_value_length(pretokens).fill_null(0).to_numpy().astype(np.int64)
-    row, which = np.repeat(np.arange(len(batch)), lengths), distinct.indices.to_numpy()
-
-    def summed(by_node: list) -> np.ndarray:
-        return np.bincount(row, np.array([by_node[node] for node in terminals], float)[which], len(batch))
-
+    row = np.repeat(np.arange(len(batch)), lengths)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_pretokens": lengths,
-            "n_tokens": summed(trie.counts).astype(np.int64),
-            "log_probability": summed(trie.scores).astype(float),
+            "n_tokens": np.bincount(row, counts, len(batch)).astype(np.int64),
+            "log_probability": np.bincount(row, scores, len(batch)).astype(float),
         }
     )
