@@ -13,9 +13,12 @@ from tillhouse.llm import jaccard_join
 from tillhouse.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
 
 
+def shingles_of(words, length):
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
+
+
 def brute_force(rows, length, threshold):
-    texts = [words_of(lower_ascii(text)) for _, text in rows]
-    sets = [{tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))} for words in texts]
+    sets = [shingles_of(words_of(lower_ascii(text)), length) for _, text in rows]
     labels = list(range(len(rows)))
     for one, other in combinations(range(len(rows)), 2):
         common = len(sets[one] & sets[other])

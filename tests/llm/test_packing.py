@@ -19,7 +19,7 @@ from tillhouse.llm.packing import list_pieces, pack_documents
 from tillhouse.llm.queries import TRAINING_TOKENIZER
 from tillhouse.llm.token_ids import TextEncoder
 
-TEXT_PARTS = [" ", " ", "\n", "\t", "\r", "\xa0", "\u3000", "\x1c", "a", "É", "'s", "7", ".", "<", "<|endoftext|>", "€"]
+TEXT_PARTS = [*"  \n\t\r\xa0\u3000\x1c", *"aÉ7.<€", "'s", "<|endoftext|>"]
 
 
 def as_bytes(ids):

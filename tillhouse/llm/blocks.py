@@ -37,7 +37,10 @@ class Blocks:
 
 
 def deal(documents: DataFrame, *more: Column, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal ``documents`` by a hash of id and text, so that a block is the same whenever it is computed."""
+    """Deal ``documents`` by a hash of id and text, so that a block is the same whenever it is computed.
+
+    A block has about ``block_bytes`` of whole texts. Copies of a text are spread by their ids.
+    """
     rows = as_bytes(documents, *more)
     size = rows.agg(F.sum(F.length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
     to_use_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK)

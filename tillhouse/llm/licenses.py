@@ -136,6 +136,7 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: list[bytes]) ->
             counts[-1] += len(batch)
         yield pa.record_batch({"word": np.arange(len(counts)), "texts": counts})
 
-    totals = dict(texts.select("text").mapInArrow(count, "word long, texts long").groupBy("word").sum("texts").collect())
+    counted = texts.select("text").mapInArrow(count, "word long, texts long")
+    totals = dict(counted.groupBy("word").sum("texts").collect())
     *having, everything = (totals.get(word, 0) for word in range(len(vocabulary) + 1))
     return np.log((everything + 2) / (np.array(having) + 1))

@@ -136,8 +136,8 @@ def _readings(overall_rates: Column, epochs: int) -> Column:
         return F.least(F.col("size"), F.round("target").cast("long") - first_word(epoch))
 
     def reading(epoch: Column, time: Column) -> Column:
-        position = _demand(overall_rates, time)
-        return F.struct(epoch.alias("epoch"), words(epoch).alias("words"), time.alias("time"), position.alias("position"))
+        position = _demand(overall_rates, time).alias("position")
+        return F.struct(epoch.alias("epoch"), words(epoch).alias("words"), time.alias("time"), position)
 
     read_in = F.filter(F.sequence(F.lit(0), F.lit(epochs - 1)), lambda epoch: words(epoch) > 0)
     times = F.transform(read_in, lambda epoch: _time_of(F.col("rates"), first_word(epoch) + words(epoch) / 2))

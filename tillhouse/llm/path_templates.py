@@ -68,7 +68,8 @@ def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     parents = paths.groupBy(*node).agg(*_sums("parent_"))
 
     stays = (F.col("segment") == "") | (F.col("pages") >= settings.least_pages) & _stands_out(settings)
-    branches = branches.join(splittable(parents), node).withColumn("child", F.when(stays, F.col("segment")).otherwise("*"))
+    child = F.when(stays, F.col("segment")).otherwise("*")
+    branches = branches.join(splittable(parents), node).withColumn("child", child)
     children = branches.groupBy(*node, "child", "parent_labelled").agg(*_sums(), F.max("parent_share").alias("prior"))
     share = F.when(F.expr("labelled = parent_labelled"), F.col("prior")).otherwise(_smoothed(F.col("prior"), settings))
     children = children.select(*node, "child", share.alias("bad_share"))
