@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,8 +31,9 @@ def test_remembering_words_changes_no_ids(name):
     definition = Path(tokenizer_file(name)).read_text()
     encoder, tokenizer = TextEncoder(definition), Tokenizer.from_str(definition)
 
-    @settings(max_examples=300, deadline=None, database=None)
+    @settings(max_examples=1000, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(TEXT_PARTS), max_size=12).map("".join), min_size=1, max_size=6))
+    @example(["\n\n", "a"])
     def check(texts):
         expected = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
         assert encoder.encode(pa.array(texts, pa.binary())) == expected

@@ -35,7 +35,9 @@ class TextEncoder:
         data, offsets = flatten(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[gaps[self._starts_word[data[gaps + 1]]]] = is_cut[offsets] = True
+        is_cut[gaps] = self._starts_word[data[gaps + 1]]
+        is_cut[offsets - 1] = False
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         parts = strings(data, cuts).dictionary_encode()
