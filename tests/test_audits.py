@@ -32,7 +32,7 @@ def report(folder, *lines, day=6):
 
 
 def store_list(day, *entries):
-    records = [",".join(dict(zip(["Site Code", "Store Name"], entry)).get(name, "") for name in STORES.headers) for entry in entries]
+    records = [f",{site},{name}" + "," * (len(STORES.headers) - 3) for site, name in entries]
     return report("stores", day=day) | {"content": "\n".join([",".join(STORES.headers), *records]).encode()}
 
 
@@ -126,7 +126,8 @@ def test_a_receipt_is_split_if_its_header_came_only_in_another_extract(spark, so
 
 def test_damaged_lines_are_reported_by_their_worst_fault(spark, source):
     # Deliberately corrupted lines, made up for the test.
-    source.land(extract_file(TICKETS, line_of(TICKETS), b"", b"\xffx", line_of(TICKETS, order_id="x"), line_of(TICKETS) + b"\xe9"))
+    sound = line_of(TICKETS)
+    source.land(extract_file(TICKETS, sound, b"", b"\xffx", line_of(TICKETS, order_id="x"), sound + b"\xe9"))
     found = bag(audits.feed_file_line_audit(spark, source.path), "line_no", "outcome", "bad_column", "dropped_bytes")
     assert found == {(4, "short", None, 1): 1, (5, "invalid", "order_id", 0): 1, (6, "repaired", None, 1): 1}
 
@@ -146,7 +147,8 @@ def test_ticket_lines_are_distinct_as_delivered(spark, source):
 
 def test_a_store_gets_a_new_version_with_every_change(spark, source):
     source.land(store_list(4, ("S1", "Old")), store_list(1, ("S1", "Old"), ("S2", "Other"), ("", "None")))
-    source.land(store_list(2, ("S1", "Outdone")), store_list(2, ("S1", "Draft"), ("S1", "Old")), store_list(3, ("S1", "old")))
+    source.land(store_list(2, ("S1", "Outdone")), store_list(2, ("S1", "Draft"), ("S1", "Old")))
+    source.land(store_list(3, ("S1", "old")))
     history = stores.load_store_history(spark, source.path)
     days = history.selectExpr("site_code", "version", "day(valid_from)", "day(valid_to)", "revisions", "store_name")
     assert bag(days) == {

@@ -105,9 +105,10 @@ def test_an_order_line_that_was_never_billed_keeps_its_row(spark, source):
 def test_a_receipt_is_summarised_once(spark, source):
     source.add(HEADERS, {}, {}, R2 | {"st_branch_id": "unlisted"})
     source.add(BRANCHES, {"branch_sap": "S1"})
-    source.add(LINES, {}, {"stdetail_qty": "-3", "extract_date": SECOND}, {"stdetail_seq": "1", "stdetail_flag_void": "1"})
-    amounts = ["2", "-5", "5"]
-    source.add(PAYMENTS, *[{"seq": f"{n}", "payment_types": f"{9 - n}", "paid_paid_amount": amounts[n]} for n in range(3)])
+    source.add(LINES, {}, {"stdetail_qty": "-3", "extract_date": SECOND})
+    source.add(LINES, {"stdetail_seq": "1", "stdetail_flag_void": "1"})
+    for seq, amount in enumerate(["2", "-5", "5"]):
+        source.add(PAYMENTS, {"seq": str(seq), "payment_types": str(9 - seq), "paid_paid_amount": amount})
     source.add(TICKETS, {}, {}, {"order_id": "1"})
     source.add(ORDER_LINES, {}, {"plu": "P2"}, {"order_idx": "1", "price": "0"}, {"order_id": "1"})
     source.add(SERVICE_TYPES, {"dtype": "OUT"}, {}, {"dtype": ""})
@@ -124,7 +125,8 @@ def test_a_payment_is_shared_by_net_price_or_stays_whole(spark, source):
     def line(seq, plu, net, **more):
         return {"stdetail_seq": str(seq), "plu": plu, "stdetail_net_price": net, **more}
 
-    source.add(PRICE_LIST, {"item_burui": "G2"}, {"item_burui": "G1"}, {"item_burui": ""}, {"plu": "", "item_burui": "G9"})
+    source.add(PRICE_LIST, {"item_burui": "G2"}, {"item_burui": "G1"}, {"item_burui": ""})
+    source.add(PRICE_LIST, {"plu": "", "item_burui": "G9"})
     source.add(PAYMENTS, {"paid_paid_amount": "4"}, {"seq": "1", "paid_paid_amount": "6"}, R2, R3)
     source.add(LINES, line(0, "P1", "3"), line(1, "P1", "3"), line(2, "", "-2"))
     source.add(LINES, line(0, "P1", "0.1", **R2), line(1, "P2", "-0.10", **R2), R3 | {"stdetail_flag_void": "1"})
@@ -144,7 +146,8 @@ def test_shares_of_messy_payments_are_those_of_exact_fractions(spark, tmp_path):
 
     groups = dict(sorted(rows("valid_items", "plu, item_burui", "plu <> '' AND item_burui <> ''"), reverse=True))
     nets, payments, amounts = defaultdict(Counter), Counter(), Counter()
-    for receipt, plu, net in rows("current_lines", "transaction_number, plu, stdetail_net_price", "stdetail_flag_void = 0"):
+    lines = rows("current_lines", "transaction_number, plu, stdetail_net_price", "stdetail_flag_void = 0")
+    for receipt, plu, net in lines:
         nets[receipt][groups.get(plu)] += Fraction(net)
     for receipt, tender, paid in rows("current_payments", "transaction_number, payment_types, paid_paid_amount"):
         whole = {("zero_total" if nets[receipt] else "no_lines", None): 1}

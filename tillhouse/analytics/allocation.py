@@ -20,7 +20,9 @@ def tender_sales_by_product_group(spark: SparkSession, source: str) -> DataFrame
     """
     feeds = open_feeds(spark, source)
     payments = feeds.current(PAYMENTS, RECEIPT, "payment_types", exact=["paid_paid_amount"])
-    paid = payments.groupBy(RECEIPT, "payment_types").agg(F.count("*").alias("payments"), *sums(paid="paid_paid_amount"))
+    paid = payments.groupBy(RECEIPT, "payment_types").agg(
+        F.count("*").alias("payments"), *sums(paid="paid_paid_amount")
+    )
 
     def paid_for(net: Column) -> Column:
         part = (F.col("paid").cast("double") * ratio(net, "total")).cast(_SHARE)

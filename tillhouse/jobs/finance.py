@@ -100,7 +100,7 @@ def refresh_finance_reports(
     chosen = [report for report in REPORT_TABLES if report.name in only or not only]
     warehouse = Warehouse(spark, output)
     with Workspace(spark) as work:
-        parsed = read_reports(spark, source, chosen, work)
+        parsed = reports.read_reports(spark, source, chosen, work)
         run_together(spark, *[partial(_replace_table, warehouse, *each) for each in zip(chosen, parsed)])
     return _load_counts(warehouse, source, chosen)
 

@@ -87,7 +87,8 @@ def _turns(feeds: Feeds, since: date, work: Workspace) -> DataFrame:
     lines = KeyFilter(touched, [RECEIPT], work).passing(feeds.valid(LINES, RECEIPT, EXTRACT))
     firsts = lines.groupBy(RECEIPT).agg(F.min(EXTRACT).alias("first_extract"))
     turns = F.array_append("turns", F.lit(since - timedelta(days=1)))
-    return touched.join(firsts, RECEIPT).withColumn("turns", F.filter(turns, lambda turn: turn >= F.col("first_extract")))
+    turns = F.filter(turns, lambda turn: turn >= F.col("first_extract"))
+    return touched.join(firsts, RECEIPT).withColumn("turns", turns)
 
 
 def _at_each_turn(by_key: Mapping[tuple, tuple[KeyFilter, DataFrame]], feed: Feed, rows: DataFrame) -> DataFrame:

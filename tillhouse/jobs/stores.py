@@ -41,10 +41,10 @@ def load_store_scorecard(spark: SparkSession, source: str, output: str | None =
 
     figures = records(STORE_KPIS).groupBy(_STORE_MONTH)
     figures = figures.agg(*sums("net_sales", "prep_cost", "labor_cost", "margin", "checks"))
-    by_type = records(ORDER_TYPES).groupBy(*_STORE_MONTH, "order_type_name").agg(*sums(sales="sales_net_vat_after_disc"))
-    order_types = by_type.groupBy(_STORE_MONTH).agg(
-        *sums(order_type_sales="sales"), F.expr("min(struct(-sales, order_type_name)).order_type_name AS top_order_type")
-    )
+    by_type = records(ORDER_TYPES).groupBy(*_STORE_MONTH, "order_type_name")
+    by_type = by_type.agg(*sums(sales="sales_net_vat_after_disc"))
+    top = F.expr("min(struct(-sales, order_type_name)).order_type_name AS top_order_type")
+    order_types = by_type.groupBy(_STORE_MONTH).agg(*sums(order_type_sales="sales"), top)
     fees = records(TAKEAWAY_FEES).groupBy(_STORE_MONTH).agg(*sums(takeaway_fees="sales_total"))
     names = ["store_name", "region_name", "district_name"]
     stores = greatest_per_key(STORES.read(spark, source).rows, ["site_code"], [*REVISION_ORDER, *names])

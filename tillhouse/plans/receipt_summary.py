@@ -60,7 +60,8 @@ def receipt_summaries(feeds: Feeds) -> DataFrame:
 def _lines(feeds: Feeds) -> DataFrame:
     amounts = {"quantity": "stdetail_qty", "lines_net": "stdetail_net_price"}
     lines = feeds.current(LINES, RECEIPT, "stdetail_flag_void", exact=list(amounts.values()))
-    return lines.where("stdetail_flag_void = 0").groupBy(RECEIPT).agg(F.count("*").alias("line_count"), *sums(**amounts))
+    sold = lines.where("stdetail_flag_void = 0")
+    return sold.groupBy(RECEIPT).agg(F.count("*").alias("line_count"), *sums(**amounts))
 
 
 def _payments(feeds: Feeds) -> DataFrame:

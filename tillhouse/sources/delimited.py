@@ -123,7 +123,8 @@ def _numbered_in_file(lines: DataFrame, text: DataFrame) -> DataFrame:
     end = "_metadata.file_block_start + _metadata.file_block_length"
     inner = text.where(f"{end} < _metadata.file_size").selectExpr("_metadata.file_path", f"{end} AS file_block_start")
     so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    before = inner.groupBy(inner.columns).count().select(F.struct(*inner.columns).alias("split"), so_far.alias("before"))
+    counts = inner.groupBy(inner.columns).count()
+    before = counts.select(F.struct(*inner.columns).alias("split"), so_far.alias("before"))
     unknown = "if(split.file_block_start = 0, 0, raise_error('a file was split in two ways; run the job again'))"
-    numbered = lines.join(before, "split", "left").withColumn("line_no", F.expr(f"line_no + coalesce(before, {unknown})"))
-    return numbered.drop("before")
+    line_no = F.expr(f"line_no + coalesce(before, {unknown})")
+    return lines.join(before, "split", "left").withColumn("line_no", line_no).drop("before")

@@ -217,7 +217,8 @@ class ExtractFiles(Feeds):
     def _split(self, text: DataFrame, feed: Feed) -> DataFrame:
         origin = [self._extract_of_file(feed)] if feed.growing else []
         lines = text_data_lines(self._in_extracts(text, feed), *origin).drop("dropped_bytes")
-        return split_fields(lines, feed, "|").withColumn("line", F.expr(f"if(short OR NOT {feed.is_valid}, line, NULL)"))
+        line_if_invalid = F.expr(f"if(short OR NOT {feed.is_valid}, line, NULL)")
+        return split_fields(lines, feed, "|").withColumn("line", line_if_invalid)
 
     def _master(self, feed: Feed) -> DataFrame:
         pattern = self._existing_pattern(feed)
