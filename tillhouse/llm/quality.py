@@ -62,7 +62,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, *, least_
     if not 0 < len(rules) <= MOST_RULES:
         raise ValueError(f"there must be 1 to {MOST_RULES} rules")
     statistics = text_statistics(documents, "doc_id", row_key(documents))
-    voted = materialize(statistics).withColumn("votes", F.concat(*[rule.vote() for rule in rules]))
+    voted = materialize(statistics.withColumn("votes", F.concat(*[rule.vote() for rule in rules])))
     model = fit_label_model(dict(voted.groupBy("votes").count().collect()), len(rules))
     judged = voted.withColumns({"quality": model.probability(F.col("votes")), "base_failed": F.expr(BASE_FAILURE)})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least_probability))
