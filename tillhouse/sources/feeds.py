@@ -50,6 +50,8 @@ class Feeds(ABC):
         self._regroup: Regroup | None = None
         self._numbered_only = False
         self._probed: dict[str, Row | None] = {}
+        self._opened: dict[Feed, DataFrame] = {}
+        self._opening = threading.Lock()
 
     @abstractmethod
     def raw(self, feed: Feed) -> DataFrame:
@@ -128,6 +130,13 @@ class Feeds(ABC):
         found = found.groupBy("feed").agg(*[F.max(name).alias(name) for name in found.columns[2:]]).collect()
         self._probed.update({feed.name: None for feed in unknown} | {row.feed: row for row in found})
 
+    def _once(self, feed: Feed, read: Callable[[], DataFrame]) -> DataFrame:
+        """Read ``feed`` on first use only, so that the probe, the plan and the quarantine see the same files."""
+        with self._opening:
+            if feed not in self._opened:
+                self._opened[feed] = read()
+            return self._opened[feed]
+
     def _found(self, feed: Feed, finding: str) -> bool:
         findings = self._probed.get(feed.name)
         return bool(findings and findings[finding])
@@ -157,7 +166,7 @@ class FeedTables(Feeds):
         path = storage.join(self.location, f"{feed.name}.parquet")
         if self.streaming and feed.growing:
             return stream_parquet(self.spark, path, feed.raw_schema)
-        rows = self.spark.read.schema(feed.raw_schema).parquet(path)
+        rows = self._once(feed, lambda: self.spark.read.schema(feed.raw_schema).parquet(path))
         if feed.growing and self.extracts is not None:
             return rows.where(F.col(EXTRACT).isin(list(self.extracts)))
         return rows
@@ -185,11 +194,6 @@ class ExtractFiles(Feeds):
     quarantine take only the columns that they need.
     """
 
-    def __init__(self, *arguments):
-        super().__init__(*arguments)
-        self._stored: dict[Feed, DataFrame] = {}
-        self._storing = threading.Lock()
-
     def raw(self, feed: Feed) -> DataFrame:
         return self._lines(feed).where("NOT short").drop("line", "short")
 
@@ -208,11 +212,7 @@ class ExtractFiles(Feeds):
         """The raw fields of each data line, whether it is ``short``, and the ``line`` itself if it is invalid."""
         if self.streaming and feed.growing:
             return self._split(read_text(stream_reader(self.spark), self._pattern(feed)), feed)
-        with self._storing:
-            if feed not in self._stored:
-                text = read_text(self.spark.read, self._existing_pattern(feed)) if feed.growing else self._master(feed)
-                self._stored[feed] = materialize(self._split(text, feed))
-            return self._stored[feed]
+        return self._once(feed, lambda: materialize(self._split(self._text(feed), feed)))
 
     def _split(self, text: DataFrame, feed: Feed) -> DataFrame:
         origin = [self._extract_of_file(feed)] if feed.growing else []
@@ -220,8 +220,10 @@ class ExtractFiles(Feeds):
         line_if_invalid = F.expr(f"if(short OR NOT {feed.is_valid}, line, NULL)")
         return split_fields(lines, feed, "|").withColumn("line", line_if_invalid)
 
-    def _master(self, feed: Feed) -> DataFrame:
+    def _text(self, feed: Feed) -> DataFrame:
         pattern = self._existing_pattern(feed)
+        if feed.growing:
+            return read_text(self.spark.read, pattern)
         for path in reversed(storage.files(self.spark, pattern)):
             text = read_text(self.spark.read, storage.literal_pattern(path))
             if not text_data_lines(text).isEmpty():
