@@ -40,8 +40,11 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def flatten(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of binary ``texts`` and the offsets of the texts among them."""
-    values = texts.to_pylist()
-    return np.frombuffer(b"".join(values), np.uint8), offsets_of([len(value) for value in values])
+    wide = texts.cast(pa.large_binary())
+    chunks = wide.chunks if isinstance(wide, pa.ChunkedArray) else [wide]
+    _, offsets, data = pa.concat_arrays([pa.array([], pa.large_binary()), *chunks]).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
 def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -24,6 +24,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def with_valid_text(documents: DataFrame) -> DataFrame:
+    """For operators that decode the text: bytes that are not UTF-8 become replacement characters."""
+    return documents.withColumn("text", F.make_valid_utf8(text_or_empty()))
+
+
 def as_bytes(documents: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, the ``text`` as UTF-8 bytes that are never null, and ``more`` columns."""
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"), *more)

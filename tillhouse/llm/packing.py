@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_batches
-from tillhouse.llm.corpus import as_bytes
+from tillhouse.llm.corpus import as_bytes, with_valid_text
 from tillhouse.llm.differencing import fill_windows
 from tillhouse.llm.token_ids import ID_BYTES, TextEncoder
 
@@ -54,7 +54,7 @@ def pack_documents(
         while some := list(islice(pieces, pool)):
             yield _sequences(some, capacity, pad_id)
 
-    rows = as_bytes(documents, F.struct(*order).alias("place"))
+    rows = as_bytes(with_valid_text(documents), F.struct(*order).alias("place"))
     ordered = rows.repartitionByRange("place", F.xxhash64("doc_id", "text"))
     ordered = ordered.sortWithinPartitions("place", F.xxhash64("doc_id", "text")).drop("place")
     return ordered.mapInArrow(pack, _SEQUENCES).selectExpr(

@@ -1,26 +1,26 @@
 """Token ids for many texts, encoding each distinct word once."""
 
 import json
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import flatten, strings
+from tillhouse.llm.arrays import flatten, offsets_of, strings
 
 ID_BYTES = 4
 # The bytes with which a white-space character can start in UTF-8.
 _MAY_START_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_CALL = 128
 
 
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition does, without added special tokens, padding or truncation.
 
     A byte-level tokenizer never merges across the last space or line feed before a word. Its texts are cut
-    there, and the ids of the parts are remembered. For any other tokenizer a part is a whole text.
+    there into words, whose ids are remembered. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,36 +28,53 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._starts_word = _word_starts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """For each of the binary ``texts``, its ids as little-endian unsigned 32-bit integers."""
+        """For each of ``texts``, given as valid UTF-8 bytes, its ids as little-endian unsigned 32-bit integers."""
+        if not self._starts_word.any():
+            return [self._encode_in_turn([text]).tobytes() for text in texts.to_pylist()]
         data, offsets = flatten(texts)
+        is_cut = self._safe_cuts(data, offsets)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        _, word_offsets, content = self._ids_of(strings(data, cuts)).buffers()
+        return strings(content, np.frombuffer(word_offsets, np.int64)[np.searchsorted(cuts, offsets)]).to_pylist()
+
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The spaces and line feeds that a word of the same text follows."""
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[gaps] = self._starts_word[data[gaps + 1]]
         is_cut[offsets - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        return is_cut
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        known = len(self._words) if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES else 0
+        numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode_new(self._words[known:])])
+        return self._ids.take(numbered.indices[known:])
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word does. Words are strung together, and their ids told apart by length."""
+        data, offsets = flatten(words)
+        can_follow = self._safe_cuts(data, offsets)[offsets]
+        can_follow[::_WORDS_PER_CALL] = False
+        ids = self._encode_in_turn(strings(data, offsets[~can_follow]).to_pylist())
+        return strings(ids, ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_in_turn(self, texts: list[bytes]) -> np.ndarray:
+        encoded = (self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts)
+        return np.fromiter(chain.from_iterable(encoded), f"<u{ID_BYTES}")
+
 
-        parts = strings(data, cuts).dictionary_encode()
-        ids = pa.array(self._ids_of(parts.dictionary.to_pylist()), pa.large_binary()).take(parts.indices)
-        _, part_offsets, content = ids.buffers()
-        return strings(content, np.frombuffer(part_offsets, np.int64)[np.searchsorted(cuts, offsets)]).to_pylist()
-
-    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        ids = list(map(known.get, parts))
-        new = [index for index, found in enumerate(ids) if found is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            texts = [parts[index].decode(errors="replace") for index in some]
-            for index, encoding in zip(some, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[index] = array("I", encoding.ids).tobytes()
-        known.update((parts[index], ids[index]) for index in new if len(parts[index]) <= 32)
-        return ids
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for, if the vocabulary spells each byte as one character."""
+    lengths = {index: len(token) for token, index in tokenizer.get_vocab().items()}
+    lengths |= {index: len(token.content.encode()) for index, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
 def _word_starts(definition: dict) -> np.ndarray:
