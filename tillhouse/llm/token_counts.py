@@ -116,7 +116,8 @@ def piece_endings(vocabulary: Mapping[str, float]) -> dict[str, list[tuple[int,
 
 
 def _count_batch(batch: pa.RecordBatch, trie: PretokenTrie) -> pa.RecordBatch:
-    texts = pc.if_else(pc.equal(batch["text"], b""), None, batch["text"])
+    is_empty = pc.binary_length(batch["text"]).to_numpy() == 0
+    texts = batch["text"].take(pa.array(np.arange(len(batch)), mask=is_empty))
     pretokens = pc.split_pattern(texts, b" ")
     distinct = pretokens.flatten().dictionary_encode()
     terminals = [trie.insert(WORD_START + word.decode(errors="replace")) for word in distinct.dictionary.to_pylist()]
