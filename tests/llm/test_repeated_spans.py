@@ -89,6 +89,12 @@ def test_a_match_needs_the_full_length_within_one_earlier_document(spark):
     assert bag(found, "doc_id", "kept") == {(5, b""): 1}
 
 
+def test_a_long_periodic_text_and_its_copy(spark):
+    text = "ever so " * 250_000
+    found = find_repeated_spans(corpus(spark, [(1, text), (2, f"new {text}end")]))
+    assert bag(found, "doc_id", "kept") == {(1, text.encode()): 1, (2, b"newnd"): 1}
+
+
 def test_removal_keeps_whole_characters_and_all_columns(spark):
     shared = prose(20, 0)
     documents = corpus(spark, [(1, f"é{shared}é"), (2, f"a©{shared}èz"), (3, shared), (4, None)])

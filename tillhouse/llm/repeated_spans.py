@@ -6,14 +6,13 @@ about half that length, so equal windows have equal anchors. Neighbouring window
 column-wise construction in ``collection_index`` is made:
 
 1. Anchors are counted over the corpus. A fragment whose anchor no other document has cannot repeat.
-2. The other fragments are shuffled by anchor, and each collection is indexed. Suffixes that share a window's
-   length are neighbours in the index, which gives every window the earliest document that has it.
+2. The other fragments are shuffled by anchor, equal ones once per block, and each collection is indexed. Suffixes
+   that share a window's length are neighbours in the index, which gives every window its earliest document.
 3. The windows with an earlier document go back to their texts and are cut out.
 
 Hashes only decide where a fragment goes. Whether a window repeats is decided on its bytes.
 """
 
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,6 +24,7 @@ from tillhouse.functions.text import quoted
 from tillhouse.llm import blocks
 from tillhouse.llm.arrays import flatten, hash_strings, offsets_of, ranges, runs, scramble, strings
 from tillhouse.llm.collection_index import build_index
+from tillhouse.operators.schema import stack
 from tillhouse.scratch import Workspace
 
 _FRAGMENTS = "collection long, doc_id long, position long, fragment binary"
@@ -59,10 +59,10 @@ def find_repeated_spans(
     cells = dealt.groups.applyInArrow(lambda rows: _anchor_cells(_Block(rows, length), count), blocks.CELLS)
     totals = Workspace(documents.sparkSession).store_and_release(blocks.corpus_totals(cells, count))
     fragments = dealt.groups.cogroup(totals.groupBy("block")).applyInArrow(
-        lambda rows, own: _shared_fragments(_Block(rows, length), blocks.read_totals(own), count, crowded), _FRAGMENTS
+        lambda rows, own: _SharedFragments(_Block(rows, length), own, crowded).table(count), _FRAGMENTS
     )
     repeats = fragments.groupBy("collection").applyInArrow(
-        lambda collection: _repeats(collection, length), "block long, start long, size int"
+        lambda collection: _repeats(collection, length), "block long, start long, windows int"
     )
     result = documents.select(
         others,
@@ -70,10 +70,14 @@ def find_repeated_spans(
         F.lit(None).cast("array<struct<start: long, end: long>>").alias("spans"),
         F.lit(None).cast("binary").alias("kept"),
     )
-    cut = dealt.groups.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda rows, own: _cut(_Block(rows, length), own, whole_characters), result.schema
-    )
-    return cut.select(F.col("document.doc_id").cast("long").alias("doc_id"), "*")
+
+    def cut(rows: pa.Table, news: pa.Table) -> pa.Table:
+        block = _Block(rows, length)
+        shared = _SharedFragments(block, news.select(["shard", "totals"]).drop_null(), crowded)
+        return _cut(block, shared.repeated_windows(news.select(["start", "windows"]).drop_null()), whole_characters)
+
+    found = dealt.groups.cogroup(stack([repeats, totals]).groupBy("block")).applyInArrow(cut, result.schema)
+    return found.select(F.col("document.doc_id").cast("long").alias("doc_id"), "*")
 
 
 def remove_repeated_spans(documents: DataFrame, *, length: int = 50) -> DataFrame:
@@ -137,16 +141,57 @@ class _Block:
         stretches = np.lib.stride_tricks.sliding_window_view(np.pad(self.data, (0, longest)), longest)
         return strings(stretches[fragments.start][np.arange(longest) < sizes[:, None]], offsets_of(sizes))
 
-    def table(self, fragments: _Fragments, texts: pa.Array, collection: np.ndarray) -> pa.Table:
+
+class _SharedFragments:
+    """The fragments of a block whose anchor another row has too.
+
+    Of equal fragments only the first is sent to a collection, and the others follow from its verdict. A passage
+    in a third of all documents, or a million times in one, thus reaches its collection once per block.
+    """
+
+    def __init__(self, block: _Block, anchor_totals: pa.Table, crowded: int):
+        fragments = block.fragments()
+        _, which = np.unique(fragments.anchor, return_inverse=True)
+        _, pair, in_row = np.unique(fragments.row << 32 | which, return_inverse=True, return_counts=True)
+        total = blocks.read_totals(anchor_totals)[which]
+        is_shared = total > in_row[pair]
+
+        self._block = block
+        self._copies: list[tuple[_Fragments, _Fragments]] = []
+        self._usual = self._firsts(fragments.take(is_shared & (total <= crowded)))
+        self._single_windows = self._firsts(self._firsts(fragments.take(is_shared & (total > crowded))).split(1))
+
+    def table(self, block_count: int) -> pa.Table:
+        """The fragments to send, each with the collection in which it is judged."""
+        block = self._block
+        windows = self._single_windows._replace(anchor=hash_strings(block.texts(self._single_windows)))
+        sent = _Fragments(*map(np.concatenate, zip(self._usual, windows)))
         return pa.table(
             {
-                "collection": collection.astype(np.int64),
-                "doc_id": self.ids[fragments.row],
-                "position": fragments.start + (self.number << _OFFSET_BITS),
-                "fragment": texts.cast(pa.binary()),
+                "collection": (sent.anchor % np.uint64(block_count * _COLLECTIONS_PER_BLOCK)).astype(np.int64),
+                "doc_id": block.ids[sent.row],
+                "position": sent.start + (block.number << _OFFSET_BITS),
+                "fragment": block.texts(sent).cast(pa.binary()),
             }
         )
 
+    def repeated_windows(self, repeats: pa.Table) -> np.ndarray:
+        """For each byte of the block, whether an earlier document has the window that starts there."""
+        ids, is_repeat = self._block.ids, np.zeros(len(self._block.data), bool)
+        is_repeat[ranges(repeats["start"].to_numpy(), repeats["windows"].to_numpy())] = True
+        for copies, firsts in reversed(self._copies):
+            is_later = np.repeat(ids[copies.row] > ids[firsts.row], copies.windows)
+            is_repeat[ranges(copies.start, copies.windows)] = is_later | is_repeat[ranges(firsts.start, firsts.windows)]
+        return is_repeat
+
+    def _firsts(self, fragments: _Fragments) -> _Fragments:
+        """The first of each kind of ``fragments``. The others are remembered with theirs."""
+        kind = self._block.texts(fragments).dictionary_encode().indices.to_numpy()
+        first = np.unique(kind, return_index=True)[1][kind]
+        is_copy = first < np.arange(len(first))
+        self._copies.append((fragments.take(is_copy), fragments.take(first[is_copy])))
+        return fragments.take(~is_copy)
+
 
 def _anchor_runs(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the anchor changes, and the anchor from there on."""
@@ -157,10 +202,7 @@ def _anchor_runs(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray,
         lowest = eights[: len(part) - width + 1]
         for shift in range(8, width, 8):
             lowest = lowest * np.uint64(31) + eights[shift : shift + len(lowest)]
-        covered, choices = 1, length - width + 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+        lowest = _sliding(np.minimum, lowest, length - width + 1)
         starts, _ = runs(lowest)
         changes.append(first + starts)
         anchors.append(lowest[starts])
@@ -169,48 +211,20 @@ def _anchor_runs(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray,
     return changes[starts], scramble(anchors[starts])
 
 
+def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``combine`` every ``width`` neighbours, doubling the reach of each step. Overlaps must not matter to it."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _anchor_cells(block: _Block, block_count: int) -> pa.Table:
     anchors, counts = np.unique(block.fragments().anchor, return_counts=True)
     return blocks.cells_of(block.number, anchors, counts, block_count)
 
 
-def _shared_fragments(block: _Block, totals: np.ndarray, block_count: int, crowded: int) -> pa.Table:
-    """The fragments whose anchor another row has too, each with the collection in which it is judged."""
-    fragments = block.fragments()
-    _, which = np.unique(fragments.anchor, return_inverse=True)
-    _, pair, in_row = np.unique(fragments.row << 32 | which, return_inverse=True, return_counts=True)
-    total = totals[which]
-    is_shared = total > in_row[pair]
-
-    tables = []
-    set_copies_aside = partial(_set_copies_aside, block, tables)
-    usual, usual_texts = set_copies_aside(fragments.take(is_shared & (total <= crowded)))
-    frequent, _ = set_copies_aside(fragments.take(is_shared & (total > crowded)))
-    windows, window_texts = set_copies_aside(frequent.split(1))
-
-    collections = np.uint64(block_count * _COLLECTIONS_PER_BLOCK)
-    tables.append(block.table(usual, usual_texts, usual.anchor % collections))
-    tables.append(block.table(windows, window_texts, hash_strings(window_texts) % collections))
-    return pa.concat_tables(tables)
-
-
-def _set_copies_aside(block: _Block, tables: list[pa.Table], fragments: _Fragments) -> tuple[_Fragments, pa.Array]:
-    """Of equal fragments, return those of the block's earliest document, with their bytes.
-
-    The later copies need only meet that one. They are added to ``tables`` in a collection of the block's own,
-    so a passage in a third of all documents reaches its shared collection once per block.
-    """
-    texts = block.texts(fragments)
-    kind = texts.dictionary_encode().indices.to_numpy()
-    original = np.unique(kind, return_index=True)[1][kind]
-    ids = block.ids[fragments.row]
-    is_copy = ids > ids[original]
-    aside = is_copy.copy()
-    aside[original[is_copy]] = True
-    tables.append(block.table(fragments.take(aside), texts.filter(aside), np.full(aside.sum(), -1 - block.number)))
-    return fragments.take(~is_copy), texts.filter(~is_copy)
-
-
 def _repeats(collection: pa.Table, length: int) -> pa.Table:
     """The stretches of the fragments whose windows all stand in an earlier document."""
     ids = collection["doc_id"].to_numpy()
@@ -228,7 +242,7 @@ def _repeats(collection: pa.Table, length: int) -> pa.Table:
     positions = ranges(collection["position"].to_numpy(), windows)[is_repeat]
     starts, ends = runs(positions - np.arange(len(positions)))
     block, start = np.divmod(positions[starts], 1 << _OFFSET_BITS)
-    return pa.table({"block": block, "start": start, "size": (ends - starts + length - 1).astype(np.int32)})
+    return pa.table({"block": block, "start": start, "windows": (ends - starts).astype(np.int32)})
 
 
 def _least(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -237,12 +251,8 @@ def _least(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least
 
 
-def _cut(block: _Block, repeats: pa.Table, whole_characters: bool) -> pa.Table:
-    depth = np.zeros(len(block.data) + 1, np.int32)
-    starts = repeats["start"].to_numpy()
-    np.add.at(depth, starts, np.int32(1))
-    np.subtract.at(depth, starts + repeats["size"].to_numpy(), np.int32(1))
-    removed = np.cumsum(depth[:-1], dtype=np.int32) > 0
+def _cut(block: _Block, is_repeat: np.ndarray, whole_characters: bool) -> pa.Table:
+    removed = _sliding(np.logical_or, np.pad(is_repeat, (block.length - 1, 0)), block.length)
     if whole_characters:
         _widen_to_characters(removed, block)
 
