@@ -45,6 +45,7 @@ def planted_rows():
         *(numbered(1000 + 8 * step, 1100 + 8 * step) for step in range(25)),
         *(f"{prose(60, 'template')} serial{number}" for number in range(20)),
         *(f"{prose(30, 'footer')} {prose(4, number)}" for number in range(20)),
+        *(f"{prose(100, 'notice')} {numbered(100 * length, 101 * length)}" for length in range(4, 26)),
         *[numbered(0, 104), numbered(0, 84), numbered(200, 304), numbered(200, 283)],
         *["Two  WORDS", "two\nwords", "two words more", "É", "é"],
     ]
@@ -69,6 +70,14 @@ def test_random_sets_over_a_small_vocabulary(spark, monkeypatch, threshold):
     check(spark, rows, words=1, threshold=threshold)
 
 
+def test_documents_that_share_only_boilerplate_are_never_compared(spark):
+    rows = [(number, f"{numbered(0, 100)} {numbered(200 + 20 * number, 215 + 20 * number)}") for number in range(50)]
+    ratio = Fraction(4, 5)
+    profiles = jaccard_join._profiles(corpus(spark, rows), 5, ratio, 1 << 20).where("prefix IS NOT NULL")
+    assert profiles.count() == 50
+    assert jaccard_join._visits(profiles.withColumn("group_id", jaccard_join._group_id(ratio)), ratio).isEmpty()
+
+
 def test_one_row_of_each_component_stays(spark):
     first, second = prose(100, 1), prose(100, 2)
     rows = [(5, first), (3, edited(first, 1, 0)), (3, edited(first, 1, 0)), (None, first), (5, second)]

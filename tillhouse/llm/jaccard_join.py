@@ -136,7 +136,7 @@ def _profile_block(block: pa.Table, frequency: np.ndarray, words: int, ratio: Fr
 def _links(profiles: DataFrame, ratio: Fraction, work: Workspace) -> DataFrame:
     """Enough edges from ``node`` to ``neighbour``, both set ids, to connect all sets that a chain of links does."""
     candidates = profiles.where("prefix IS NOT NULL").withColumn("group_id", _group_id(ratio))
-    visits = work.store_and_release(_visits(candidates))
+    visits = work.store_and_release(_visits(candidates, ratio))
     sets = candidates.selectExpr("set_id", "group_id", "size", "size(prefix) AS prefix_size", "shared")
     sets = work.store_and_release(sets.join(visits, "group_id", "left_semi").dropDuplicates(["set_id"]))
     homes, seen = work.store_and_measure(
@@ -174,15 +174,31 @@ def _group_id(ratio: Fraction) -> Column:
     return F.expr(f"shiftleft(bigint(127 * {private_share}), 56) + shiftrightunsigned(xxhash64(size, prefix), 8)")
 
 
-def _visits(candidates: DataFrame) -> DataFrame:
-    """One row for each group and each ``home`` in which it may find another set."""
+def _visits(candidates: DataFrame, ratio: Fraction) -> DataFrame:
+    """One row for each group and each ``home`` in which it may find another set.
+
+    If a shingle is the first that two sets share, only the ``rest`` of each from there on can match. For the
+    smaller set that must suffice for a partner of its own size, and for the other for the smallest such set. So
+    documents that have only much boilerplate in common go nowhere.
+    """
     groups = candidates.groupBy("group_id", "size", "prefix").agg(
         F.count_distinct("set_id").alias("sets"), F.min("set_id").alias("first_set")
     )
-    postings = groups.select("group_id", "sets", F.explode("prefix").alias("shingle"))
-    hosts = postings.groupBy("shingle").agg(F.min("group_id").alias("home"), F.sum("sets").alias("holders"))
-    visits = postings.join(splittable(hosts.where("holders > 1")), "shingle").select("group_id", "home").distinct()
-    return visits.join(groups.drop("prefix"), "group_id")
+    # The last shingle of a prefix is followed by one less than the overlap that the set needs.
+    rest = F.expr(f"(size * {ratio.numerator} - 1) div {ratio.denominator} + size(prefix) - place")
+    postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).withColumn("rest", rest)
+
+    def may_match(other_size: Column) -> Column:
+        return F.col("rest") * ratio.denominator >= (F.col("size") + other_size - F.col("rest")) * ratio.numerator
+
+    may_be_smaller = may_match(F.col("size"))
+    hosts = postings.groupBy("shingle").agg(
+        F.min(F.when(may_be_smaller, F.col("group_id"))).alias("home"),
+        F.min(F.when(may_be_smaller, F.col("size"))).alias("smallest"),
+        F.sum("sets").alias("holders"),
+    )
+    visits = postings.join(splittable(hosts.where("holders > 1")), "shingle").where(may_match(F.col("smallest")))
+    return visits.select("group_id", "home").distinct().join(groups.drop("prefix"), "group_id")
 
 
 def _tiles(sets: Column, shingles: Column) -> Column:
