@@ -1,7 +1,8 @@
 """Count the tokens of a unigram model without tokenising each word: words share the work on their prefixes."""
 
 import math
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +11,15 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.arrays import bounded_batches
-from tillhouse.llm.corpus import as_bytes
+from tillhouse.llm.corpus import as_bytes, with_valid_text
 
 WORD_START = "▁"
 # How far below the rarest piece a character scores that the vocabulary lacks.
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie after the batch in which the old one grew past this many nodes.
-_TRIE_NODES = 500_000
-# Longer prefixes are hardly ever shared. They are scored like any other, but not kept.
-_TRIE_DEPTH = 64
+# The text whose pre-tokens share one trie.
+_TRIE_BYTES = 16 << 20
 
-# A prefix: the score and token count of its best split, its longest end with which a piece starts, and its number.
-Node = tuple[float, int, str, int]
-_ROOT: Node = (0.0, 0, "", 0)
+Endings = Mapping[str, list[tuple[int, float]]]
 
 
 def read_vocabulary(path: str) -> dict[str, float]:
@@ -56,57 +53,63 @@ def count_tokens(documents: DataFrame, vocabulary: Mapping[str, float]) -> DataF
     endings, unknown = piece_endings(vocabulary), min(vocabulary.values()) - UNKNOWN_PENALTY
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PretokenTrie(endings, unknown)
-        for batch in bounded_batches(batches):
-            if len(trie) > _TRIE_NODES:
-                trie = PretokenTrie(endings, unknown)
-            yield _count_batch(batch, trie)
+        for batch in bounded_batches(batches, _TRIE_BYTES):
+            yield _count_batch(batch, endings, unknown)
 
-    return as_bytes(documents).mapInArrow(count, "doc_id long, n_pretokens long, n_tokens long, log_probability double")
+    texts = as_bytes(with_valid_text(documents))
+    return texts.mapInArrow(count, "doc_id long, n_pretokens long, n_tokens long, log_probability double")
 
 
 class PretokenTrie:
-    """The pre-tokens seen so far, with the best split of each of their prefixes."""
-
-    def __init__(self, endings: Mapping[str, list[tuple[int, float]]], unknown: float):
-        self._endings, self._unknown = endings, unknown
-        self._longest_piece = max(1, *map(len, endings))
-        self._children: dict[int, Node] = {}
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, pretoken: str) -> tuple[float, int]:
-        """The score and token count at the end of ``pretoken``. Only prefixes that are new to the trie are scored."""
-        children, node, path = self._children, _ROOT, [_ROOT]
-        for character in pretoken[:_TRIE_DEPTH]:
-            edge = node[3] << 21 | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._extend(path, character)
-            path.append(node)
-        for character in pretoken[_TRIE_DEPTH:]:
-            path.append(self._extend(path, character))
-            del path[: -self._longest_piece]
-        return path[-1][:2]
-
-    def _extend(self, path: list[Node], character: str) -> Node:
-        """One forward step: the best of the pieces that end with ``character``, each after its ancestor's split."""
-        parent_score, parent_count, tail, _ = path[-1]
-        tail += character
-        while tail not in self._endings:
-            tail = tail[1:]
-        best, count, length = -math.inf, 0, 0
-        for length, score in self._endings[tail]:
-            ancestor = path[-length]
-            if ancestor[0] + score > best:
-                best, count = ancestor[0] + score, ancestor[1] + 1
-        if length != 1 and parent_score + self._unknown > best:
-            best, count = parent_score + self._unknown, parent_count + len(character.encode())
-        return best, count, tail, len(self._children) + 1
-
-
-def piece_endings(vocabulary: Mapping[str, float]) -> dict[str, list[tuple[int, float]]]:
+    """A trie of distinct pre-tokens in preorder: each node's ``depth`` and the character that leads to it.
+
+    Pre-tokens are inserted in sorted order, so each leaves the path of the one before where the two first differ.
+    ``terminals`` has the node at which each ends.
+    """
+
+    def __init__(self, ordered: Iterable[str]):
+        self.depths, self.terminals = array("i"), array("q")
+        branches, previous = [], ""
+        for pretoken in ordered:
+            shared = min(len(previous), len(pretoken))
+            for depth in range(shared):
+                if previous[depth] != pretoken[depth]:
+                    shared = depth
+                    break
+            branches.append(pretoken[shared:])
+            self.depths.extend(range(shared + 1, len(pretoken) + 1))
+            self.terminals.append(len(self.depths) - 1)
+            previous = pretoken
+        self.characters = "".join(branches)
+
+    def best_splits(self, endings: Endings, unknown: float) -> tuple[np.ndarray, np.ndarray]:
+        """The score and the token count of each pre-token's best split, from one forward step per node.
+
+        A node takes the best of the pieces that end there, each after the split of the ancestor where it starts.
+        ``path`` holds the ancestors: score, count, and the longest end of the prefix with which a piece starts.
+        """
+        scores, counts, path, impossible = array("d"), array("q"), [(0.0, 0, "")], -math.inf
+        for depth, character in zip(self.depths, self.characters):
+            del path[depth:]
+            parent_score, parent_count, tail = path[-1]
+            tail += character
+            while (pieces := endings.get(tail)) is None:
+                tail = tail[1:]
+            best, count, length = impossible, 0, 0
+            for length, score in pieces:
+                ancestor = path[-length]
+                if ancestor[0] + score > best:
+                    best, count = ancestor[0] + score, ancestor[1] + 1
+            if length != 1 and parent_score + unknown > best:
+                best, count = parent_score + unknown, parent_count + len(character.encode())
+            path.append((best, count, tail))
+            scores.append(best)
+            counts.append(count)
+        terminals = np.asarray(self.terminals)
+        return np.asarray(scores)[terminals], np.asarray(counts)[terminals]
+
+
+def piece_endings(vocabulary: Mapping[str, float]) -> Endings:
     """For each start of a piece, the length and score of the pieces with which it ends, the longest first."""
     starts = {piece[:length] for piece in vocabulary for length in range(len(piece) + 1)}
     return {
@@ -115,13 +118,15 @@ def piece_endings(vocabulary: Mapping[str, float]) -> dict[str, list[tuple[int,
     }
 
 
-def _count_batch(batch: pa.RecordBatch, trie: PretokenTrie) -> pa.RecordBatch:
+def _count_batch(batch: pa.RecordBatch, endings: Endings, unknown: float) -> pa.RecordBatch:
     is_empty = pc.binary_length(batch["text"]).to_numpy() == 0
     texts = batch["text"].take(pa.array(np.arange(len(batch)), mask=is_empty))
     pretokens = pc.split_pattern(texts, b" ")
     distinct = pretokens.flatten().dictionary_encode()
-    terminals = [trie.insert(WORD_START + word.decode(errors="replace")) for word in distinct.dictionary.to_pylist()]
-    scores, counts = np.array(terminals, float).reshape(-1, 2)[distinct.indices.to_numpy()].T
+    order = pc.sort_indices(distinct.dictionary)
+    ordered = (WORD_START + word.decode() for word in distinct.dictionary.take(order).to_pylist())
+    which = np.argsort(order.to_numpy())[distinct.indices.to_numpy()]
+    scores, counts = (values[which] for values in PretokenTrie(ordered).best_splits(endings, unknown))
     lengths = pc.list_value_length(pretokens).fill_null(0).to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(batch)), lengths)
     return pa.record_batch(
