@@ -1,5 +1,7 @@
 """What the quality rules know about a text. Everything is counted within its row, by built-in expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ REPEAT_WINDOW = 8
 
 # Letters, in lower case after the first, with the usual punctuation around them.
 _PLAIN_WORD = r"""[("'\p{Pi}¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[)"\p{Pf}]?[.,;:!?]?[)"'\p{Pf}]?"""
+_LINE_END = r"""[.!?…"”»)]\s*$"""
+# The patterns below see a text's words with exactly one space before and after each.
 _COUNTED_PATTERNS = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_odd_words": rf"(?<!\S)(?!{_PLAIN_WORD}(?!\S))\S",
-    "n_letterless_words": r"(?<!\S)[^\s\p{L}]++(?!\S)",
+    "n_odd_words": rf" (?![a-z]++ |{_PLAIN_WORD} )[^ ]",
+    "n_letterless_words": r" [^ \p{L}]++(?= )",
     "n_capitals": r"\p{Lu}",
-    "n_sentences": r"[.!?](?!\S)",
+    "n_sentences": r"[.!?] ",
 }
 
 
@@ -29,27 +33,34 @@ def text_statistics(documents: DataFrame, *keep: Column | str) -> DataFrame:
     words in any window of ``REPEAT_WINDOW`` words that the text has more than once.
     """
     rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty().alias("text"))
-    rows = with_computed(rows, "words", F.regexp_extract_all("text", F.lit(WORD), 0))
+    rows = _with_windows(with_computed(rows, "words", F.regexp_extract_all("text", F.lit(WORD), 0)))
     rows = with_computed(rows, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
-    rows = with_computed(rows, "windows", _windows(F.col("words")))
+    rows = with_computed(rows, "spaced", F.concat_ws(" ", F.lit(""), "words", F.lit("")))
     words, lines = F.col("words"), F.col("lines")
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": F.length("spaced") - F.size(words) - 1,
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
-        **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _COUNTED_PATTERNS.items()},
+        **{name: F.regexp_count("spaced", F.lit(pattern)) for name, pattern in _COUNTED_PATTERNS.items()},
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_ended_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"""[.!?…"”»)]\s*$"""))),
+        "n_ended_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(_LINE_END))),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
     return rows.select("kept.*", *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, REPEAT_WINDOW)))
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """Add a 64-bit hash of each window of ``words``. Every step hashes two neighbouring windows into a longer one."""
+    windows, covered = F.col("words"), 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        rows = with_computed(rows, "following", F.slice(windows, step + 1, F.size(windows)))
+        rows = with_computed(rows, "windows", F.zip_with(windows, "following", lambda a, b: F.xxhash64(a, b)))
+        windows, covered = F.col("windows"), covered + step
+    whole = F.greatest(F.size(windows) - REPEAT_WINDOW + 1, F.lit(0))
+    return with_computed(rows.drop("following"), "windows", F.slice(windows, 1, whole))
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -63,7 +74,8 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        whole = F.lit(REPEAT_WINDOW)
+        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), whole))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
@@ -71,6 +83,6 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(in_repeats)
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even if ``use`` names it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.transform(F.array(value), use)[0]
