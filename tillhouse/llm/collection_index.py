@@ -45,24 +45,20 @@ def build_index(data: np.ndarray, offsets: np.ndarray) -> CollectionIndex:
     # With a 0 before every string, the symbol before a suffix can be read without asking where the string starts.
     symbols, last = np.insert(coded, offsets[:-1], 0), ends + np.arange(len(ends))
 
-    # A key is a row's symbol followed by its number. Sorted keys stand in the order of the lengthened suffixes.
-    row_bits = len(symbols).bit_length()
-    key_type = np.uint32 if row_bits + 8 * symbols.itemsize <= 32 else np.uint64
-    numbers = np.arange(len(symbols), dtype=key_type)
-
     string = newest = np.arange(len(lengths))
     # The common prefixes end with a spare 0, as if a last row followed that shares nothing.
     transform, common = symbols[last], np.zeros(len(lengths) + 1, np.min_scalar_type(longest + 1))
     for column in range(1, longest + 1):
-        keys = np.left_shift(transform, row_bits, dtype=key_type)
-        keys |= numbers[: len(keys)]
         before = transform[newest]
-        going_on = np.argsort(before, kind="stable")[len(before) - np.count_nonzero(before) :]
-        string, own = string[going_on], keys[newest[going_on]]
-        keys.sort()
-        rank = keys.searchsorted(own)
-        with_above = _common_when_lengthened(common, keys.take(rank - 1, mode="clip"), own, row_bits)
-        with_below = _common_when_lengthened(common, own, keys.take(rank + 1, mode="clip"), row_bits)
+        string = string[np.argsort(before, kind="stable")[len(before) - np.count_nonzero(before) :]]
+        goes_on = np.zeros(len(transform), bool)
+        goes_on[newest] = before > 0
+        # A stable sort of small integers is a counting pass. It puts the rows in the order of the longer suffixes.
+        by_symbol = np.argsort(transform, kind="stable")
+        rank = np.flatnonzero(goes_on.take(by_symbol))
+        above, own, below = (by_symbol.take(rank + step, mode="clip") for step in (-1, 0, 1))
+        with_above = _common_when_lengthened(transform, common, above, own)
+        with_below = _common_when_lengthened(transform, common, own, below)
 
         # The empty suffixes come first. Those of finished strings are counted already, by their symbol 0.
         newest = rank + len(string)
@@ -74,14 +70,16 @@ def build_index(data: np.ndarray, offsets: np.ndarray) -> CollectionIndex:
     return CollectionIndex(transform, common[:-1], np.flatnonzero(in_use).astype(np.uint8), offsets)
 
 
-def _common_when_lengthened(common: np.ndarray, upper: np.ndarray, lower: np.ndarray, row_bits: int) -> np.ndarray:
-    """What each pair of rows, given by their keys, has in common once both take on the symbol before them."""
-    pairs = np.flatnonzero((upper < lower) & (upper >> row_bits == lower >> row_bits))[::-1]
-    # Listed backwards, so that the stretches between two pairs, which reduceat also visits, are mostly empty.
-    bounds = np.empty(2 * len(pairs), np.intp)
-    bounds[0::2], bounds[1::2] = upper[pairs], lower[pairs]
+def _common_when_lengthened(
+    transform: np.ndarray, common: np.ndarray, upper: np.ndarray, lower: np.ndarray
+) -> np.ndarray:
+    """What each pair of an ``upper`` and a ``lower`` row has in common once both take on the symbol before them."""
+    pairs = np.flatnonzero((upper < lower) & (transform[upper] == transform[lower]))
+    # Listed backwards, so that the stretches between two pairs, which reduceat also visits, are empty.
+    pairs = pairs[np.argsort(upper[pairs], kind="stable")[::-1]]
+    bounds = np.column_stack([upper[pairs], lower[pairs]]).ravel()
     lengthened = np.zeros(len(upper), common.dtype)
-    lengthened[pairs] = np.minimum.reduceat(common[1:], bounds & (1 << row_bits) - 1)[0::2] + 1
+    lengthened[pairs] = np.minimum.reduceat(common[1:], bounds)[0::2] + 1
     return lengthened
 
 
