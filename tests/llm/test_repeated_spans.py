@@ -89,6 +89,13 @@ def test_a_match_needs_the_full_length_within_one_earlier_document(spark):
     assert bag(found, "doc_id", "kept") == {(5, b""): 1}
 
 
+def test_exact_copies_alone_and_beside_parts_of_them(spark):
+    text = prose(60, "copied")
+    copies = [(7, text), (5, text), (5, text), (9, text)]
+    check(spark, copies, block_bytes=400)
+    check(spark, [*copies, (1, text[13:63]), (2, text[101:150]), (6, text[200:255])], block_bytes=400)
+
+
 def test_a_long_periodic_text_and_its_copy(spark):
     text = "ever so " * 250_000
     found = find_repeated_spans(corpus(spark, [(1, text), (2, f"new {text}end")]))

@@ -6,8 +6,9 @@ about half that length, so equal windows have equal anchors. Neighbouring window
 column-wise construction in ``collection_index`` is made:
 
 1. Anchors are counted over the corpus. A fragment whose anchor no other document has cannot repeat.
-2. The other fragments are shuffled by anchor, equal ones once per block, and each collection is indexed. Suffixes
-   that share a window's length are neighbours in the index, which gives every window its earliest document.
+2. The other fragments are shuffled by anchor, equal ones once per block. In their collection equal fragments are
+   one string, and all strings that share an anchor with a different one are indexed. Suffixes that share a
+   window's length are neighbours in the index, which gives every window its earliest document.
 3. The windows with an earlier document go back to their texts and are cut out.
 
 Hashes only decide where a fragment goes. Whether a window repeats is decided on its bytes.
@@ -122,9 +123,8 @@ class _Block:
         self.data, self.offsets = flatten(self.rows["text"])
 
     def fragments(self) -> _Fragments:
-        width = self.length // 16 * 8
         offsets = self.offsets[: len(self.ids) + 1]
-        changes, anchors = _anchor_runs(self.data[: offsets[-1]], self.length, width)
+        changes, anchors = _anchor_runs(self.data[: offsets[-1]], self.length)
         # Windows that start from here on would reach into the next document.
         limits = np.maximum(offsets[1:] - self.length + 1, offsets[:-1])
         edges = np.sort(np.concatenate([changes, offsets, limits]))
@@ -133,7 +133,8 @@ class _Block:
         row = np.searchsorted(offsets, start, "right") - 1
         whole = start < limits[row]
         anchor = anchors[np.searchsorted(changes, start[whole], "right") - 1]
-        return _Fragments(start[whole], windows[whole], anchor, row[whole]).split(self.length - width + 1)
+        most_windows = self.length - _anchor_width(self.length) + 1
+        return _Fragments(start[whole], windows[whole], anchor, row[whole]).split(most_windows)
 
     def texts(self, fragments: _Fragments) -> pa.Array:
         sizes = fragments.windows + self.length - 1
@@ -193,8 +194,13 @@ class _SharedFragments:
         return fragments.take(~is_copy)
 
 
-def _anchor_runs(data: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _anchor_width(length: int) -> int:
+    return length // 16 * 8
+
+
+def _anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the anchor changes, and the anchor from there on."""
+    width = _anchor_width(length)
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for first in range(0, len(data) - length + 1, _BYTES_HASHED_AT_ONCE):
         part = data[first : first + _BYTES_HASHED_AT_ONCE + length - 1]
@@ -233,9 +239,13 @@ def _repeats(collection: pa.Table, length: int) -> pa.Table:
     data, offsets = flatten(distinct.dictionary)
     sizes = np.diff(offsets)
 
-    index = build_index(data, offsets)
+    # A string that is alone with its anchor has its windows to itself, so their earliest document is its own.
+    earliest = np.repeat(_least(string, ids), sizes)
+    may_overlap = _shares_anchor(data, offsets, length)
+    is_indexed = np.repeat(may_overlap, sizes)
+    index = build_index(data[is_indexed], offsets_of(sizes[may_overlap]))
     interval = np.cumsum(index.common < length)[index.rows()]
-    earliest = _least(interval, np.repeat(_least(string, ids), sizes))[interval]
+    earliest[is_indexed] = _least(interval, earliest[is_indexed])[interval]
 
     windows = sizes[string] - length + 1
     is_repeat = earliest[ranges(offsets[string], windows)] < np.repeat(ids, windows)
@@ -245,8 +255,16 @@ def _repeats(collection: pa.Table, length: int) -> pa.Table:
     return pa.table({"block": block, "start": start, "windows": (ends - starts).astype(np.int32)})
 
 
+def _shares_anchor(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """For each fragment in ``data``, whether another has its anchor. All its windows have that of the first."""
+    changes, anchors = _anchor_runs(data, length)
+    own = anchors[np.searchsorted(changes, offsets[:-1], "right") - 1]
+    _, which, holders = np.unique(own, return_inverse=True, return_counts=True)
+    return holders[which] > 1
+
+
 def _least(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    least = np.full(groups.max() + 1, _NO_DOCUMENT)
+    least = np.full(groups.max(initial=0) + 1, _NO_DOCUMENT)
     np.minimum.at(least, groups, ids)
     return least
 
