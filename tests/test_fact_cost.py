@@ -1,13 +1,16 @@
 """The facts validate a feed once, and move, sort and group their wide rows as little as they can."""
 
+import re
+
 import pytest
 
 from tests.support.frames import bag
-from tests.support.source import FIRST
+from tests.support.source import FIRST, stamp
 from tillhouse.jobs.periods import load_fact_periods
+from tillhouse.plans import order_facts
 from tillhouse.scratch import Workspace
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.feed_layouts import LINES, ORDER_LINES, TICKETS
+from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, ORDER_LINES, SERVICE_TYPES, TICKETS
 from tillhouse.sources.feeds import open_feeds
 
 # Lines with damaged fields among good ones, made up for the tests.
@@ -31,6 +34,12 @@ def readers_of(feed, written):
     return sum(any(f"/{feed.name}.parquet/" in file for file in files) for _, files in written)
 
 
+def final_plan(rows, capsys):
+    """The plan with which ``rows`` were last collected."""
+    rows.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
 def test_stored_feeds_give_the_same_valid_and_rejected_rows(spark, source):
     source.add(LINES, *MIXED_LINES)
     feeds, exact = open_feeds(spark, source.path), ["stdetail_qty"]
@@ -47,3 +56,20 @@ def test_period_facts_share_one_typing_of_a_feed(spark, source, written):
     totals = load_fact_periods(spark, source.path, only=["order_ticket_fact", "order_detail_fact"])
     assert bag(totals) == {("order_ticket_fact", FIRST, "001", 3, 1, 3e-10): 1}
     assert readers_of(ORDER_LINES, written) == 0
+
+
+def test_rows_that_a_join_makes_equal_are_counted_without_grouping_the_joined_rows(spark, source, setting, capsys):
+    setting("spark.sql.debug.maxToStringFields", 100)
+    source.add(BRANCHES, {})
+    source.add(HEADERS, {}, {})
+    source.add(LINES, {}, {}, {"plu": "P2"}, {"transaction_number": "R2"}, {"transaction_number": "R2", "plu": None})
+    source.add(TICKETS, {}, {"sales_date": stamp(6)})
+    source.add(ORDER_LINES, {}, {"sales_date": stamp(6)})
+    source.add(SERVICE_TYPES, {})
+    fact = order_facts.order_fact_by_branch(open_feeds(spark, source.path))
+    assert bag(fact, "transaction_number", "plu", "copies") == {
+        ("R1", "P1", 12): 1,
+        ("R2", "P1", 1): 1,
+        ("R2", None, 1): 1,
+    }
+    assert not re.search("Aggregate.*part_disc", final_plan(fact, capsys))
