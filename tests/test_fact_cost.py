@@ -7,6 +7,7 @@ import pytest
 from tests.support.frames import bag
 from tests.support.source import FIRST, stamp
 from tillhouse.jobs.periods import load_fact_periods
+from tillhouse.jobs.refresh import refresh_warehouse
 from tillhouse.plans import order_facts
 from tillhouse.scratch import Workspace
 from tillhouse.sinks.warehouse import Warehouse
@@ -73,3 +74,11 @@ def test_rows_that_a_join_makes_equal_are_counted_without_grouping_the_joined_ro
         ("R2", None, 1): 1,
     }
     assert not re.search("Aggregate.*part_disc", final_plan(fact, capsys))
+
+
+def test_a_refresh_shares_one_typing_of_a_feed(spark, source, written):
+    source.add(TICKETS, {})
+    source.add(ORDER_LINES, {}, {}, {"price": "x"})
+    counts = refresh_warehouse(spark, source.path, only=["order_ticket_fact"], database="typed_once")
+    assert bag(counts) == {("order_ticket_fact", 2, 1, 1, 1): 1}
+    assert readers_of(ORDER_LINES, written) == 0
