@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support.frames import bag
-from tests.support.source import FIRST, stamp
+from tests.support.source import FIRST, export, line_of, stamp
 from tillhouse.jobs.periods import load_fact_periods
 from tillhouse.jobs.refresh import refresh_warehouse
 from tillhouse.plans import order_facts
@@ -82,3 +82,11 @@ def test_a_refresh_shares_one_typing_of_a_feed(spark, source, written):
     counts = refresh_warehouse(spark, source.path, only=["order_ticket_fact"], database="typed_once")
     assert bag(counts) == {("order_ticket_fact", 2, 1, 1, 1): 1}
     assert readers_of(ORDER_LINES, written) == 0
+
+
+def test_lines_of_extract_files_are_not_validated_again(spark, tmp_path, capsys):
+    # The invalid and the short line are made up for the test.
+    export(tmp_path, FIRST, LINES.name, line_of(LINES), line_of(LINES, stdetail_seq="x"), b"R1|1")
+    lines = open_feeds(spark, str(tmp_path)).valid(LINES, "transaction_number")
+    assert bag(lines) == {("R1",): 1}
+    assert "RLIKE" not in final_plan(lines, capsys)

@@ -189,8 +189,12 @@ class Feeds(ABC):
         values = {name: quoted(name) for name in columns} | {name: EXACT.convert(written[name]) for name in exact}
         return rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
 
+    def _accepted(self, feed: Feed) -> DataFrame:
+        """The raw rows whose fields all parse."""
+        return self.raw(feed).where(feed.is_valid)
+
     def _relevant(self, feed: Feed) -> DataFrame:
-        rows = self.raw(feed).where(feed.is_valid)
+        rows = self._accepted(feed)
         return rows.where(f"{feed.value(RECEIPT)} <> ''") if self._drops_blanks(feed) else rows
 
 
@@ -230,13 +234,16 @@ class ExtractFiles(Feeds):
     A growing feed is the union of its files in the chosen extracts. It must have a file, though not in every
     extract. A master is the last of its files, by path, that has data lines.
 
-    A batch reads and splits each text once, into a scratch table from which the probe, the plan and the
+    A batch reads, splits and validates each text once, into a scratch table from which the probe, the plan and the
     quarantine take only the columns that they need.
     """
 
     def raw(self, feed: Feed) -> DataFrame:
         return self._lines(feed).where("NOT short").drop("line", "short")
 
+    def _accepted(self, feed: Feed) -> DataFrame:
+        return self._lines(feed).where("line IS NULL").drop("line", "short")
+
     def _rejected(self, feed: Feed) -> DataFrame:
         """A line that is too short fails at the first field that it lacks."""
         fields = ", ".join(f"struct('{name}' AS name, {quoted(name)} AS value)" for name in feed.fields)
