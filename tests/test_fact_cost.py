@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.frames import bag
 from tests.support.source import FIRST, export, line_of, stamp
+from tillhouse.analytics.audits import duplicate_fact_keys
 from tillhouse.jobs.periods import load_fact_periods
 from tillhouse.jobs.refresh import refresh_warehouse
 from tillhouse.plans import order_facts
@@ -90,3 +91,16 @@ def test_lines_of_extract_files_are_not_validated_again(spark, tmp_path, capsys)
     lines = open_feeds(spark, str(tmp_path)).valid(LINES, "transaction_number")
     assert bag(lines) == {("R1",): 1}
     assert "RLIKE" not in final_plan(lines, capsys)
+
+
+def test_shuffles_widen_with_the_feeds_unless_the_deployment_fixes_them(spark, source, monkeypatch):
+    session, partitions = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr("tillhouse.sources.feeds.PARQUET_BYTES_PER_PARTITION", 100)
+    duplicate_fact_keys(session, source.path)
+    before = int(session.conf.get(partitions))
+    source.add(LINES, *[{"transaction_number": f"R{number}"} for number in range(5000)])
+    open_feeds(session, source.path).raw(LINES)
+    assert int(session.conf.get(partitions)) > before
+    session.conf.set(partitions, "3")
+    open_feeds(session, source.path).raw(LINES)
+    assert session.conf.get(partitions) == "3"

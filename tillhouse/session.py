@@ -15,12 +15,18 @@ SESSION_DEFAULTS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Feeds compress about tenfold; a broadcast is decided on their size in memory, not on disk.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # For the same reason a task reads less of a feed than of other files: it may have to group all that it reads.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Shuffled rows take over ten times their compressed size once they are joined and grouped in a task.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # A task that writes only a few partitions, such as the twelve periods of a pass, need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "13",
 }
 
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The value that this library last gave that setting, which tells it from one that the deployment chose.
+_OWN_PARTITIONS_SETTING = "spark.tillhouse.derivedPartitions"
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SESSION_DEFAULTS) -> None:
     """Give the session each of ``defaults`` that the deployment has not set itself."""
@@ -29,6 +35,18 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SESSION_DE
             spark.conf.set(key, value)
 
 
+def widen_shuffles(spark: SparkSession, partitions: int) -> None:
+    """Let shuffles start with at least so many ``partitions``, unless the deployment has set that number itself.
+
+    Adaptive execution merges small partitions, but evenly large ones would grow with the input.
+    """
+    current = spark.conf.get(_PARTITIONS_SETTING, None)
+    is_own = current in (None, spark.conf.get(_OWN_PARTITIONS_SETTING, None))
+    if is_own and partitions > int(current or spark.conf.get("spark.sql.shuffle.partitions")):
+        for key in (_PARTITIONS_SETTING, _OWN_PARTITIONS_SETTING):
+            spark.conf.set(key, str(partitions))
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key, None)

@@ -19,7 +19,7 @@ from tillhouse.operators import skew
 from tillhouse.operators.duplicates import greatest_per_key
 from tillhouse.operators.schema import stack
 from tillhouse.scratch import Workspace, materialize
-from tillhouse.session import apply_defaults, run_together
+from tillhouse.session import apply_defaults, run_together, widen_shuffles
 from tillhouse.sources.arrivals import stream_parquet, stream_reader
 from tillhouse.sources.delimited import read_text, split_fields, text_data_lines
 from tillhouse.sources.feed_layouts import EXTRACT, RECEIPT, Feed
@@ -28,6 +28,9 @@ from tillhouse.sources.landing import EXTRACTS_FOLDER
 EXTRACTS_SETTING = "spark.tillhouse.extracts"
 PATH_SETTING = "spark.tillhouse.path.{}"
 
+# With so many bytes of the largest feed, a partition of a fact's joins holds about 16 MB of shuffled rows.
+PARQUET_BYTES_PER_PARTITION, TEXT_BYTES_PER_PARTITION = 2 * 2**20, 20 * 2**20
+
 # Further columns of a stored feed: the raw fields of an invalid row, and the text of a number that is needed exactly.
 _INVALID, _WRITTEN = "_invalid", "_written_{}"
 
@@ -205,11 +208,15 @@ class FeedTables(Feeds):
         path = storage.join(self.location, f"{feed.name}.parquet")
         if self.streaming and feed.growing:
             return stream_parquet(self.spark, path, feed.raw_schema)
-        rows = self._once(feed, lambda: self.spark.read.schema(feed.raw_schema).parquet(path))
+        rows = self._once(feed, lambda: self._table(feed, path))
         if feed.growing and self.extracts is not None:
             return rows.where(F.col(EXTRACT).isin(list(self.extracts)))
         return rows
 
+    def _table(self, feed: Feed, path: str) -> DataFrame:
+        widen_shuffles(self.spark, storage.size(self.spark, path) // PARQUET_BYTES_PER_PARTITION)
+        return self.spark.read.schema(feed.raw_schema).parquet(path)
+
     def _rejected(self, feed: Feed) -> DataFrame:
         raw_line = ", ".join(f"coalesce({quoted(name)}, '')" for name in feed.fields)
         return _describe_failures(self._invalid(feed), feed, feed.failures, f"concat_ws('|', {raw_line})")
@@ -270,6 +277,7 @@ class ExtractFiles(Feeds):
     def _text(self, feed: Feed) -> DataFrame:
         pattern = self._existing_pattern(feed)
         if feed.growing:
+            widen_shuffles(self.spark, storage.size(self.spark, pattern) // TEXT_BYTES_PER_PARTITION)
             return read_text(self.spark.read, pattern)
         for path in reversed(storage.files(self.spark, pattern)):
             text = read_text(self.spark.read, storage.literal_pattern(path))

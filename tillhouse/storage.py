@@ -63,6 +63,15 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
     return is_file or matches_any(spark, join(pattern, "[^_.]*"))
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that ``pattern`` matches."""
+    file_system, path = _file_system_and_path(spark, pattern)
+    return sum(
+        status.getLen() if status.isFile() else file_system.getContentSummary(status.getPath()).getLength()
+        for status in file_system.globStatus(path) or []
+    )
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, path = _file_system_and_path(spark, location)
