@@ -9,6 +9,7 @@ from tests.support.source import FIRST, export, line_of, stamp
 from tillhouse.analytics.audits import duplicate_fact_keys
 from tillhouse.jobs.periods import load_fact_periods
 from tillhouse.jobs.refresh import refresh_warehouse
+from tillhouse.jobs.restatement import restate_sales_fact
 from tillhouse.plans import order_facts
 from tillhouse.scratch import Workspace
 from tillhouse.sinks.warehouse import Warehouse
@@ -104,3 +105,19 @@ def test_shuffles_widen_with_the_feeds_unless_the_deployment_fixes_them(spark, s
     session.conf.set(partitions, "3")
     open_feeds(session, source.path).raw(LINES)
     assert session.conf.get(partitions) == "3"
+
+
+def test_screened_feeds_give_the_same_valid_and_rejected_rows(spark, source):
+    source.add(LINES, *MIXED_LINES)
+    source.add(LINES, *reversed(MIXED_LINES))
+    feeds = open_feeds(spark, source.path)
+    with Workspace(spark) as work:
+        screened = feeds.screened(work, LINES, TICKETS)
+        assert bag(screened.valid(LINES)) == bag(feeds.valid(LINES))
+        assert bag(screened.rejected(LINES, TICKETS)) == bag(feeds.rejected(LINES, TICKETS))
+
+
+def test_a_restatement_takes_its_quarantine_from_the_one_validation(spark, source, written):
+    source.add(LINES, *MIXED_LINES)
+    assert bag(restate_sales_fact(spark, source.path), "rows_added", "rows_removed", "receipts") == {(2, 0, 1): 1}
+    assert readers_of(LINES, written) == 0

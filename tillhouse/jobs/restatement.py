@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import tables
@@ -40,8 +40,10 @@ def restate_sales_fact(spark: SparkSession, source: str, output: str | None = No
     progress = extract_progress(warehouse, _FACT, feeds.inventory(*SALES_FEEDS), SALES_FEEDS)
     if pending := progress.pending(progress.contents):
         extracts = [extract for extract in progress.contents if extract >= pending[0]]
-        load = FeedLoad(open_feeds(spark, source, extracts), warehouse, SALES_FEEDS)
         with progress.attempt(extracts), Workspace(spark) as work:
+            feeds = feeds.screened(work, *SALES_FEEDS)
+            rejected = feeds.rejected(*SALES_FEEDS).where(F.col(EXTRACT).isin(extracts) | F.col(EXTRACT).isNull())
+            load = FeedLoad(open_feeds(spark, source, extracts), warehouse, SALES_FEEDS, rejected)
             refuse_if_strict(load.quarantine_extracts(_FACT))
             _apply(around_lines(feeds), extracts, warehouse, work)
     return warehouse.read(tables.SALES_RESTATEMENTS)
@@ -51,13 +53,11 @@ def _apply(feeds: Feeds, extracts: Sequence[date], warehouse: Warehouse, work: W
     receipts = work.store(_turns(feeds, extracts[0], work))
     concerned = KeyFilter(receipts, [RECEIPT], work)
     tickets = concerned.passing(feeds.valid(TICKETS, RECEIPT, *ORDER_KEY)).join(receipts, RECEIPT)
-    orders = tickets.select(*ORDER_KEY, F.explode("turns").alias("turn")).groupBy(*ORDER_KEY)
-    orders = work.store(orders.agg(F.collect_set("turn").alias("turns")))
+    orders = work.store(tickets.select(*ORDER_KEY, "turn").distinct())
     by_key = {(RECEIPT,): (concerned, receipts), ORDER_KEY: (KeyFilter(orders, ORDER_KEY, work), orders)}
 
-    versions = sales_detail_fact(feeds.per_extract(partial(_at_each_turn, by_key))).join(receipts, RECEIPT)
-    next_turn = F.array_min(F.filter("turns", lambda turn: turn > F.col(EXTRACT)))
-    versions = work.store(versions.withColumn("until", next_turn).drop("turns"))
+    versions = sales_detail_fact(feeds.per_extract(partial(_at_each_turn, by_key)))
+    versions = work.store(versions.join(receipts.withColumnRenamed("turn", EXTRACT), [RECEIPT, EXTRACT]))
 
     partitions = [extract for (extract,) in receipts.select("first_extract").distinct().collect()]
     others = warehouse.read(_FACT).where(F.col("first_extract").isin([day for day in partitions if day < extracts[0]]))
@@ -71,8 +71,9 @@ def _apply(feeds: Feeds, extracts: Sequence[date], warehouse: Warehouse, work: W
 
 
 def _turns(feeds: Feeds, since: date, work: Workspace) -> DataFrame:
-    """The receipts that have lines and got any row from ``since`` on, with their ``first_extract`` and ``turns``.
+    """A row for each ``turn`` of the receipts that have lines and got any row from ``since`` on.
 
+    It has the receipt's ``first_extract``, its next turn as ``until``, and whether this is its ``only_turn``.
     Nothing counts before the extract of a receipt's first line. A receipt with earlier lines also has a turn on
     the day before ``since``, which stands for all that is applied already.
     """
@@ -81,32 +82,37 @@ def _turns(feeds: Feeds, since: date, work: Workspace) -> DataFrame:
     tickets = KeyFilter(new_orders, ORDER_KEY, work).passing(feeds.valid(TICKETS, RECEIPT, *ORDER_KEY))
     arrivals = [feeds.valid(feed, RECEIPT, EXTRACT).where(is_new) for feed in SALES_FEEDS if RECEIPT in feed.fields]
     arrivals.append(tickets.join(new_orders, list(ORDER_KEY)).select(RECEIPT, EXTRACT))
-    # A set of extracts has at most three entries for each month.
-    touched = work.store(stack(arrivals).groupBy(RECEIPT).agg(F.collect_set(EXTRACT).alias("turns")))
+    touched = work.store(stack(arrivals).distinct())
 
     lines = KeyFilter(touched, [RECEIPT], work).passing(feeds.valid(LINES, RECEIPT, EXTRACT))
     firsts = lines.groupBy(RECEIPT).agg(F.min(EXTRACT).alias("first_extract"))
-    turns = F.array_append("turns", F.lit(since - timedelta(days=1)))
-    turns = F.filter(turns, lambda turn: turn >= F.col("first_extract"))
-    return touched.join(firsts, RECEIPT).withColumn("turns", turns)
+    turn = F.explode(F.array(EXTRACT, F.lit(since - timedelta(days=1)))).alias("turn")
+    turns = touched.join(firsts, RECEIPT).select(RECEIPT, "first_extract", turn).where("turn >= first_extract")
+    # The window sees at most three turns for each month.
+    in_order = Window.partitionBy(RECEIPT).orderBy("turn")
+    before, until = F.lag("turn").over(in_order), F.lead("turn").over(in_order)
+    return turns.distinct().withColumns({"until": until, "only_turn": before.isNull() & until.isNull()})
 
 
 def _at_each_turn(by_key: Mapping[tuple, tuple[KeyFilter, DataFrame]], feed: Feed, rows: DataFrame) -> DataFrame:
     """Each of ``rows`` once for every turn of its receipt or order by which it had arrived."""
     key = feed.join_keys[0]
     concerned, turns = by_key[key]
-    joined = concerned.passing(rows).join(splittable(turns.select(*key, "turns")), list(key))
-    later_turns = F.explode(F.filter("turns", lambda turn: turn >= F.col(EXTRACT))).alias(EXTRACT)
-    return joined.select(*rows.drop(EXTRACT).columns, later_turns)
+    joined = concerned.passing(rows).join(splittable(turns.select(*key, "turn")), list(key))
+    return joined.where(f"turn >= {EXTRACT}").select(*rows.drop(EXTRACT).columns, F.col("turn").alias(EXTRACT))
 
 
 def _changes(versions: DataFrame, since: date) -> DataFrame:
-    """A row is gained at its turn and lost at the next. What both turns have cancels out."""
+    """A row is gained at its turn and lost at the next. What both turns have cancels out.
+
+    Nothing can cancel for a receipt with only one turn, so its rows are not compared.
+    """
     columns = tables.SALES_DETAIL_FACT.columns
     moves = f"inline(array(({EXTRACT} AS turn, 1L AS sign), (until AS turn, -1L AS sign)))"
-    moved = versions.selectExpr(*columns, moves).where(F.col("turn") >= since)
+    moved = versions.where("NOT only_turn").selectExpr(*columns, moves).where(F.col("turn") >= since)
     changed = moved.groupBy(*columns, F.col("turn").alias(EXTRACT)).agg(F.sum("sign").alias("gain")).where("gain <> 0")
-    return changed.groupBy(EXTRACT, "st_transaction_date").agg(
+    gained = versions.where(F.col("only_turn") & (F.col(EXTRACT) >= since)).selectExpr(*columns, EXTRACT, "1L AS gain")
+    return changed.unionByName(gained).groupBy(EXTRACT, "st_transaction_date").agg(
         F.expr("sum(greatest(gain, 0)) AS rows_added"),
         F.expr("sum(greatest(-gain, 0)) AS rows_removed"),
         F.count_distinct(RECEIPT).alias("receipts"),

@@ -28,6 +28,10 @@ class KeyFilter:
     def held_back(self, rows: DataFrame) -> DataFrame:
         return self._marked(rows).where("NOT _passes").select(*rows.columns)
 
+    def checked(self, rows: DataFrame, condition: str) -> DataFrame:
+        """``rows`` less the passing ones that fail ``condition``. It is not evaluated for those held back."""
+        return self._marked(rows).where(f"NOT _passes OR ({condition})").select(*rows.columns)
+
     def _marked(self, rows: DataFrame) -> DataFrame:
         joined = rows.join(F.broadcast(self._words), self._word() == F.col("_word"), "left")
         return joined.withColumn("_passes", F.coalesce("_bits", F.lit(0)).bitwiseAND(self._bit()) != 0)

@@ -17,6 +17,7 @@ from tillhouse.functions.fields import EXACT
 from tillhouse.functions.text import is_filled, quoted
 from tillhouse.operators import skew
 from tillhouse.operators.duplicates import greatest_per_key
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.schema import stack
 from tillhouse.scratch import Workspace, materialize
 from tillhouse.session import apply_defaults, run_together, widen_shuffles
@@ -61,6 +62,7 @@ class Feeds(ABC):
         self._opened: dict[Feed, DataFrame] = {}
         self._opening = threading.Lock()
         self._stored: dict[Feed, DataFrame] = {}
+        self._screened: dict[Feed, tuple[DataFrame, KeyFilter]] = {}
 
     @abstractmethod
     def raw(self, feed: Feed) -> DataFrame:
@@ -117,6 +119,13 @@ class Feeds(ABC):
         stored._stored = dict(zip(growing, tables))
         return stored
 
+    def screened(self, work: Workspace, *feeds: Feed) -> Self:
+        """These feeds such that a row of ``feeds`` is validated once, however often it is read.
+
+        Unlike ``stored`` this keeps only the invalid rows in ``work``. Extract files are validated once in any case.
+        """
+        return self
+
     def per_extract(self, regroup: Regroup | None = None) -> Self:
         """These feeds such that a plan treats every extract on its own: rows keep their extract, as part of ``key``."""
         separate = copy.copy(self)
@@ -213,6 +222,33 @@ class FeedTables(Feeds):
             return rows.where(F.col(EXTRACT).isin(list(self.extracts)))
         return rows
 
+    def screened(self, work: Workspace, *feeds: Feed) -> Self:
+        """One scan stores the invalid rows and a bitmap of their places. Later ones validate only what that marks."""
+        growing = [feed for feed in feeds if feed.growing and feed not in self._screened]
+        if not growing:
+            return self
+
+        def invalid_rows(feed: Feed) -> DataFrame:
+            rows = self._placed(feed).where(f"NOT {feed.is_valid}")
+            return rows.select(F.lit(feed.name).alias("feed"), F.array(*feed.fields).alias(_INVALID), EXTRACT, "_place")
+
+        invalid = work.store(stack(map(invalid_rows, growing)).hint("rebalance"))
+        suspects = KeyFilter(invalid, ["_place"], work)
+        found = {feed: (invalid.where(F.col("feed") == feed.name), suspects) for feed in growing}
+        screened = copy.copy(self)
+        screened._screened = self._screened | found
+        return screened
+
+    def _placed(self, feed: Feed) -> DataFrame:
+        """Raw rows with a number for their place. Rows that share one merely come under suspicion together."""
+        return self.raw(feed).withColumn("_place", F.xxhash64("_metadata.file_size", "_metadata.row_index"))
+
+    def _accepted(self, feed: Feed) -> DataFrame:
+        if feed not in self._screened:
+            return super()._accepted(feed)
+        _, suspects = self._screened[feed]
+        return suspects.checked(self._placed(feed), feed.is_valid).drop("_place")
+
     def _table(self, feed: Feed, path: str) -> DataFrame:
         widen_shuffles(self.spark, storage.size(self.spark, path) // PARQUET_BYTES_PER_PARTITION)
         return self.spark.read.schema(feed.raw_schema).parquet(path)
@@ -222,10 +258,11 @@ class FeedTables(Feeds):
         return _describe_failures(self._invalid(feed), feed, feed.failures, f"concat_ws('|', {raw_line})")
 
     def _invalid(self, feed: Feed) -> DataFrame:
-        if feed not in self._stored:
+        kept = self._screened[feed][0] if feed in self._screened else self._stored.get(feed)
+        if kept is None:
             return self.raw(feed).where(f"NOT {feed.is_valid}")
         fields = [f"{_INVALID}[{position}] AS {quoted(name)}" for position, name in enumerate(feed.fields)]
-        return self._stored[feed].where(F.col(_INVALID).isNotNull()).selectExpr(*fields, EXTRACT)
+        return kept.where(F.col(_INVALID).isNotNull()).selectExpr(*fields, EXTRACT)
 
     def _amounts(self, feed: Feed) -> DataFrame:
         return self.raw(feed).selectExpr(EXTRACT, "1L AS amount")
