@@ -10,7 +10,7 @@ from tillhouse.analytics.audits import duplicate_fact_keys
 from tillhouse.jobs.periods import load_fact_periods
 from tillhouse.jobs.refresh import refresh_warehouse
 from tillhouse.jobs.restatement import restate_sales_fact
-from tillhouse.plans import order_facts
+from tillhouse.plans import order_facts, sales_facts
 from tillhouse.scratch import Workspace
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, ORDER_LINES, SERVICE_TYPES, TICKETS
@@ -43,6 +43,21 @@ def final_plan(rows, capsys):
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def sorts_lines(spark, source, setting, capsys):
+    """Tells whether a fact sorts to join receipts that every feed knows."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    for feed in sales_facts.SALES_FEEDS:
+        source.add(feed, {})
+
+    def sorts(plan):
+        fact = plan(open_feeds(spark, source.path))
+        assert len(fact.collect()) == 1
+        return "SortMergeJoin" in final_plan(fact, capsys)
+
+    return sorts
+
+
 def test_stored_feeds_give_the_same_valid_and_rejected_rows(spark, source):
     source.add(LINES, *MIXED_LINES)
     feeds, exact = open_feeds(spark, source.path), ["stdetail_qty"]
@@ -121,3 +136,7 @@ def test_a_restatement_takes_its_quarantine_from_the_one_validation(spark, sourc
     source.add(LINES, *MIXED_LINES)
     assert bag(restate_sales_fact(spark, source.path), "rows_added", "rows_removed", "receipts") == {(2, 0, 1): 1}
     assert readers_of(LINES, written) == 0
+
+
+def test_the_fact_by_period_holds_no_sorted_copies_of_its_lines(sorts_lines):
+    assert not sorts_lines(lambda feeds: sales_facts.sales_detail_fact(feeds.per_extract()))

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     # Shuffled rows take over ten times their compressed size once they are joined and grouped in a task.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Where every partition of one side proves that small, it is hashed, and the wide rows of a fact are not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # A task that writes only a few partitions, such as the twelve periods of a pass, need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "13",
 }
