@@ -7,6 +7,7 @@ import pytest
 from tests.support.frames import bag
 from tests.support.source import FIRST, export, line_of, stamp
 from tillhouse.analytics.audits import duplicate_fact_keys
+from tillhouse.jobs.facts import load_sales_detail_fact
 from tillhouse.jobs.periods import load_fact_periods
 from tillhouse.jobs.refresh import refresh_warehouse
 from tillhouse.jobs.restatement import restate_sales_fact
@@ -140,3 +141,11 @@ def test_a_restatement_takes_its_quarantine_from_the_one_validation(spark, sourc
 
 def test_the_fact_by_period_holds_no_sorted_copies_of_its_lines(sorts_lines):
     assert not sorts_lines(lambda feeds: sales_facts.sales_detail_fact(feeds.per_extract()))
+
+
+def test_table_and_quarantine_share_one_validation(spark, source, written):
+    source.add(LINES, *MIXED_LINES)
+    assert load_sales_detail_fact(spark, source.path).count() == 2
+    (rejected,) = [rows for rows, _ in written if "bad_column" in rows.columns]
+    assert bag(rejected, "bad_column") == {("stdetail_seq",): 1, ("stdetail_price",): 1}
+    assert readers_of(LINES, written) == 1

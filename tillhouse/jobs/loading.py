@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import Workspace
 from tillhouse.session import run_together
 from tillhouse.sinks.progress import Progress
 from tillhouse.sinks.warehouse import Table, Warehouse
@@ -81,32 +82,28 @@ class FeedLoad:
 
     def replace(self, table: Table, plan: Plan) -> DataFrame:
         self.refuse_to_shrink(table.name)
-        return write_with_quarantine(
-            self.spark,
+        return self._write(
             lambda: self.warehouse.replace(table, plan(self.feeds)),
             lambda: self.warehouse.replace(rejected_rows_of(table), self.rejected()),
         )
 
     def export(self, table: Table, plan: Plan) -> DataFrame:
         self.refuse_to_shrink(f"exports/{table.name}")
-        return write_with_quarantine(
-            self.spark,
+        return self._write(
             lambda: self.warehouse.export(table, plan(self.feeds)),
             lambda: self.warehouse.replace(rejected_rows_of(table), self.rejected()),
         )
 
     def append(self, table: Table, plan: Plan, run: object) -> DataFrame:
         """Return the rows that ``run`` has added."""
-        return write_with_quarantine(
-            self.spark,
+        return self._write(
             lambda: self.warehouse.append(table, plan(self.feeds), run),
             lambda: self.warehouse.append(rejected_rows_of(table), self.rejected(), run),
         )
 
     def replace_extracts(self, table: Table, plan: Plan) -> DataFrame:
         """Build each chosen extract on its own, and return the rows of those extracts."""
-        return write_with_quarantine(
-            self.spark,
+        return self._write(
             lambda: replace_periods(self.warehouse, table, plan(self.feeds.per_extract()), self.feeds.extracts),
             lambda: self.quarantine_extracts(table),
         )
@@ -128,6 +125,12 @@ class FeedLoad:
                 f"replacing {folder} by some extracts would erase the others; load by period, or to another output"
             )
 
+    def _write(self, write: Write, quarantine: Write) -> DataFrame:
+        """Table and quarantine share one validation of the feeds."""
+        if self._all_rejected is None:
+            self.feeds = self.feeds.screened(Workspace(self.spark), *self.reads)
+        return write_with_quarantine(self.spark, write, quarantine)
+
 
 @dataclasses.dataclass(frozen=True)
 class Load:
