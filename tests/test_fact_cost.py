@@ -149,3 +149,7 @@ def test_table_and_quarantine_share_one_validation(spark, source, written):
     (rejected,) = [rows for rows, _ in written if "bad_column" in rows.columns]
     assert bag(rejected, "bad_column") == {("stdetail_seq",): 1, ("stdetail_price",): 1}
     assert readers_of(LINES, written) == 1
+
+
+def test_the_exported_fact_holds_no_sorted_copies_of_its_lines(sorts_lines):
+    assert not sorts_lines(sales_facts.sales_detail_fact_export)
