@@ -153,3 +153,9 @@ def test_table_and_quarantine_share_one_validation(spark, source, written):
 
 def test_the_exported_fact_holds_no_sorted_copies_of_its_lines(sorts_lines):
     assert not sorts_lines(sales_facts.sales_detail_fact_export)
+
+
+def test_receipt_lines_are_shuffled_once_for_the_merged_fact(spark, source, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    sales_facts.sales_detail_fact_merged(open_feeds(spark, source.path)).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*stdetail_item_description", capsys.readouterr().out)) == 1

@@ -75,14 +75,25 @@ def bag_difference(left: DataFrame, right: DataFrame, left_copies: str, right_co
     return counted.where(F.col(left_copies) != F.col(right_copies))
 
 
-def fill_from_siblings(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def fill_from_siblings(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    *,
+    within: Sequence[str] = (),
+    donors: DataFrame | None = None,
+) -> DataFrame:
     """Give a blank in each of ``columns`` the greatest non-blank value among rows with the same ``keys``.
 
     The greatest values are aggregated and joined back, which unlike a window is safe for a hot key.
+
+    Siblings also agree in ``within``, where null matches nothing; rows partitioned by it are not shuffled again.
+    ``donors`` is a cheaper frame with the same non-blank values per key, so that ``rows`` are computed only once.
     """
     greatest = {f"_greatest_{name}": F.max(filled(name)) for name in columns}
-    keyed = rows.withColumn("_siblings", F.struct(*keys))
-    donors = keyed.where(F.coalesce(*map(filled, columns)).isNotNull())
-    per_key = donors.groupBy("_siblings").agg(*[value.alias(name) for name, value in greatest.items()])
+    siblings = F.struct(*keys).alias("_siblings")
+    donors = (rows if donors is None else donors).where(F.coalesce(*map(filled, columns)).isNotNull())
+    per_key = donors.groupBy(*within, siblings).agg(*[value.alias(name) for name, value in greatest.items()])
     merged = {name: F.coalesce(filled(name), f"_greatest_{name}", name) for name in columns}
-    return keyed.join(splittable(per_key), "_siblings", "left").withColumns(merged).drop("_siblings", *greatest)
+    joined = rows.select("*", siblings).join(splittable(per_key), [*within, "_siblings"], "left")
+    return joined.withColumns(merged).select(*map(quoted, rows.columns))

@@ -63,7 +63,7 @@ def sales_detail_fact(feeds: Feeds, exact: Sequence[str] = ()) -> DataFrame:
     service = with_till_actions(feeds, numbered_service_types(feeds), distinct=True)
     discounts = feeds.valid(STAFF_DISCOUNTS, *DISCOUNT_COLUMNS).distinct()
 
-    fact = _join_orders(feeds, dated_lines(feeds, exact), tickets, order_lines)
+    fact = _join_orders(feeds, dated_lines(feeds, exact), _distinct_orders(feeds, tickets, order_lines))
     fact = join_discounts(feeds, join_service(feeds, fact, service), discounts)
     return with_header_calendar(fact.distinct().drop("dorder_receiveon"))
 
@@ -78,7 +78,8 @@ def sales_detail_fact_export(feeds: Feeds) -> DataFrame:
     order_lines = feeds.valid(ORDER_LINES, *ORDER_LINE_COLUMNS)
     service = with_till_actions(feeds, feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS).distinct())
 
-    fact = _join_orders(feeds, dated_lines(feeds), tickets, order_lines, _NO_ORDER_TEXT).distinct()
+    orders = _distinct_orders(feeds, tickets, order_lines, _NO_ORDER_TEXT)
+    fact = _join_orders(feeds, dated_lines(feeds), orders).distinct()
     fact = join_service(feeds, fact, service, typed_only=True)
     return with_header_calendar(join_discounts(feeds, fact, _discounts_by_day(feeds)))
 
@@ -95,8 +96,14 @@ def sales_detail_fact_merged(feeds: Feeds) -> DataFrame:
     top_up = {**_NO_ORDER_TEXT, "pdisc": 0, "price": 0, "dorder_receiveon": F.col("receiveon")}
     service = with_till_actions(feeds, feeds.valid(SERVICE_TYPES, *SERVICE_TYPE_COLUMNS), distinct=True)
 
-    fact = price_top_ups(_join_orders(feeds, dated_lines(feeds), tickets, order_lines, top_up))
-    fact = fill_from_siblings(materialize(fact), feeds.key(*LINE_KEY), ["dorder_upref", "dorder_ordertxt"])
+    # The texts of a line are found from its key and product alone, so the wide rows are shuffled only once.
+    orders = materialize(_distinct_orders(feeds, tickets, order_lines, top_up))
+    product, texts = feeds.key(RECEIPT, "plu"), list(_NO_ORDER_TEXT)
+    with_text = orders.where(is_filled("dorder_upref") | is_filled("dorder_ordertxt")).select(*product, *texts)
+    donors = merge_join(feeds.valid(LINES, *LINE_KEY, "plu"), with_text, product, "inner")
+
+    fact = price_top_ups(_join_orders(feeds, dated_lines(feeds), orders))
+    fact = fill_from_siblings(fact, ["stdetail_seq"], texts, within=feeds.key(RECEIPT), donors=donors)
     fact = join_service(feeds, zero_free_modifiers(fact).drop("price"), service, typed_only=True)
     fact = join_discounts(feeds, fact, _discounts_by_day(feeds).distinct())
     return with_header_calendar(fact.distinct())
@@ -116,15 +123,14 @@ def dated_lines(feeds: Feeds, exact: Sequence[str] = ()) -> DataFrame:
     return merge_join(feeds.valid(LINES, exact=exact), headers, feeds.key(RECEIPT), skewed=feeds.skewed(HEADERS))
 
 
-def _join_orders(
-    feeds: Feeds,
-    lines: DataFrame,
-    tickets: DataFrame,
-    order_lines: DataFrame,
-    defaults: Mapping[str, Any] | None = None,
+def _distinct_orders(
+    feeds: Feeds, tickets: DataFrame, order_lines: DataFrame, defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
+    return ticket_orders(feeds, tickets.distinct(), without_free_details(order_lines).distinct(), defaults)
+
+
+def _join_orders(feeds: Feeds, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add to receipt lines the orders of the same product on the same receipt."""
-    orders = ticket_orders(feeds, tickets.distinct(), without_free_details(order_lines).distinct(), defaults)
     return merge_join(lines, orders, feeds.key(RECEIPT, "plu"), skewed=feeds.skewed(TICKETS, ORDER_LINES))
 
 
