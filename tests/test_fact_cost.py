@@ -159,3 +159,7 @@ def test_receipt_lines_are_shuffled_once_for_the_merged_fact(spark, source, sett
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     sales_facts.sales_detail_fact_merged(open_feeds(spark, source.path)).explain("formatted")
     assert len(re.findall(r"Exchange\nInput .*stdetail_item_description", capsys.readouterr().out)) == 1
+
+
+def test_the_order_fact_by_line_holds_no_sorted_copies_of_its_lines(sorts_lines):
+    assert not sorts_lines(order_facts.order_fact_by_line)
