@@ -1,24 +1,27 @@
 """The facts validate a feed once, and move, sort and group their wide rows as little as they can."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 
 from tests.support.frames import bag
 from tests.support.source import FIRST, export, line_of, stamp
 from tillhouse.analytics.audits import duplicate_fact_keys
-from tillhouse.jobs.facts import load_sales_detail_fact
+from tillhouse.jobs.facts import export_sales_detail_fact, load_sales_detail_fact
 from tillhouse.jobs.periods import load_fact_periods
 from tillhouse.jobs.refresh import refresh_warehouse
 from tillhouse.jobs.restatement import restate_sales_fact
 from tillhouse.plans import order_facts, sales_facts
 from tillhouse.scratch import Workspace
+from tillhouse.session import bounded_tasks
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, ORDER_LINES, SERVICE_TYPES, TICKETS
 from tillhouse.sources.feeds import open_feeds
 
 # Lines with damaged fields among good ones, made up for the tests.
 MIXED_LINES = ({}, {}, {"stdetail_qty": " 1.0000000001 "}, {"stdetail_seq": "x"}, {"stdetail_price": None, "plu": None})
+TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 @pytest.fixture
@@ -163,3 +166,46 @@ def test_receipt_lines_are_shuffled_once_for_the_merged_fact(spark, source, sett
 
 def test_the_order_fact_by_line_holds_no_sorted_copies_of_its_lines(sorts_lines):
     assert not sorts_lines(order_facts.order_fact_by_line)
+
+
+def test_an_export_is_spread_over_small_tasks_in_a_session_set_for_large_ones(spark, source, setting):
+    for key in TASK_SIZES:
+        setting(key, "1g")
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    setting("spark.tillhouse.maxTaskBytes", "8k")
+    source.add(LINES, *[{"transaction_number": f"R{number}"} for number in range(5000)])
+    exported = export_sales_detail_fact(spark, source.path)
+    per_task = bag(exported.selectExpr("input_file_name() AS file"))
+    assert per_task.total() == 5000
+    assert max(per_task.values()) < 2000
+    assert [spark.conf.get(key) for key in TASK_SIZES] == ["1g", "1g"]
+
+
+def test_a_restatement_builds_its_fact_in_small_tasks(spark, source, setting, monkeypatch):
+    sizes = []
+
+    def recording(feeds):
+        sizes.extend(spark.conf.get(key) for key in TASK_SIZES)
+        return sales_facts.sales_detail_fact(feeds)
+
+    monkeypatch.setattr("tillhouse.jobs.restatement.sales_detail_fact", recording)
+    for key in TASK_SIZES:
+        setting(key, "1g")
+    source.add(LINES, {})
+    restate_sales_fact(spark, source.path)
+    assert sizes == [str(16 * 2**20)] * 2
+
+
+@pytest.mark.parametrize("large", ["134217728", "134217728b", "128MB", "1g"])
+def test_large_task_sizes_come_back_after_the_last_load_even_if_it_fails(spark, setting, large):
+    for key, size in zip(TASK_SIZES, [large, "64k"]):
+        setting(key, size)
+    with pytest.raises(InterruptedError), ExitStack() as first:
+        first.enter_context(bounded_tasks(spark))
+        with bounded_tasks(spark):
+            first.close()
+            assert [spark.conf.get(key) for key in TASK_SIZES] == [str(16 * 2**20), "64k"]
+            raise InterruptedError
+    assert [spark.conf.get(key) for key in TASK_SIZES] == [large, "64k"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import Workspace
-from tillhouse.session import run_together
+from tillhouse.session import bounded_tasks, run_together
 from tillhouse.sinks.progress import Progress
 from tillhouse.sinks.warehouse import Table, Warehouse
 from tillhouse.sources.feed_layouts import EXTRACT, Feed
@@ -127,9 +127,10 @@ class FeedLoad:
 
     def _write(self, write: Write, quarantine: Write) -> DataFrame:
         """Table and quarantine share one validation of the feeds."""
-        if self._all_rejected is None:
-            self.feeds = self.feeds.screened(Workspace(self.spark), *self.reads)
-        return write_with_quarantine(self.spark, write, quarantine)
+        with bounded_tasks(self.spark):
+            if self._all_rejected is None:
+                self.feeds = self.feeds.screened(Workspace(self.spark), *self.reads)
+            return write_with_quarantine(self.spark, write, quarantine)
 
 
 @dataclasses.dataclass(frozen=True)

@@ -20,7 +20,7 @@ from tillhouse.operators.schema import stack
 from tillhouse.operators.skew import splittable
 from tillhouse.plans.sales_facts import SALES_FEEDS, around_lines, sales_detail_fact
 from tillhouse.scratch import Workspace
-from tillhouse.session import run_together
+from tillhouse.session import bounded_tasks, run_together
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.feed_layouts import EXTRACT, LINES, ORDER_KEY, ORDER_LINES, RECEIPT, TICKETS, Feed
 from tillhouse.sources.feeds import Feeds, open_feeds
@@ -40,7 +40,7 @@ def restate_sales_fact(spark: SparkSession, source: str, output: str | None = No
     progress = extract_progress(warehouse, _FACT, feeds.inventory(*SALES_FEEDS), SALES_FEEDS)
     if pending := progress.pending(progress.contents):
         extracts = [extract for extract in progress.contents if extract >= pending[0]]
-        with progress.attempt(extracts), Workspace(spark) as work:
+        with progress.attempt(extracts), Workspace(spark) as work, bounded_tasks(spark):
             feeds = feeds.screened(work, *SALES_FEEDS)
             rejected = feeds.rejected(*SALES_FEEDS).where(F.col(EXTRACT).isin(extracts) | F.col(EXTRACT).isNull())
             load = FeedLoad(open_feeds(spark, source, extracts), warehouse, SALES_FEEDS, rejected)

@@ -1,8 +1,11 @@
 """The Spark settings that the jobs rely on, and a way to run independent writes side by side."""
 
+import re
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,6 +32,13 @@ _PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 # The value that this library last gave that setting, which tells it from one that the deployment chose.
 _OWN_PARTITIONS_SETTING = "spark.tillhouse.derivedPartitions"
 
+TASK_BYTES_SETTING = "spark.tillhouse.maxTaskBytes"
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+# Per session, the ``bounded_tasks`` blocks that are open, and what puts its own sizes back after the last of them.
+_open_blocks: Counter[SparkSession] = Counter()
+_lowered_sizes: dict[SparkSession, ExitStack] = {}
+_bounding = threading.Lock()
+
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SESSION_DEFAULTS) -> None:
     """Give the session each of ``defaults`` that the deployment has not set itself."""
@@ -62,6 +72,37 @@ def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[Non
             spark.conf.set(key, before)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within this block a task takes at most 16 MB of a file or a shuffle, or what ``TASK_BYTES_SETTING`` says.
+
+    Sizes that suit a session's other work are too large for a fact: with them Spark sorts for every join, and a task
+    holds some twenty times what it reads. Smaller sizes stay. Blocks may overlap, as loads run side by side.
+    """
+    most = _bytes(spark.conf.get(TASK_BYTES_SETTING, "16m"))
+    try:
+        with _bounding:
+            _open_blocks[spark] += 1
+            lowered = _lowered_sizes.setdefault(spark, ExitStack())
+            for key in _TASK_SIZES:
+                if _bytes(spark.conf.get(key)) > most:
+                    lowered.enter_context(temporary_setting(spark, key, str(most)))
+        yield
+    finally:
+        with _bounding:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _lowered_sizes.pop(spark).close()
+
+
+def _bytes(size: str) -> int:
+    """The bytes in a size as Spark's settings give it, such as ``65536``, ``64k`` or ``64KB``."""
+    if not (parts := re.fullmatch(r"(\d+)(?:([kmgtp])i?)?b?", size.strip().lower())):
+        raise ValueError(f"{size!r} is not a size such as 16m")
+    return int(parts[1]) * 1024 ** "bkmgtp".index(parts[2] or "b")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the slots another leaves idle.
 
