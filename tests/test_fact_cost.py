@@ -2,6 +2,7 @@
 
 import re
 from contextlib import ExitStack
+from datetime import date
 
 import pytest
 
@@ -16,7 +17,16 @@ from tillhouse.plans import order_facts, sales_facts
 from tillhouse.scratch import Workspace
 from tillhouse.session import bounded_tasks
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.feed_layouts import BRANCHES, HEADERS, LINES, ORDER_LINES, SERVICE_TYPES, TICKETS
+from tillhouse.sources.feed_layouts import (
+    BRANCHES,
+    HEADERS,
+    LINES,
+    ORDER_LINES,
+    SERVICE_TYPES,
+    STAFF_DISCOUNTS,
+    TICKETS,
+    TILL_ACTIONS,
+)
 from tillhouse.sources.feeds import open_feeds
 
 # Lines with damaged fields among good ones, made up for the tests.
@@ -209,3 +219,26 @@ def test_large_task_sizes_come_back_after_the_last_load_even_if_it_fails(spark,
             assert [spark.conf.get(key) for key in TASK_SIZES] == [str(16 * 2**20), "64k"]
             raise InterruptedError
     assert [spark.conf.get(key) for key in TASK_SIZES] == [large, "64k"]
+
+
+def test_the_order_fact_by_line_is_distinct_without_grouping_its_multiplied_rows(spark, source, setting, capsys):
+    setting("spark.sql.debug.maxToStringFields", 100)
+    source.add(LINES, {}, {}, {"micros_transaction_number": "M2"}, {"plu": None}, {"transaction_number": "R2"})
+    source.add(TICKETS, {}, {}, {"transaction_number": "R2", "order_id": "2"})
+    source.add(ORDER_LINES, {}, {}, {"order_id": "2"})
+    source.add(SERVICE_TYPES, {}, {}, {"sales_date": "2020-01-04"}, {"dtype": None, "sales_date": "2020-01-06"})
+    source.add(TILL_ACTIONS, {}, {}, {"type_trans": "VOID"})
+    source.add(STAFF_DISCOUNTS, {}, {}, {"flag_void": "1"})
+    fact = order_facts.order_fact_by_line(open_feeds(spark, source.path))
+    assert bag(fact, "transaction_number", "plu", "dtype", "sales_date") == {
+        ("R1", "P1", "IN", date(2020, 1, 5)): 4,
+        ("R1", "P1", None, date(2020, 1, 5)): 4,
+        ("R1", None, "IN", date(2020, 1, 4)): 2,
+        ("R1", None, "IN", date(2020, 1, 5)): 2,
+        ("R1", None, None, date(2020, 1, 6)): 2,
+        ("R2", "P1", None, date(2020, 1, 5)): 1,
+    }
+    assert len(set(fact.collect())) == 15
+    groupings = re.findall("Aggregate.*stdetail_seq.*", final_plan(fact, capsys))
+    assert groupings
+    assert not any("type_trans" in grouping or "part_disc" in grouping for grouping in groupings)
