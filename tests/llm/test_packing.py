@@ -1,5 +1,7 @@
 """Packed sequences give back every document's ids, and waste little."""
 
+import os
+import string
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -10,9 +12,10 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tests.llm.corpora import corpus, odd_rows, prose
+from tillhouse.llm import packing, token_ids
 from tillhouse.llm.corpus import tokenizer_file
 from tillhouse.llm.differencing import balance, fill_windows
 from tillhouse.llm.packing import list_pieces, pack_documents
@@ -26,6 +29,21 @@ def as_bytes(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class RecordingEncoder(TextEncoder):
+    """Keeps all the text that reaches the tokenizer."""
+
+    tokenised = b""
+
+    def _encode_in_turn(self, texts):
+        self.tokenised += b"".join(texts)
+        return super()._encode_in_turn(texts)
+
+
+def assert_same_ids(encoder, tokenizer, texts):
+    expected = [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert encoder.encode(pa.array(texts, pa.binary())) == expected
+
+
 @pytest.mark.parametrize("name", [TRAINING_TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_words_changes_no_ids(name):
     definition = Path(tokenizer_file(name)).read_text()
@@ -41,6 +59,56 @@ def test_remembering_words_changes_no_ids(name):
     check()
 
 
+@pytest.mark.parametrize("added", [[], [AddedToken("a.a"), AddedToken("aa", single_word=True)]])
+def test_cutting_at_punctuation_changes_no_ids(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(TRAINING_TOKENIZER))
+    tokenizer.add_tokens(added)
+    encoder = TextEncoder(tokenizer.to_str())
+    parts = st.sampled_from(TEXT_PARTS) | st.sampled_from(string.punctuation) | st.sampled_from(["a", "ll", "7"])
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.lists(parts, max_size=12).map("".join), min_size=1, max_size=6))
+    @example(["a.a, aa_ aa!", "a", "...", "we'll'7,7<|endoftext|>"])
+    def check(texts):
+        assert_same_ids(encoder, tokenizer, texts)
+
+    check()
+
+
+def test_a_word_is_tokenised_once_whatever_mark_follows_it():
+    tokenizer = Tokenizer.from_file(tokenizer_file(TRAINING_TOKENIZER))
+    encoder = RecordingEncoder(tokenizer.to_str())
+    assert_same_ids(encoder, tokenizer, [" coffee coffee, coffee. coffee? coffee's"])
+    assert encoder.tokenised.count(b"coffee") == 1
+
+
+def test_a_full_memory_keeps_the_common_words(monkeypatch):
+    monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 10_000)
+    tokenizer = Tokenizer.from_file(tokenizer_file(TRAINING_TOKENIZER))
+    encoder = RecordingEncoder(tokenizer.to_str())
+    for seed in range(30):
+        assert_same_ids(encoder, tokenizer, [prose(100, seed) + " coffee"])
+    assert encoder.tokenised.count(b"coffee") == 1
+    assert encoder._words.nbytes + encoder._ids.nbytes <= 10_000
+
+
+def test_the_tasks_of_a_worker_share_one_encoder(spark, setting, monkeypatch, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    log = tmp_path / "workers"
+
+    def logged_encoder(definition):
+        with log.open("a") as workers:
+            print(os.getpid(), file=workers)
+        return TextEncoder(definition)
+
+    monkeypatch.setattr(packing, "TextEncoder", logged_encoder)
+    documents = corpus(spark, [(number, " a") for number in range(1000)])
+    packed = pack_documents(documents, tokenizer_file(TRAINING_TOKENIZER))
+    assert sum(sequence.n_tokens for sequence in packed.collect()) == 2000
+    assert set(Counter(log.read_text().split()).values()) == {1}
+
+
 def test_differencing_pairs_heavy_windows_with_light_ones():
     assert [load for load, _ in balance([8, 7, 6, 5, 4], 2)] == [14, 16]
     assert [load for load, _ in balance([8, 7, 6, 5, 4], 3)] == [8, 11, 11]

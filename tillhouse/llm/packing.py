@@ -47,9 +47,11 @@ def pack_documents(
     if min(capacity, longest_rest, pool) < 1:
         raise ValueError("capacity, longest_rest and pool must be at least 1")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A Python worker keeps its copy of a broadcast from task to task, and so the words that its encoder has learnt.
+    encoders = documents.sparkSession.sparkContext.broadcast({})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, definition, end_id)
+        encoded = _encode(batches, definition, encoders.value, end_id)
         pieces = (piece for doc_id, ids in encoded for piece in _cut(doc_id, ids, capacity, longest_rest))
         while some := list(islice(pieces, pool)):
             yield _sequences(some, capacity, pad_id)
@@ -82,11 +84,13 @@ class _Piece(NamedTuple):
     ids: bytes
 
 
-def _encode(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple[int | None, bytes]]:
-    encoder = None
+def _encode(
+    batches: Iterable[pa.RecordBatch], definition: str, encoders: dict[str, TextEncoder], end_id: int
+) -> Iterator[tuple[int | None, bytes]]:
     for batch in bounded_batches(batches):
-        encoder = encoder or TextEncoder(definition)
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+        if definition not in encoders:
+            encoders[definition] = TextEncoder(definition)
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoders[definition].encode(batch["text"])):
             yield doc_id, ids + end_id.to_bytes(ID_BYTES, "little")
 
 

@@ -1,10 +1,12 @@
 """Token ids for many texts, encoding each distinct word once."""
 
 import json
+import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import flatten, offsets_of, strings
@@ -12,15 +14,18 @@ from tillhouse.llm.arrays import flatten, offsets_of, strings
 ID_BYTES = 4
 # The bytes with which a white-space character can start in UTF-8.
 _MAY_START_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_IS_ALPHANUMERIC = bytes(bytes([byte]).isalnum() for byte in range(256))
 _REMEMBERED_BYTES = 24 << 20
+_FADING = 0.9
 _WORDS_PER_CALL = 128
 
 
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition does, without added special tokens, padding or truncation.
 
-    A byte-level tokenizer never merges across the last space or line feed before a word. Its texts are cut
-    there into words, whose ids are remembered. Any other tokenizer is given the whole texts.
+    A byte-level tokenizer never merges across the last space or line feed before a word, nor a letter or digit
+    with the punctuation after it. Its texts are cut there into words, whose ids are remembered; the rarer ones
+    are forgotten when the memory is full. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,8 +33,10 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._starts_word = _word_starts(json.loads(definition))
+        self._ends_word = _word_ends(self._tokenizer)
         self._token_bytes = _token_bytes(self._tokenizer)
         self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """For each of ``texts``, given as valid UTF-8 bytes, its ids as little-endian unsigned 32-bit integers."""
@@ -43,19 +50,41 @@ class TextEncoder:
         return strings(content, np.frombuffer(word_offsets, np.int64)[np.searchsorted(cuts, offsets)]).to_pylist()
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The spaces and line feeds that a word of the same text follows."""
+        """The spaces and line feeds that a word of the same text follows, and the marks that follow a word."""
         is_cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[gaps] = self._starts_word[data[gaps + 1]]
         is_cut[offsets - 1] = False
+        is_cut[1:-1] |= _flags(data[:-1], _IS_ALPHANUMERIC) & _flags(data[1:], self._ends_word)
         return is_cut
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        known = len(self._words) if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES else 0
-        numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode_new(self._words[known:])])
-        return self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        places = self._remember(numbered.dictionary)
+        ids = self._ids.take(places).take(numbered.indices)
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_rare_words()
+        return ids
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct ``words`` in the memory, after the new ones are encoded and added to it."""
+        # The memory is the larger side, so it probes a hash table of the words.
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        places = np.full(len(words), -1)
+        places[matches[known]] = known
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        return places
+
+    def _forget_rare_words(self) -> None:
+        """Drop the quarter that the fewest batches used. Earlier uses fade, so that the memory follows the texts."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4])
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] * _FADING
 
     def _encode_new(self, words: pa.Array) -> pa.Array:
         """A call costs more than a word does. Words are strung together, and their ids told apart by length."""
@@ -66,8 +95,13 @@ class TextEncoder:
         return strings(ids, ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _encode_in_turn(self, texts: list[bytes]) -> np.ndarray:
-        encoded = (self._tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts)
-        return np.fromiter(chain.from_iterable(encoded), f"<u{ID_BYTES}")
+        """The batch call works out no character offsets. Given one text at a time, it stays on the task's core."""
+        encoded = (self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False) for text in texts)
+        return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encoded), f"<u{ID_BYTES}")
+
+
+def _flags(data: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(table), bool)
 
 
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
@@ -90,3 +124,13 @@ def _word_starts(definition: dict) -> np.ndarray:
     starts_word = np.full(256, bool(can_cut))
     starts_word[[*_MAY_START_SPACE, *(token["content"].encode()[0] for token in added)]] = False
     return starts_word
+
+
+def _word_ends(tokenizer: Tokenizer) -> bytes:
+    """For each byte, whether a text may be cut between a letter or digit and this byte.
+
+    No cut may fall within an added token, nor before an underscore, which keeps one from being a single word.
+    """
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = set(string.punctuation).difference("_", *added)
+    return bytes(chr(byte) in marks for byte in range(256))
